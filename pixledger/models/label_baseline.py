@@ -4,6 +4,8 @@ It is the score that a model which looks at pixels has to beat. A high score is
 that the label leaks through the way in which the images were taken or stored.
 """
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -25,6 +27,9 @@ _FEATURES = {
 }
 _PENALTY = 1e-4
 
+# Ranking by size alone moves the probability only this much per unit of log size, around the share of good images.
+_GENTLE_SLOPE = 0.1
+
 # Weights are kept to so many digits, which hides the order in which tasks happened to add up gradients.
 _WEIGHT_DIGITS = 6
 
@@ -42,17 +47,17 @@ def image_features(objects: DataFrame, split: str) -> DataFrame:
     )
 
 
-def _sigmoid(margin: str) -> str:
-    return f"1 / (1 + exp(-({margin})))"
+def _logistic_sql(intercept: float, weights: dict[str, float]) -> str:
+    """A probability as an SQL expression, from the weights of SQL expressions over size, width and height."""
+    terms = (f"{weight:.{_WEIGHT_DIGITS - 1}e} * {sql}" for sql, weight in {"1": intercept, **weights}.items())
+    return f"1 / (1 + exp(-({' + '.join(terms)})))"
 
 
 def _fit_logistic(examples: DataFrame) -> str:
-    """The fitted probability as an SQL expression over size, width and height."""
     features = examples.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(features)
     fitted = LogisticRegression(labelCol="label_value", weightCol="count", regParam=_PENALTY).fit(vectors)
-    terms = zip([fitted.intercept, *fitted.coefficients], ["1", *_FEATURES.values()])
-    return _sigmoid(" + ".join(f"{weight:.{_WEIGHT_DIGITS - 1}e} * {sql}" for weight, sql in terms))
+    return _logistic_sql(fitted.intercept, dict(zip(_FEATURES.values(), fitted.coefficients)))
 
 
 def roc_areas(examples: DataFrame, probabilities: list[str]) -> list[float]:
@@ -70,22 +75,32 @@ def roc_areas(examples: DataFrame, probabilities: list[str]) -> list[float]:
     return [value for _, value in sorted(areas.collect())]
 
 
+def _best_probability(examples: DataFrame, good: int, bad: int, mean_log_size: float) -> str:
+    """The regression if it beats ranking by size alone by more than chance explains, else that ranking."""
+    by_size = [
+        _logistic_sql(math.log(good / bad) - slope * mean_log_size, {_LOG_SIZE: slope})
+        for slope in (_GENTLE_SLOPE, -_GENTLE_SLOPE)
+    ]
+    regression = _fit_logistic(examples)
+    *size_areas, regression_area = roc_areas(examples, [*by_size, regression])
+    size_area, size_ranking = max(zip(size_areas, by_size))
+    # About three standard errors of a ROC area.
+    chance = 1 / math.sqrt(min(good, bad))
+    return regression if regression_area > size_area + chance else size_ranking
+
+
 def train_baseline(train: DataFrame) -> PipelineModel:
     """Fit a model that adds ``p_good`` to rows with ``size_bytes``, ``width`` and ``height``.
 
-    It is a logistic regression, unless ranking by size alone, in either direction, does better on ``train``.
-    Without both labels it is the share of good images, or 0.5 without any image.
+    Unless ``train`` holds both labels, ``p_good`` is its share of good images, or 0.5 without any image.
     """
     # Cumulative releases repeat most images, so equal examples are folded into one with a weight.
     examples = checkpoint(train.groupBy("size_bytes", "width", "height", "label_value").count())
-    good, total = examples.agg(F.sum(F.expr("count * label_value")), F.sum("count")).first()
+    good, total, log_sizes = examples.selectExpr("sum(count * label_value)", "sum(count)", f"sum(count * {_LOG_SIZE})").first()
     if not total or good in (0, total):
         probability = f"CAST({good / total if total else 0.5} AS DOUBLE)"
     else:
-        # Divided by 16 so that the sigmoid does not saturate for any size that a BIGINT can hold.
-        candidates = [_fit_logistic(examples), *(_sigmoid(f"{sign}{_LOG_SIZE} / 16") for sign in "+-")]
-        areas = roc_areas(examples, candidates)
-        probability = candidates[areas.index(max(areas))]
+        probability = _best_probability(examples, good, total - good, log_sizes / total)
     scorer = SQLTransformer(statement=f"SELECT *, {probability} AS p_good FROM __THIS__")
     return Pipeline(stages=[scorer]).fit(train)
 

@@ -92,33 +92,31 @@ def version_log_history(events: DataFrame) -> DataFrame:
     )
 
 
-def insert_records(log_rows: DataFrame, lsn_shift: int = 0, offset_shift: int = 0) -> DataFrame:
-    """Turn new log rows, in a batch or a stream, into the topic records that announce their insertion.
-
-    A row's id, shifted as given, is both its lsn and its offset, so that a replay makes the same change again.
-    """
-    row_id, now, nothing = F.col("id"), F.current_timestamp(), F.lit(None).cast("string")
+def encode_changes(changes: DataFrame) -> DataFrame:
+    """Turn log rows with an ``op``, ``lsn`` and ``record_offset``, in a batch or a stream, into topic records."""
+    now, is_delete = F.current_timestamp(), F.col("op") == DELETE
+    row = F.struct("id", "path", F.unix_micros("created_at").alias("created_at"))
     source = F.struct(
         F.lit(LOG_SERVER).alias("name"),
-        F.unix_millis(F.coalesce("created_at", now)).alias("ts_ms"),
-        F.lit("false").alias("snapshot"),
+        F.unix_millis(now).alias("ts_ms"),
+        (F.col("op") == SNAPSHOT).cast("string").alias("snapshot"),
         F.lit(LOG_SCHEMA).alias("schema"),
         F.lit(LOG_TABLE).alias("table"),
-        (row_id + lsn_shift).alias("lsn"),
+        "lsn",
     )
     event = F.struct(
-        nothing.alias("before"),
-        F.struct(row_id, "path", F.unix_micros("created_at").alias("created_at")).alias("after"),
+        F.when(is_delete, row).alias("before"),
+        F.when(~is_delete, row).alias("after"),
         source.alias("source"),
-        F.lit(INSERT).alias("op"),
+        "op",
         F.unix_millis(now).alias("ts_ms"),
-        nothing.alias("transaction"),
+        F.lit(None).cast("string").alias("transaction"),
     )
-    return log_rows.select(
-        (row_id + offset_shift).alias("record_offset"),
+    return changes.select(
+        "record_offset",
         F.lit(0).alias("partition_no"),
         F.lit(CHANGE_TOPIC).alias("topic"),
-        json_object(F.struct(row_id)).cast("binary").alias("record_key"),
+        json_object(F.struct("id")).cast("binary").alias("record_key"),
         json_object(event).cast("binary").alias("record_value"),
         now.alias("record_time"),
         F.lit(0).alias("timestamp_type"),

@@ -21,9 +21,9 @@ def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str
     overfill a task. Only their rows are spread, and only their partners are repeated.
     """
     salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    key_hash = F.xxhash64(*on)
-    hot_hashes = rows.select(key_hash.alias("key")).stat.freqItems(["key"], 1 / salts).first()[0]
-    spread = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / salts).first()[0]
+    spread = F.expr(f"if({key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'}), {salts}, 1)")
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
     repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -90,11 +90,11 @@ def with_preceding(
         return combined.over(window.orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)).alias(name)
 
     summaries = pieces.groupBy(_PIECE).agg(combined.alias(name), F.min(_ROW).alias(_ROW))
-    carried = summaries.select(_PIECE, over_earlier(_pieces_of_group(group)))
+    carried = summaries.select(_PIECE, over_earlier(_pieces_of_group(group))).withColumn(_ROW, F.lit(-1))
     return (
         pieces.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, over_earlier(Window.partitionBy(_PIECE)))
-        .where(F.col(_ROW).isNotNull())
+        .where(F.col(_ROW) >= 0)
         .drop(_PIECE, _ROW)
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pixledger.conventions import SERVING, STAGED_PREFIX, STAGING
 from pixledger.functions.keys import served_folder_name
 from pixledger.operators.annotations import due_documents
-from pixledger.operators.copies import as_served, copy_actions
+from pixledger.operators.copies import as_served, copy_actions, verify_release_copies
 from pixledger.operators.joins import salted_join
 from pixledger.operators.versions import detect_new_release, ready_events, skipped_releases, with_top_folder
 from pixledger.plans.annotate import annotate_version
@@ -38,12 +38,12 @@ class Stores:
     topic: Topic | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "Stores":
-        """All five as folders of one root."""
+    def create_under(cls, spark: SparkSession, root: str) -> "Stores":
+        """All five as folders of one root, with an empty log if there is none yet."""
         return cls(
             staging=Bucket(spark, STAGING, f"{root}/{STAGING}"),
             serving=Bucket(spark, SERVING, f"{root}/{SERVING}"),
-            log=FileLog(spark, f"{root}/folder_log"),
+            log=FileLog(spark, f"{root}/folder_log").create(),
             outbox=Table(spark, f"{root}/ready_outbox", READY_OUTBOX),
             topic=Table(spark, f"{root}/change_records", CHANGE_RECORDS),
         )
@@ -58,11 +58,15 @@ class Promotion:
     log_rows: DataFrame
 
 
+def _append_ready_events(outbox: Table, log_rows: DataFrame, run_time: datetime | None) -> None:
+    outbox.append(ready_events(log_rows, outbox.read(), run_time))
+
+
 def announce(stores: Stores, log_rows: DataFrame, run_time: datetime | None = None) -> None:
     """Emit the change events and then the ready events of log rows, leaving out those that exist."""
     if stores.topic is not None:
         emit_inserts(stores.topic, log_rows)
-    stores.outbox.append(ready_events(log_rows, stores.outbox.read(), run_time))
+    _append_ready_events(stores.outbox, log_rows, run_time)
 
 
 def _publish(stores: Stores, folder: str, run_time: datetime | None, strict: bool) -> DataFrame:
@@ -158,3 +162,14 @@ def promote_skipped_releases(stores: Stores, run_time: datetime | None = None) -
         F.sum("size_bytes").alias("total_bytes"),
         F.count("is_held").alias("overwritten"),
     )
+
+
+def repair_release_copies(staging: Bucket, serving: Bucket) -> DataFrame:
+    """Copy again every staged object whose served copy is missing or has other bytes, and return these objects.
+
+    Extra objects stay. Documents that this makes stale are found by ``backfill_annotations``.
+    """
+    staged = staging.objects()
+    damaged = checkpoint(verify_release_copies(staged, serving.objects()).where("problem != 'extra' AND NOT same_bytes"))
+    _copy(damaged, staged, serving)
+    return damaged

@@ -157,7 +157,7 @@ def extend_split_plan(
     images = _images(spark, data_dir)
     plan = build.plan_table(spark, Workspace(spark, data_dir, output_dir).path("split_plan"))
     build.extend_split_plan(plan, images.where(F.col("modified_at") < F.lit(cutoff)), batch=1)
-    return build.extend_split_plan(plan, images, batch=2).drop("position")
+    return build.extend_split_plan(plan, images, batch=2)
 
 
 EXTEND_SPLIT_PLAN_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import changes
+from pixledger.plans import announce
 from pixledger.queries.common_sql import EVENT_ORDER, EVENTS, LAST_EVENTS
 from pixledger.queries.workspace import Workspace
 from pixledger.reports import topic
@@ -64,6 +65,19 @@ RECONCILE_LOG_WITH_TOPIC_SQL = f"""
     FROM folder_log l FULL JOIN {LAST_EVENTS} e USING (id) WHERE problem NOT NULL"""
 
 
+def resend_missed_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair the change topic: publish the events that make a replay of it agree with the version log again."""
+    records = Workspace(spark, data_dir, output_dir, "change_records").table("change_records")
+    sent = announce.resend_missed_changes(read_table(spark, data_dir, "folder_log"), records)
+    return changes.change_events(sent).select("id", "op", "path", "created_at", "lsn")
+
+
+RESEND_MISSED_CHANGES_SQL = f"""
+    SELECT id, CASE problem WHEN 'log_only' THEN 'r' WHEN 'topic_only' THEN 'd' ELSE 'u' END AS op, path, created_at,
+           (SELECT coalesce(max(lsn), 0) FROM {EVENTS}) + row_number() OVER (ORDER BY id) AS lsn
+    FROM ({RECONCILE_LOG_WITH_TOPIC_SQL}) LEFT JOIN folder_log USING (id)"""
+
+
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lost, repeated, malformed and out-of-order records in each partition of the topic."""
     return topic.topic_partition_health(read_table(spark, data_dir, "change_records"))

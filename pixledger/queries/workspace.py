@@ -55,4 +55,4 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Store rows as the whole content of an output table, and return them as stored."""
-        return Table(self.spark, self.path(name), rows.schema.toNullable().toDDL()).replace(rows, partition_by)
+        return Table.like(rows, self.path(name)).replace(rows, partition_by)

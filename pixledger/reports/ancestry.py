@@ -32,8 +32,9 @@ def _meet_earlier_holders(searching: DataFrame, holdings: DataFrame, reach: int)
         "earlier", F.explode(F.sequence(F.greatest(position - reach, F.lit(1)), position - 1))
     )
     holders = holdings.select("name", position.alias("earlier"), F.col("release").alias("parent"))
+    # Size estimates ignore the explode, so without the hint the steps could be taken for small and broadcast.
     return (
-        steps.join(holders, ["name", "earlier"])
+        steps.join(holders.hint("merge"), ["name", "earlier"])
         .groupBy("release", "parent")
         .agg(
             F.count("*").alias("seen"),

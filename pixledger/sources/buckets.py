@@ -1,6 +1,6 @@
 """Object stores, seen as DataFrames of ``object_key, size_bytes, modified_at`` and the objects' bytes."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -11,13 +11,13 @@ from pixledger.conventions import RAW_ROOT
 from pixledger.schemas import LISTING
 from pixledger.session import no_rows, single_row
 from pixledger.sources.contents import file_location
-from pixledger.sources.files import FileTree
+from pixledger.sources.files import FileTree, as_uri
 from pixledger.sources.listing import list_objects
 
 
 def located(listing: DataFrame, root: str) -> DataFrame:
     """Turn a listing or inventory of the files under ``root`` into objects whose bytes can be read."""
-    return listing.withColumn("location", file_location(root, F.col("object_key")))
+    return listing.withColumn("location", file_location(as_uri(root), F.col("object_key")))
 
 
 def all_objects(buckets: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,6 +35,10 @@ def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
     return located(listing, root).withColumnRenamed("object_key", "file_path")
 
 
+def _unchanged(objects: DataFrame) -> DataFrame:
+    return objects
+
+
 @dataclass(frozen=True)
 class Bucket:
     """A bucket made of the files under ``root``, of a read-only ``snapshot`` table, or of both.
@@ -53,22 +57,24 @@ class Bucket:
         """Where writes go."""
         if self.root is None:
             raise ValueError(f"bucket {self.name!r} is read-only: it has no root")
-        return self.root
+        return as_uri(self.root)
+
+    def objects(self, folder: str = "", inspect: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
+        """The objects under a folder at any depth, or in the whole bucket, as of now.
 
-    def objects(self, folder: str = "") -> DataFrame:
-        """The objects under a folder at any depth, or in the whole bucket, as of now."""
+        ``inspect`` is a transformation that keeps ``object_key`` and drops the bytes. It is applied before the
+        snapshot is matched with the files, so that the bytes need not take part in that join.
+        """
         if folder and not folder.endswith("/"):
             raise ValueError(f"a folder ends in a slash: {folder!r}")
         files = None
         if self._has_files(folder):
-            fan_out = (2,) if folder else (1, 2)
-            files = list_objects(self.root, single_row(self.spark, folder=folder), fan_out)
-        objects = self._over_snapshot(files)
-        return objects.where(F.col("object_key").startswith(folder)) if folder else objects
+            files = list_objects(self.root, single_row(self.spark, folder=folder), (2,) if folder else (1, 2))
+        return self._combine(files, lambda layer: inspect(layer.where(F.col("object_key").startswith(folder))))
 
     def objects_covering(self, folders: DataFrame) -> DataFrame:
         """At least the objects under each ``folder`` of a table. Other directories are not listed."""
-        return self._over_snapshot(list_objects(self.root, folders) if self._has_files("") else None)
+        return self._combine(list_objects(self.root, folders) if self._has_files("") else None, _unchanged)
 
     def _has_files(self, folder: str) -> bool:
         if self.root is None:
@@ -76,10 +82,10 @@ class Bucket:
         tree = FileTree(self.root)
         return tree.exists(folder[:-1]) if folder else tree.has_root()
 
-    def _over_snapshot(self, files: DataFrame | None) -> DataFrame:
+    def _combine(self, files: DataFrame | None, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self.snapshot is None:
-            return located(no_rows(self.spark, LISTING) if files is None else files, self.writable_root)
+            return prepare(located(no_rows(self.spark, LISTING) if files is None else files, self.writable_root))
         if files is None:
-            return self.snapshot
-        untouched = self.snapshot.join(files.select("object_key"), "object_key", "left_anti")
-        return untouched.unionByName(located(files, self.root), allowMissingColumns=True)
+            return prepare(self.snapshot)
+        untouched = prepare(self.snapshot).join(files.select("object_key"), "object_key", "left_anti")
+        return untouched.unionByName(prepare(located(files, self.root)), allowMissingColumns=True)

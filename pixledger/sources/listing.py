@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.session import checkpoint, shuffle_partitions
-from pixledger.sources.files import FileTree, key_of_path, path_of_key
+from pixledger.session import checkpoint_as_table, shuffle_partitions
+from pixledger.sources.files import FileTree, as_uri, key_of_path, path_of_key
 
 # An entry with a size is a file, named by its key. One without is a directory that is still to be listed.
 _ENTRY = "name STRING, size_bytes BIGINT, modified_micros BIGINT"
@@ -43,8 +43,8 @@ def list_objects(root: str, folders: DataFrame, fan_out: tuple[int, ...] = (2,))
     """List ``object_key, size_bytes, modified_at`` of every file under the given ``folder`` prefixes.
 
     Each number in ``fan_out`` is a stage that descends so many levels and then hands the directories it
-    found to other tasks; a last stage lists all that is left. The listing is checkpointed, so it stays the
-    same while the job goes on to write into the tree.
+    found to other tasks; a last stage lists all that is left. The listing is stored, so it stays the same while
+    the job goes on to write into the tree, and so that Spark knows its size before it thinks of broadcasting it.
     """
     tasks = shuffle_partitions(folders.sparkSession)
     nothing = F.lit(None).cast("long")
@@ -52,9 +52,9 @@ def list_objects(root: str, folders: DataFrame, fan_out: tuple[int, ...] = (2,))
         F.col("folder").alias("name"), nothing.alias("size_bytes"), nothing.alias("modified_micros")
     )
     for stage, levels in enumerate((*fan_out, float("inf"))):
-        entries = entries.mapInArrow(partial(_expand, root, levels, stage == 0), _ENTRY)
-        entries = entries.repartition(tasks, "name")
-    return checkpoint(
+        spread = entries.repartition(tasks, "name") if stage else entries
+        entries = spread.mapInArrow(partial(_expand, as_uri(root), levels, stage == 0), _ENTRY)
+    return checkpoint_as_table(
         entries.dropDuplicates(["name"]).select(
             F.col("name").alias("object_key"),
             "size_bytes",

@@ -8,7 +8,7 @@ before the latest full one are free for the store's retention rules to expire. A
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +44,12 @@ class Table:
     key: Sequence[str] = ()
     base: DataFrame | None = None
 
-    @property
+    @classmethod
+    def like(cls, rows: DataFrame, path: str) -> "Table":
+        """A table for rows like these."""
+        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL())
+
+    @cached_property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pixledger.functions.keys import storage_folder
-from pixledger.operators.changes import DELETE, change_events, insert_records, last_event_per_row, malformed_records
+from pixledger.operators.changes import (
+    DELETE,
+    INSERT,
+    change_events,
+    encode_changes,
+    last_event_per_row,
+    malformed_records,
+)
 from pixledger.plans.annotate import FOLDER_ENTRIES, annotate_folders
 from pixledger.schemas import VERSION_LOG
 from pixledger.session import checkpoint
@@ -18,8 +25,12 @@ DISTINCT_CHANGES = "id BIGINT, lsn BIGINT, op STRING, path STRING, created_at TI
 
 
 def capture_log(log_rows: DataFrame, topic: Topic, checkpoint_path: str) -> DataStreamWriter:
-    """Publish an insert event for each row in a stream of new log rows."""
-    return each_batch(insert_records(log_rows), topic.append, checkpoint_path)
+    """Publish an insert event for each row in a stream of new log rows.
+
+    A row's id stands in for its lsn and offset, so neither depends on how the rows fall into batches.
+    """
+    inserts = log_rows.withColumns({"op": F.lit(INSERT), "lsn": F.col("id"), "record_offset": F.col("id")})
+    return each_batch(encode_changes(inserts), topic.append, checkpoint_path)
 
 
 def mirror_table(spark: SparkSession, path: str) -> Table:
