@@ -1,21 +1,43 @@
-"""The failures that jobs raise on purpose."""
+"""The failure that jobs raise on purpose, and the finding of rows that are worth a failure or a warning."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.session import measured
+
 
 class ReleaseError(Exception):
     """A job stopped because going on would have published something wrong."""
 
 
-def count_with_example(rows: DataFrame, example: Column | str) -> tuple[int, str | None]:
-    """Return how many rows there are and one value that shows what they look like."""
-    count, value = rows.agg(F.count("*"), F.min(example)).first()
-    return count, value
+@dataclass(frozen=True)
+class Finding:
+    """How many rows have a problem, and a value from one of them. It is false if there are none."""
+
+    problem: str
+    count: int
+    example: object
+
+    def __bool__(self) -> bool:
+        return self.count > 0
+
+    def __str__(self) -> str:
+        return f"{self.problem}: {self.count}, for example {self.example!r}"
+
+    def refuse(self) -> None:
+        """Raise a ReleaseError if any row has the problem."""
+        if self:
+            raise ReleaseError(str(self))
+
+
+def find(rows: DataFrame, problem: str, example: Column | str) -> Finding:
+    """Describe rows that all have a problem."""
+    return Finding(problem, *rows.agg(F.count("*"), F.min(example)).first())
 
 
-def refuse_any(rows: DataFrame, problem: str, example: Column | str) -> None:
-    """Raise a ReleaseError that names the problem unless ``rows`` is empty."""
-    count, value = count_with_example(rows, example)
-    if count:
-        raise ReleaseError(f"{problem}: {count}, for example {value!r}")
+def checkpoint_and_find(rows: DataFrame, problem: str, where: Column, example: Column) -> tuple[DataFrame, Finding]:
+    """Checkpoint all rows and, in the same pass, describe those that have a problem."""
+    stored, values = measured(rows, F.count_if(where), F.min(F.when(where, example)))
+    return stored, Finding(problem, *values)

@@ -4,30 +4,29 @@ Every pass is written to the shared folder. Both sides of each join therefore co
 which is the shape in which adaptive execution splits the partition of a node with very many neighbours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.session import checkpoint_as_table
+from pixledger.session import checkpoint_as_table, measured
 
 # Three jumps along pointers that each span the last pass's distance make a pass reach four times as far.
 _JUMPS_PER_PASS = 3
 
 
+def _store(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
+    stored, (count,) = measured(rows, F.count_if(counted), store=checkpoint_as_table)
+    return stored, count
+
+
 def follow_to_root(links: DataFrame) -> DataFrame:
     """Turn a forest of ``(node, parent)`` into ``(node, root, depth)`` by pointer jumping.
 
     A root is a node whose parent is null or that has no row of its own.
     """
     has_parent = F.col("parent").isNotNull()
-    state = checkpoint_as_table(
-        links.select(
-            "node",
-            F.coalesce("parent", "node").alias("root"),
-            has_parent.cast("long").alias("depth"),
-            has_parent.alias("open"),
-        )
-    )
-    while True:
+    first_step = F.coalesce("parent", "node").alias("root"), has_parent.cast("long").alias("depth")
+    state, still_open = _store(links.select("node", *first_step, has_parent.alias("open")), F.col("open"))
+    while still_open:
         onward = state.select(F.col("node").alias("root"), F.struct("root", "depth", "open").alias("next"))
         walking = state.where("open")
         for _ in range(_JUMPS_PER_PASS):
@@ -37,9 +36,8 @@ def follow_to_root(links: DataFrame) -> DataFrame:
                 (F.col("depth") + F.zeroifnull("next.depth")).alias("depth"),
                 F.coalesce("next.open", F.lit(False)).alias("open"),
             )
-        state = checkpoint_as_table(walking.unionByName(state.where(~F.col("open"))))
-        if state.where("open").isEmpty():
-            return state.drop("open")
+        state, still_open = _store(walking.unionByName(state.where(~F.col("open"))), F.col("open"))
+    return state.drop("open")
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -47,11 +45,11 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return rows.join(renamed, column, "left").withColumn(column, F.coalesce("root", column)).drop("root")
 
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once, pointing from its greater to its smaller node, without loops."""
+def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge once, pointing from its greater to its smaller node, without loops; and their number."""
     ends = ("node", "neighbour")
     directed = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    return checkpoint_as_table(directed.where(F.col("node") != F.col("neighbour")).distinct())
+    return _store(directed.where(F.col("node") != F.col("neighbour")).distinct(), F.lit(True))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,11 +58,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest node, which gets no row itself. In each pass every node hooks on
     to its smallest neighbour and the resulting trees are contracted; two passes at least halve the graph.
     """
-    edges = _proper_edges(edges)
+    edges, remaining = _proper_edges(edges)
     members = edges.withColumnRenamed("neighbour", "component").limit(0)
-    while not edges.isEmpty():
+    while remaining:
         roots = follow_to_root(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
         absorbed = roots.select("node", F.col("root").alias("component"))
         members = _relabel(members, "component", roots).unionByName(absorbed)
-        edges = _proper_edges(_relabel(_relabel(edges, "node", roots), "neighbour", roots))
+        edges, remaining = _proper_edges(_relabel(_relabel(edges, "node", roots), "neighbour", roots))
     return members.select("node", "component")

@@ -15,11 +15,11 @@ from pixledger.session import checkpoint
 Aggregate = Callable[[Column], Column]
 
 _PIECE = "_piece"
-_ROW = "_row"
+ROW = "_row"
 
 
-def _in_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows, name each one's piece and give it a number that rises by one within the piece.
+def sorted_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows, name each one's piece and give it a ``ROW`` number that rises, within a piece by one.
 
     Range bounds come from a sample, so the checkpoint is what makes all readers see the same pieces.
     """
@@ -27,7 +27,7 @@ def _in_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[Column | s
     numbered = (
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .withColumns({_PIECE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()})
+        .withColumns({_PIECE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()})
     )
     return checkpoint(numbered).withColumn(_PIECE, F.struct(_PIECE, *group))
 
@@ -36,6 +36,25 @@ def _pieces_of_group(group: Sequence[str]) -> Window:
     return Window.partitionBy(*(F.col(_PIECE)[name] for name in group))
 
 
+def number_pieces(
+    pieces: DataFrame, group: Sequence[str], *, size_as: str | None = None, fixed_groups: bool = False
+) -> DataFrame:
+    """The second half of ``with_position``, for a caller that has a use for the ``sorted_pieces`` as well."""
+    whole_group = _pieces_of_group(group)
+    summaries = pieces.groupBy(_PIECE).agg(F.min(ROW).alias("first"), F.count("*").alias("size"))
+    rows_before = F.sum("size").over(whole_group.orderBy("first")) - F.col("size")
+    offsets = summaries.select(
+        _PIECE,
+        (rows_before - F.col("first") + 1).alias("position"),
+        *([F.sum("size").over(whole_group).alias(size_as)] if size_as else []),
+    )
+    return (
+        pieces.join(F.broadcast(offsets) if fixed_groups else offsets, _PIECE)
+        .withColumn("position", F.col("position") + F.col(ROW))
+        .drop(_PIECE, ROW)
+    )
+
+
 def with_position(
     rows: DataFrame,
     group: Sequence[str],
@@ -49,25 +68,12 @@ def with_position(
     Pass ``fixed_groups`` only if the number of groups cannot grow with the data. The offsets of the pieces,
     at most one per group plus one per partition, are then broadcast, which saves a shuffle.
     """
-    pieces = _in_pieces(rows, group, order)
-    whole_group = _pieces_of_group(group)
-    summaries = pieces.groupBy(_PIECE).agg(F.min(_ROW).alias("first"), F.count("*").alias("size"))
-    rows_before = F.sum("size").over(whole_group.orderBy("first")) - F.col("size")
-    offsets = summaries.select(
-        _PIECE,
-        (rows_before - F.col("first") + 1).alias("position"),
-        *([F.sum("size").over(whole_group).alias(size_as)] if size_as else []),
-    )
-    return (
-        pieces.join(F.broadcast(offsets) if fixed_groups else offsets, _PIECE)
-        .withColumn("position", F.col("position") + F.col(_ROW))
-        .drop(_PIECE, _ROW)
-    )
+    return number_pieces(sorted_pieces(rows, group, order), group, size_as=size_as, fixed_groups=fixed_groups)
 
 
 def nearest(value: Column) -> Column:
     """An aggregate for ``with_preceding``: the value of the closest earlier row that has one."""
-    return F.max_by(value, F.when(value.isNotNull(), F.col(_ROW)))
+    return F.max_by(value, F.when(value.isNotNull(), F.col(ROW)))
 
 
 def with_preceding(
@@ -83,19 +89,19 @@ def with_preceding(
     The aggregate must accept its own results as input, as ``F.sum``, ``F.min``, ``F.max`` and ``nearest`` do.
     Each piece is given one extra leading row that carries the aggregate of the pieces before it.
     """
-    pieces = _in_pieces(rows.withColumn(name, value), group, order)
+    pieces = sorted_pieces(rows.withColumn(name, value), group, order)
     combined = aggregate(F.col(name))
 
     def over_earlier(window: Window) -> Column:
-        return combined.over(window.orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)).alias(name)
+        return combined.over(window.orderBy(ROW).rowsBetween(Window.unboundedPreceding, -1)).alias(name)
 
-    summaries = pieces.groupBy(_PIECE).agg(combined.alias(name), F.min(_ROW).alias(_ROW))
-    carried = summaries.select(_PIECE, over_earlier(_pieces_of_group(group))).withColumn(_ROW, F.lit(-1))
+    summaries = pieces.groupBy(_PIECE).agg(combined.alias(name), F.min(ROW).alias(ROW))
+    carried = summaries.select(_PIECE, over_earlier(_pieces_of_group(group))).withColumn(ROW, F.lit(-1))
     return (
         pieces.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, over_earlier(Window.partitionBy(_PIECE)))
-        .where(F.col(_ROW) >= 0)
-        .drop(_PIECE, _ROW)
+        .where(F.col(ROW) >= 0)
+        .drop(_PIECE, ROW)
     )
 
 

@@ -150,12 +150,21 @@ def announcements(outbox: DataFrame) -> DataFrame:
     )
 
 
-def ready_events(log: DataFrame, outbox: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """One outbox record for each logged folder that has not been announced. Blank paths give none."""
-    folders = log.select(trim_folder_slash(F.col("path")).alias("folder_path")).dropna().distinct()
+def logged_folders(log: DataFrame) -> DataFrame:
+    """The ``folder_path`` under which each log row is announced. Rows with a blank path have none."""
+    return log.select(trim_folder_slash(F.col("path")).alias("folder_path")).dropna()
+
+
+def unannounced_folders(log: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Each logged ``folder_path`` for which the outbox has no ready event, once."""
     announced = announcements(outbox).select("folder_path").distinct()
+    return logged_folders(log).distinct().join(announced, "folder_path", "left_anti")
+
+
+def ready_events(folders: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The outbox record that announces each ``folder_path``."""
     message = F.concat(F.lit(READY_MESSAGE), format_local_second(run_timestamp(run_time)))
-    return folders.join(announced, "folder_path", "left_anti").select(
+    return folders.select(
         F.lit(READY_EVENT_TYPE).alias("event_type"),
         F.struct(message.alias("message"), "folder_path").alias("client_payload"),
     )

@@ -15,12 +15,19 @@ from pixledger.functions.keys import served_folder_name
 from pixledger.operators.annotations import due_documents
 from pixledger.operators.copies import as_served, copy_actions, verify_release_copies
 from pixledger.operators.joins import salted_join
-from pixledger.operators.versions import detect_new_release, ready_events, skipped_releases, with_top_folder
+from pixledger.operators.versions import (
+    detect_new_release,
+    logged_folders,
+    ready_events,
+    skipped_releases,
+    unannounced_folders,
+    with_top_folder,
+)
 from pixledger.plans.annotate import annotate_version
-from pixledger.plans.announce import emit_inserts, log_folders
+from pixledger.plans.announce import emit_inserts, log_folders, without_event
 from pixledger.schemas import CHANGE_RECORDS, READY_OUTBOX
 from pixledger.session import checkpoint, single_row
-from pixledger.sinks.objects import require_written, with_source_content, write_objects
+from pixledger.sinks.objects import with_source_content, write_objects
 from pixledger.sources.buckets import Bucket
 from pixledger.sources.tables import Table
 from pixledger.sources.topic import Topic
@@ -58,36 +65,38 @@ class Promotion:
     log_rows: DataFrame
 
 
-def _append_ready_events(outbox: Table, log_rows: DataFrame, run_time: datetime | None) -> None:
-    outbox.append(ready_events(log_rows, outbox.read(), run_time))
-
-
-def announce(stores: Stores, log_rows: DataFrame, run_time: datetime | None = None) -> None:
-    """Emit the change events and then the ready events of log rows, leaving out those that exist."""
-    if stores.topic is not None:
-        emit_inserts(stores.topic, log_rows)
-    _append_ready_events(stores.outbox, log_rows, run_time)
+def _announce(stores: Stores, log_rows: DataFrame, run_time: datetime | None) -> None:
+    stores.outbox.append(ready_events(logged_folders(log_rows), run_time))
 
 
 def _publish(stores: Stores, folder: str, run_time: datetime | None, strict: bool) -> DataFrame:
     """Everything that follows a whole copy."""
     annotate_version(stores.serving, folder, strict)
     log_rows = log_folders(stores.log, single_row(stores.serving.spark, folder=folder, position=1), run_time)
-    announce(stores, log_rows, run_time)
+    if stores.topic is not None:
+        emit_inserts(stores.topic, log_rows)
+    _announce(stores, log_rows, run_time)
     return log_rows
 
 
+def finish_logged_promotion(stores: Stores, log_rows: DataFrame, run_time: datetime | None = None) -> None:
+    """Announce a release that got as far as the log, first emitting its change event if that is missing too."""
+    if stores.topic is not None:
+        emit_inserts(stores.topic, without_event(log_rows, stores.topic))
+    _announce(stores, log_rows, run_time)
+
+
 def _announce_if_interrupted(stores: Stores, newest: Row, run_time: datetime | None) -> None:
     """Finish a promotion that stopped after logging, which is the point from which it no longer looks new."""
     if newest.log_path is None or newest.log_path != newest.served_folder:
         return
     log_rows = stores.log.read().where(F.col("id") == newest.log_id)
-    if ready_events(log_rows, stores.outbox.read()).isEmpty():
+    if unannounced_folders(log_rows, stores.outbox.read()).isEmpty():
         return
     served = stores.serving.objects(newest.served_folder)
     folder = single_row(stores.serving.spark, folder=newest.served_folder)
     if not served.isEmpty() and due_documents(served, folder).isEmpty():
-        announce(stores, log_rows, run_time)
+        finish_logged_promotion(stores, log_rows, run_time)
 
 
 def _new_release(stores: Stores, run_time: datetime | None) -> tuple[DataFrame, str] | None:
@@ -105,8 +114,8 @@ def promote_objects(
     stores: Stores, staged: DataFrame, folder: str, run_time: datetime | None = None, strict: bool = False
 ) -> Promotion:
     """Promote the objects of one staged release, of any kind, to ``folder``, whether or not it is the newest."""
-    copied = write_objects(as_served(staged), stores.serving.writable_root)
-    require_written(copied)
+    copied, failures = write_objects(as_served(staged), stores.serving.writable_root)
+    failures.refuse()
     return Promotion(folder, copied, _publish(stores, folder, run_time, strict))
 
 
@@ -122,7 +131,8 @@ def promote_release(stores: Stores, run_time: datetime | None = None, strict: bo
 def _copy(moves: DataFrame, staged: DataFrame, serving: Bucket) -> None:
     sources = staged.withColumnRenamed("object_key", "source_key")
     objects = with_source_content(moves.select("source_key", "object_key"), sources, "source_key")
-    require_written(write_objects(objects, serving.writable_root))
+    _, failures = write_objects(objects, serving.writable_root)
+    failures.refuse()
 
 
 def resume_promotion(stores: Stores, run_time: datetime | None = None, strict: bool = False) -> Promotion | None:

@@ -10,9 +10,9 @@ from pixledger.functions.keys import label_of_class, storage_folder
 from pixledger.operators.manifests import release_images
 from pixledger.operators.raw import raw_images
 from pixledger.operators.splits import DEFAULT_SPLIT, SplitSpec
-from pixledger.operators.versions import announcements
-from pixledger.plans.build import build_release, extend_split_plan
-from pixledger.plans.promote import Stores, announce, promote_objects
+from pixledger.operators.versions import announcements, latest_log_entry
+from pixledger.plans.build import build_releases, extend_split_plan
+from pixledger.plans.promote import Stores, finish_logged_promotion, promote_objects
 from pixledger.sources.contents import with_header
 from pixledger.sources.tables import Table
 
@@ -32,19 +32,23 @@ def publish_all_releases(
     spec: SplitSpec = DEFAULT_SPLIT,
     run_time: datetime | None = None,
 ) -> None:
-    """Build, promote, annotate and announce each release in turn, going on with the first unfinished one.
+    """Build, promote, annotate and announce all releases, going on with the first unfinished one.
 
-    All releases are cut from one saved plan, so an image keeps its split even across a restart.
+    All are cut from one saved plan, so an image keeps its split even across a restart. Those still to be done are
+    staged together, which reads each raw file once rather than once per release, and then promoted in turn.
     """
-    planned = extend_split_plan(plan, raw_images(raw_files), spec) if plan.is_new() else plan.read()
+    planned = extend_split_plan(plan, raw_images(raw_files), spec, batch=1) if plan.is_new() else plan.read()
     folders = {release: f"{SERVED_PREFIX}{release}/" for release in spec.releases}
-    progress = {row.folder: row for row in _mentions(stores).where(F.col("folder").isin(*folders.values())).collect()}
+    known = _mentions(stores).where(F.col("folder").isin(*folders.values()) & (F.col("log_rows") > 0))
+    announced = {row.folder: row.ready_events > 0 for row in known.collect()}
+
+    if unlogged := [release for release, folder in folders.items() if folder not in announced]:
+        build_releases(raw_files, stores.staging, unlogged, spec=spec, plan=planned)
     for release, folder in folders.items():
-        if folder not in progress:
-            build_release(raw_files, stores.staging, release, spec=spec, plan=planned)
+        if release in unlogged:
             promote_objects(stores, stores.staging.objects(f"{STAGED_PREFIX}{release}/"), folder, run_time)
-        elif not progress[folder].ready_events:
-            announce(stores, stores.log.read().where(F.col("path") == folder), run_time)
+        elif not announced[folder]:
+            finish_logged_promotion(stores, latest_log_entry(stores.log.read().where(F.col("path") == folder)), run_time)
 
 
 def published_releases(stores: Stores) -> DataFrame:

@@ -16,7 +16,7 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report files, bytes, failures and elapsed seconds of each upload run, per split and class and in total."""
-    return uploads.transfer_summary(_attempts(spark, data_dir))
+    return uploads.transfer_summary(_attempts(spark, data_dir).distinct())
 
 
 TRANSFER_SUMMARY_SQL = f"""

@@ -19,19 +19,18 @@ def uploaded_bytes() -> Column:
 
 
 def transfer_summary(attempts: DataFrame) -> DataFrame:
-    """Files, failures, bytes and elapsed seconds per run, split and class, and their sums per run (``all``)."""
+    """Files, failures, bytes and elapsed seconds per run, split and class, and their sums per run (``all``).
+
+    The attempts must be distinct. A run's seconds are the sum of its groups', so pauses between them do not count.
+    """
     key = F.col("object_key")
     in_layout = starts_with_split_and_class(after_top_folder(key))
     split, image_class = (F.when(in_layout, segment(key, number)).otherwise("other") for number in (2, 3))
-    groups = (
-        attempts.distinct()
-        .groupBy("run_id", split.alias("split"), image_class.alias("class"))
-        .agg(
-            F.count_if("ok").alias("uploaded"),
-            F.count_if(~F.col("ok")).alias("failed"),
-            uploaded_bytes().alias("total_bytes"),
-            micros_between(F.min("started_at"), F.max("finished_at")).alias("micros"),
-        )
+    groups = attempts.groupBy("run_id", split.alias("split"), image_class.alias("class")).agg(
+        F.count_if("ok").alias("uploaded"),
+        F.count_if(~F.col("ok")).alias("failed"),
+        uploaded_bytes().alias("total_bytes"),
+        micros_between(F.min("started_at"), F.max("finished_at")).alias("micros"),
     )
     group = ["run_id", "split", "class"]
     sums = (F.sum(name).alias(name) for name in ("uploaded", "failed", "total_bytes"))

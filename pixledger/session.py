@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # Results never depend on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
@@ -61,6 +61,16 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measured(
+    rows: DataFrame, *aggregates: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, list]:
+    """Checkpoint ``rows`` and compute the aggregates on the way, which saves reading them again for a count."""
+    observation = Observation()
+    stored = store(rows.observe(observation, *(value.alias(str(n)) for n, value in enumerate(aggregates))))
+    values = observation.get
+    return stored, [values[str(n)] for n in range(len(aggregates))]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,5 +83,4 @@ def single_row(spark: SparkSession, **values: Column | str | int) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema).fields
-    return single_row(spark, **{field.name: F.lit(None).cast(field.dataType) for field in fields}).limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

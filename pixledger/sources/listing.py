@@ -52,8 +52,8 @@ def list_objects(root: str, folders: DataFrame, fan_out: tuple[int, ...] = (2,))
         F.col("folder").alias("name"), nothing.alias("size_bytes"), nothing.alias("modified_micros")
     )
     for stage, levels in enumerate((*fan_out, float("inf"))):
-        spread = entries.repartition(tasks, "name") if stage else entries
-        entries = spread.mapInArrow(partial(_expand, as_uri(root), levels, stage == 0), _ENTRY)
+        listed = entries.mapInArrow(partial(_expand, as_uri(root), levels, stage == 0), _ENTRY)
+        entries = listed.repartition(tasks, "name")
     return checkpoint_as_table(
         entries.dropDuplicates(["name"]).select(
             F.col("name").alias("object_key"),

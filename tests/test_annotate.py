@@ -36,12 +36,12 @@ def test_documents_from_files_are_exact_to_the_byte_and_a_rerun_overwrites_them(
     assert files_under(tmp_path) == images | expected
 
 
-@pytest.mark.parametrize("entries_per_part", [1, 7, 50])
-def test_long_documents_are_put_together_from_parts_in_order(spark, tmp_path, entries_per_part):
+@pytest.mark.parametrize("lines_per_part", [1, 7, 50])
+def test_long_documents_are_put_together_from_parts_in_order(spark, tmp_path, lines_per_part):
     entries = [(f"{n:03}.jpg", label, "b", "0B", "t", None) for label in (1, 0) for n in range(25)]
     listed = [("v/", "train", *entry) for entry in reversed(entries)] + [("v/", "test", *entries[0])]
     documents = documents_of(frame(spark, [("v/",)], "folder STRING"))
-    write_annotations(documents, frame(spark, listed, annotate.FOLDER_ENTRIES), str(tmp_path), entries_per_part)
+    write_annotations(documents, frame(spark, listed, annotate.FOLDER_ENTRIES), str(tmp_path), lines_per_part)
     assert files_under(tmp_path) == {
         "v/train/train.json": document("v/", "train", entries),
         "v/test/test.json": document("v/", "test", entries[:1]),
@@ -60,7 +60,7 @@ def test_unreadable_images_are_reported_or_fail_a_strict_run_before_any_write(sp
         annotate.annotate_version(serving, "v/", strict=True)
     assert files_under(tmp_path) == {}
     annotate.annotate_version(serving, "v/")
-    assert "1 images are unreadable" in caplog.text
+    assert "unreadable images: 1" in caplog.text
 
 
 def test_the_version_announced_last_wins_over_replays_and_deleted_rows(spark, tmp_path):

@@ -83,7 +83,7 @@ def test_a_folder_is_dated_by_its_first_key_and_ties_go_to_the_smallest_folder(s
 
 
 def test_a_promotion_that_is_stopped_at_each_step_in_turn_publishes_once(stores, tmp_path, monkeypatch):
-    for step in ("write_objects", "annotate_version", "log_folders", "emit_inserts", "_append_ready_events"):
+    for step in ("write_objects", "annotate_version", "log_folders", "emit_inserts", "_announce"):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(promote, step, stop)
             promote.promote_release(stores, at())
@@ -157,7 +157,7 @@ def test_a_second_run_of_a_catch_up_job_writes_nothing(spark, odd_dir, tmp_path,
 
 def test_log_rows_without_a_folder_are_reported(spark, odd_dir, caplog):
     promotion.ready_events(spark, odd_dir)
-    assert "8 log rows name no folder" in caplog.text
+    assert "log rows without a folder: 8" in caplog.text
 
 
 def test_publishing_goes_on_after_a_stop_and_files_keep_their_split(spark, tmp_path, monkeypatch):

@@ -1,25 +1,97 @@
-"""Every query that has an SQL statement must agree with it: on sample data, on odd data and on no data."""
+"""Every query must agree with its SQL on sample data, odd data and no data, and must have plans that scale."""
 
+import re
 import sys
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pixledger.queries import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 QUERIES = all_queries()
-STATEMENTS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
-WITH_SQL = [name for name, sql in STATEMENTS.items() if sql]
-WITHOUT_SQL = [name for name, sql in STATEMENTS.items() if not sql]
+STATEMENTS = {name: getattr(sys.modules[f.__module__], f"{name.upper()}_SQL", None) for name, f in QUERIES.items()}
 
+# The jobs that select bytes from a table by a join in order to write them. No other may shuffle a body.
+COPY_BY_JOIN = {
+    "build_release",
+    "publish_all_releases",
+    "retry_failed_uploads",
+    "resume_promotion",
+    "promote_skipped_releases",
+    "repair_release_copies",
+}
+# The queries that need image bytes at all. No other may read the body column.
+READ_BODIES = COPY_BY_JOIN | {
+    "promote_release",
+    "verify_release_copies",
+    "image_dimensions",
+    "lookup_object_metadata",
+    "annotate_release",
+    "annotation_documents",
+    "backfill_annotations",
+    "storage_growth",
+    "resolution_profile",
+    "layout_violations",
+    "split_overlap",
+    "release_diff",
+    "unreleased_raw_files",
+    "release_families",
+    "label_baseline_model",
+    "stream_new_releases",
+    "stream_raw_intake",
+}
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_agrees_with_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
+@pytest.fixture
+def explain_stored_steps(spark, monkeypatch):
+    """Print the plan of everything that a query checkpoints or writes on its way to the result."""
+    frame_class = type(spark.range(0))
+    checkpoint, parquet = frame_class.checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path: w._df.explain("formatted") or parquet(w, path))
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_gives_no_rows_for_no_data(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+
+def operators(plans: str, kind: str) -> list[str]:
+    return re.findall(rf"^\(\d+\) {kind}.*?\n\n", plans, re.DOTALL | re.MULTILINE)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_sample_data_when_no_table_is_small_enough_to_broadcast(spark, sample_dir, explain_stored_steps, capsys, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = QUERIES[name](spark, sample_dir)
+        result.explain("formatted")
+        if STATEMENTS[name]:
+            assert_matches_sql(result, STATEMENTS[name], sample_dir)
+
+    plans = capsys.readouterr().out
+    assert not operators(plans, "(?:CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)")
+    if name not in COPY_BY_JOIN:
+        assert not [shuffle for shuffle in operators(plans, "Exchange") if re.search(r"\bbody#", shuffle)]
+    if name not in READ_BODIES:
+        assert not [scan for scan in operators(plans, "Scan parquet") if "body:binary" in scan]
+
+
+@pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
+def test_odd_data(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_data(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if STATEMENTS[name]:
+        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+    else:
+        assert result.collect() == []
+
+
+def test_headers_are_read_once_even_under_a_filter_on_them(spark, sample_dir, explain_stored_steps, capsys):
+    QUERIES["layout_violations"](spark, sample_dir)
+    assert len(operators(capsys.readouterr().out, "ArrowEvalPython")) == 1
+
+
+def test_the_folder_of_a_single_release_is_pushed_down_to_the_scan(spark, sample_dir, explain_stored_steps, capsys):
+    QUERIES["annotate_release"](spark, sample_dir)
+    (scan,) = [scan for scan in operators(capsys.readouterr().out, "Scan parquet") if "body:binary" in scan]
+    assert "StringStartsWith(object_key," in scan

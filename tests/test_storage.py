@@ -40,7 +40,7 @@ def test_ordinary_keys_are_their_own_paths():
 def test_objects_with_any_key_come_back_unchanged_and_stay_inside_the_bucket(spark, tmp_path):
     bodies = {f"v/{name}": name.encode() for name in NAMES}
     root = tmp_path / "deep" / "bucket"
-    report = write_objects(objects(spark, bodies, at(0.25)), str(root), keep_times=True)
+    report, _ = write_objects(objects(spark, bodies, at(0.25)), str(root), keep_times=True)
     assert rows(report.select("ok").distinct()) == [(True,)]
     expected = sorted((key, len(body), at(0.25), body) for key, body in bodies.items())
     assert rows(read_objects(Bucket(spark, "b", str(root)).objects())) == expected
@@ -50,14 +50,14 @@ def test_objects_with_any_key_come_back_unchanged_and_stay_inside_the_bucket(spa
 def test_a_failed_write_is_reported_leaves_nothing_behind_and_stops_no_other(spark, tmp_path):
     write_files(tmp_path, {"file": b"", "directory/x": b""})
     bodies = {"file/a": b"1", "directory": b"2", "none": None, "fine": b"3"}
-    report = write_objects(objects(spark, bodies), str(tmp_path))
+    report, _ = write_objects(objects(spark, bodies), str(tmp_path))
     assert dict(rows(report, "object_key", "ok")) == {"file/a": False, "directory": False, "none": False, "fine": True}
     assert report.where("NOT ok AND error_text NOT LIKE '%Error: %'").isEmpty()
     assert files_under(tmp_path) == {"file": b"", "directory/x": b"", "fine": b"3"}
 
 
 def test_reading_a_report_does_not_write_again(spark, tmp_path):
-    report = write_objects(objects(spark, {"a": b"first"}), str(tmp_path))
+    report, _ = write_objects(objects(spark, {"a": b"first"}), str(tmp_path))
     write_files(tmp_path, {"a": b"later"})
     report.collect()
     assert files_under(tmp_path) == {"a": b"later"}
