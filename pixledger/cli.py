@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.conventions import CHANGE_TOPIC, LOG_TABLE, SERVING, STAGING
 from pixledger.errors import ReleaseError
+from pixledger.operators.documents import document_texts, validate_annotations
 from pixledger.operators.permutation import permutation_split
-from pixledger.operators.raw import raw_images
+from pixledger.operators.raw import classify_raw_files, raw_images
 from pixledger.operators.splits import DEFAULT_SPLIT, hashed_split, stratified_split
+from pixledger.operators.versions import version_steps
 from pixledger.plans import annotate, announce, build, promote, publish
 from pixledger.queries import all_queries
 from pixledger.schemas import CHANGE_RECORDS, READY_OUTBOX, UPLOAD_ATTEMPTS
@@ -140,11 +142,27 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build, promote, annotate and announce all releases in turn."""
     stores = promote.Stores.create_under(spark, args.root)
-    plan = build.plan_table(spark, f"{args.root}/split_plan")
-    publish.publish_all_releases(read_raw_files(spark, args.raw), stores, plan)
+    publish.publish_all_releases(read_raw_files(spark, args.raw), stores, f"{args.root}/split_cuts")
     return stores.log.read()
 
 
+def _scan_raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the raw files that a build takes, and those it leaves out by reason."""
+    return classify_raw_files(read_raw_files(spark, args.raw)).groupBy("class", "verdict").count()
+
+
+def _scan_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the latest log rows that repeat, skip or go back a version, or name none."""
+    steps = version_steps(_log(spark, args.log).read())
+    return steps.where("step NOT IN ('first', 'next')").orderBy("id", ascending=False)
+
+
+def _scan_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show served annotation documents that break a rule of the format."""
+    verdicts = validate_annotations(document_texts(_serving(spark, args).objects()))
+    return verdicts.where("NOT (parsed AND header_ok AND ordered AND incomplete + repeated + misfiled = 0)")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made queries over a dataset folder."""
     query = all_queries()[args.name]
@@ -193,6 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--every", help="keep running and look for events at this interval, such as '1 minute'")
 
     command("publish", _publish, ["raw", "root"])
+    command("scan-raw", _scan_raw, ["raw"])
+    command("scan-log", _scan_log, ["log"])
+    command("scan-documents", _scan_documents, ["serving"])
     command("query", _query, ["data"], ["output"]).add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser
 

@@ -67,7 +67,7 @@ def roc_areas(examples: DataFrame, probabilities: list[str]) -> list[float]:
     histogram = (
         examples.select("label_value", "count", F.posexplode(bins).alias("candidate", "bin"))
         .groupBy("candidate", "bin")
-        .agg(F.sum(F.expr("count * label_value")).alias("good"), F.sum(F.expr("count * (1 - label_value)")).alias("bad"))
+        .agg(F.expr("sum(count * label_value) AS good"), F.expr("sum(count * (1 - label_value)) AS bad"))
     )
     outranked = F.sum(bad).over(Window.partitionBy("candidate").orderBy("bin")) - bad / 2
     area = F.sum(good * F.col("outranked")) / F.sum(good) / F.sum(bad)
@@ -96,7 +96,8 @@ def train_baseline(train: DataFrame) -> PipelineModel:
     """
     # Cumulative releases repeat most images, so equal examples are folded into one with a weight.
     examples = checkpoint(train.groupBy("size_bytes", "width", "height", "label_value").count())
-    good, total, log_sizes = examples.selectExpr("sum(count * label_value)", "sum(count)", f"sum(count * {_LOG_SIZE})").first()
+    sums = examples.selectExpr("sum(count * label_value)", "sum(count)", f"sum(count * {_LOG_SIZE})")
+    good, total, log_sizes = sums.first()
     if not total or good in (0, total):
         probability = f"CAST({good / total if total else 0.5} AS DOUBLE)"
     else:

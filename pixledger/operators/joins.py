@@ -1,43 +1,68 @@
 """Joins for skewed keys and for rows that are too heavy to shuffle."""
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.session import shuffle_partitions
 
-_MAX_SALTS = 1024
+# Keys are counted in so many lots, which keeps the count small however many keys there are.
+_KEY_LOTS = 2**16
 
-# 2**21 words of 64 bits: the key filter can never exceed 32 MiB of data, however many keys it is made from.
+# Salted groups are hashed to tasks and some meet in one, so they are made a few times smaller than a task's share.
+_SALTS_PER_SHARE = 4
+
+# 2**21 words of 64 bits: a key filter never exceeds 32 MiB of data, however many keys it is made from.
 _FILTER_WORDS = 2**21
 
 
+def _overfull_lots(rows: DataFrame, lot: Column) -> dict[int, int]:
+    """The lots that hold at least one task's share of the rows, each with the number of salts it needs."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = rows.select(lot.alias("lot")).rollup("lot").count()
+    fullest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    total = fullest.pop(None, 0)
+    shares = {number: count * tasks // total for number, count in fullest.items()}
+    return {number: filled * _SALTS_PER_SHARE for number, filled in shares.items() if filled}
+
+
 def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows``, whose keys may be very uneven, with a table of few rows per key.
 
     Adaptive execution cannot split a hot partition when the other side comes straight out of an aggregation,
-    which is the usual case here. So one shuffle-free pass over the key columns finds the keys that would
-    overfill a task. Only their rows are spread, and only their partners are repeated.
+    which is the usual case here. So one pass over the key columns finds the keys that would overfill a task.
+    Only their rows are spread, over as many tasks as they need, and only their partners are repeated.
     """
-    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / salts).first()[0]
-    spread = F.expr(f"if({key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'}), {salts}, 1)")
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
-    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    lot = F.pmod(F.xxhash64(*on), F.lit(_KEY_LOTS)).cast("int")
+    overfull = _overfull_lots(rows, lot)
+    if not overfull:
+        return rows.join(per_key, list(on), how)
+    salts = F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*overfull.items()))), lot), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _probe_key_filter(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, nearly all ``rows`` whose key is not in ``wanted``. No match is ever dropped.
 
     The wanted keys are hashed into a bitmap of fixed size, which is safe to broadcast. Use it before costly
     work on rows that carry image bytes, and follow it with the exact join.
     """
-    key_hash = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _probe_key_filter(rows, wanted, on, "left_semi")
+
+
+def flag_likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Keep all rows, and say in the column ``name`` which of them ``likely_matches`` would keep."""
+    return _probe_key_filter(rows, wanted, on, "left").withColumn(name, F.isnotnull("_bits")).drop("_word", "_bits")

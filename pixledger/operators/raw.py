@@ -77,7 +77,7 @@ def file_number_gaps(images: DataFrame) -> DataFrame:
 
 
 def intake_verdicts(raw_files: DataFrame) -> DataFrame:
-    """Judge each file on its own, in a batch or a stream, and describe those that are ``accepted``.
+    """Check each file on its own, in a batch or a stream, and describe those that are ``accepted``.
 
     The others are ``ignored`` (no image), or would break a later job: ``bad_name``, ``no_body``, ``unreadable``.
     """
@@ -89,7 +89,7 @@ def intake_verdicts(raw_files: DataFrame) -> DataFrame:
         .when(F.col("width").isNull(), "unreadable")
         .otherwise("accepted")
     )
-    judged = files.withColumns({"verdict": verdict, "label_value": label_of_class(F.col("class"))})
+    checked = files.withColumns({"verdict": verdict, "label_value": label_of_class(F.col("class"))})
     accepted = F.col("verdict") == "accepted"
     facts = ("label_value", "file_number", "width", "height")
-    return judged.select("file_path", "verdict", *(F.when(accepted, F.col(name)).alias(name) for name in facts))
+    return checked.select("file_path", "verdict", *(F.when(accepted, F.col(name)).alias(name) for name in facts))

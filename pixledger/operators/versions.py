@@ -155,6 +155,11 @@ def logged_folders(log: DataFrame) -> DataFrame:
     return log.select(trim_folder_slash(F.col("path")).alias("folder_path")).dropna()
 
 
+def rows_without_folder(log: DataFrame) -> DataFrame:
+    """The log rows that cannot be announced, because their path is null, empty or all slashes."""
+    return log.where(trim_folder_slash(F.col("path")).isNull())
+
+
 def unannounced_folders(log: DataFrame, outbox: DataFrame) -> DataFrame:
     """Each logged ``folder_path`` for which the outbox has no ready event, once."""
     announced = announcements(outbox).select("folder_path").distinct()

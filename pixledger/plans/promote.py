@@ -14,7 +14,7 @@ from pixledger.conventions import SERVING, STAGED_PREFIX, STAGING
 from pixledger.functions.keys import served_folder_name
 from pixledger.operators.annotations import due_documents
 from pixledger.operators.copies import as_served, copy_actions, verify_release_copies
-from pixledger.operators.joins import salted_join
+from pixledger.operators.joins import likely_matches, salted_join
 from pixledger.operators.versions import (
     detect_new_release,
     logged_folders,
@@ -26,7 +26,7 @@ from pixledger.operators.versions import (
 from pixledger.plans.annotate import annotate_version
 from pixledger.plans.announce import emit_inserts, log_folders, without_event
 from pixledger.schemas import CHANGE_RECORDS, READY_OUTBOX
-from pixledger.session import checkpoint, single_row
+from pixledger.session import checkpoint, checkpoint_as_table, single_row
 from pixledger.sinks.objects import with_source_content, write_objects
 from pixledger.sources.buckets import Bucket
 from pixledger.sources.tables import Table
@@ -65,6 +65,17 @@ class Promotion:
     log_rows: DataFrame
 
 
+def _write_all(objects: DataFrame, serving: Bucket) -> DataFrame:
+    report, failures = write_objects(objects, serving.writable_root)
+    failures.refuse()
+    return report
+
+
+def _copy(moves: DataFrame, staged: DataFrame, serving: Bucket) -> None:
+    sources = staged.withColumnRenamed("object_key", "source_key")
+    _write_all(with_source_content(moves.select("source_key", "object_key"), sources, "source_key"), serving)
+
+
 def _announce(stores: Stores, log_rows: DataFrame, run_time: datetime | None) -> None:
     stores.outbox.append(ready_events(logged_folders(log_rows), run_time))
 
@@ -114,8 +125,7 @@ def promote_objects(
     stores: Stores, staged: DataFrame, folder: str, run_time: datetime | None = None, strict: bool = False
 ) -> Promotion:
     """Promote the objects of one staged release, of any kind, to ``folder``, whether or not it is the newest."""
-    copied, failures = write_objects(as_served(staged), stores.serving.writable_root)
-    failures.refuse()
+    copied = _write_all(as_served(staged), stores.serving)
     return Promotion(folder, copied, _publish(stores, folder, run_time, strict))
 
 
@@ -128,13 +138,6 @@ def promote_release(stores: Stores, run_time: datetime | None = None, strict: bo
     return release and promote_objects(stores, *release, run_time, strict)
 
 
-def _copy(moves: DataFrame, staged: DataFrame, serving: Bucket) -> None:
-    sources = staged.withColumnRenamed("object_key", "source_key")
-    objects = with_source_content(moves.select("source_key", "object_key"), sources, "source_key")
-    _, failures = write_objects(objects, serving.writable_root)
-    failures.refuse()
-
-
 def resume_promotion(stores: Stores, run_time: datetime | None = None, strict: bool = False) -> Promotion | None:
     """Like ``promote_release``, but transfer only the objects that the serving bucket lacks or has wrong."""
     release = _new_release(stores, run_time)
@@ -153,21 +156,22 @@ def promote_skipped_releases(stores: Stores, run_time: datetime | None = None) -
     ``backfill_annotations`` and ``announce_logged_versions`` take it from there.
     """
     staged = stores.staging.objects()
-    releases = checkpoint(skipped_releases(staged, stores.log.read()))
-    listed = with_top_folder(staged, STAGED_PREFIX).select("object_key", "size_bytes", "folder")
+    # Stored as a table, so that Spark can tell from its true size whether to broadcast it to the objects.
+    releases = checkpoint_as_table(skipped_releases(staged, stores.log.read()))
     served_folder = served_folder_name(F.col("folder"))
     targets = releases.select(served_folder.alias("folder"), "position")
     held = stores.serving.objects_covering(targets).select("object_key", F.lit(True).alias("is_held"))
-    moves = checkpoint(as_served(salted_join(listed, releases, ["folder"])).join(held, "object_key", "left"))
 
+    candidates = likely_matches(with_top_folder(staged, STAGED_PREFIX), releases, ["folder"])
+    copied = _write_all(as_served(salted_join(candidates, releases, ["folder"])), stores.serving)
     if not releases.isEmpty():
-        _copy(moves, staged, stores.serving)
         log_rows = log_folders(stores.log, targets, run_time)
         if stores.topic is not None:
             emit_inserts(stores.topic, log_rows)
 
     folders = F.col("folder").alias("staged_folder"), served_folder.alias("served_folder")
-    return moves.groupBy(*folders, "version", "position").agg(
+    by_release = copied.join(held, "object_key", "left").groupBy(*folders, "version", "position")
+    return by_release.agg(
         F.count("*").alias("objects"),
         F.sum("size_bytes").alias("total_bytes"),
         F.count("is_held").alias("overwritten"),
@@ -180,6 +184,7 @@ def repair_release_copies(staging: Bucket, serving: Bucket) -> DataFrame:
     Extra objects stay. Documents that this makes stale are found by ``backfill_annotations``.
     """
     staged = staging.objects()
-    damaged = checkpoint(verify_release_copies(staged, serving.objects()).where("problem != 'extra' AND NOT same_bytes"))
+    differences = verify_release_copies(staged, serving.objects())
+    damaged = checkpoint(differences.where("problem != 'extra' AND NOT same_bytes"))
     _copy(damaged, staged, serving)
     return damaged

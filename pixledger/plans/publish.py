@@ -9,9 +9,9 @@ from pixledger.conventions import SERVED_PREFIX, STAGED_PREFIX
 from pixledger.functions.keys import label_of_class, storage_folder
 from pixledger.operators.manifests import release_images
 from pixledger.operators.raw import raw_images
-from pixledger.operators.splits import DEFAULT_SPLIT, SplitSpec
+from pixledger.operators.splits import DEFAULT_SPLIT, SPLIT_CUTS, SplitSpec, split_cuts
 from pixledger.operators.versions import announcements, latest_log_entry
-from pixledger.plans.build import build_releases, extend_split_plan
+from pixledger.plans.build import cut_images, stage_releases
 from pixledger.plans.promote import Stores, finish_logged_promotion, promote_objects
 from pixledger.sources.contents import with_header
 from pixledger.sources.tables import Table
@@ -28,27 +28,29 @@ def _mentions(stores: Stores) -> DataFrame:
 def publish_all_releases(
     raw_files: DataFrame,
     stores: Stores,
-    plan: Table,
+    cuts_path: str,
     spec: SplitSpec = DEFAULT_SPLIT,
     run_time: datetime | None = None,
 ) -> None:
     """Build, promote, annotate and announce all releases, going on with the first unfinished one.
 
-    All are cut from one saved plan, so an image keeps its split even across a restart. Those still to be done are
-    staged together, which reads each raw file once rather than once per release, and then promoted in turn.
+    The cuts between slices and splits are saved at ``cuts_path``, so an image keeps its split even across a restart.
+    The releases still to be done are staged together, in one pass over the raw files, and then promoted in turn.
     """
-    planned = extend_split_plan(plan, raw_images(raw_files), spec, batch=1) if plan.is_new() else plan.read()
+    saved = Table(raw_files.sparkSession, cuts_path, SPLIT_CUTS)
+    cuts = saved.replace(split_cuts(raw_images(raw_files), spec)) if saved.is_new() else saved.read()
     folders = {release: f"{SERVED_PREFIX}{release}/" for release in spec.releases}
     known = _mentions(stores).where(F.col("folder").isin(*folders.values()) & (F.col("log_rows") > 0))
     announced = {row.folder: row.ready_events > 0 for row in known.collect()}
 
     if unlogged := [release for release, folder in folders.items() if folder not in announced]:
-        build_releases(raw_files, stores.staging, unlogged, spec=spec, plan=planned)
+        stage_releases(cut_images(raw_files, cuts, spec), stores.staging, unlogged, spec)
     for release, folder in folders.items():
         if release in unlogged:
             promote_objects(stores, stores.staging.objects(f"{STAGED_PREFIX}{release}/"), folder, run_time)
         elif not announced[folder]:
-            finish_logged_promotion(stores, latest_log_entry(stores.log.read().where(F.col("path") == folder)), run_time)
+            log_rows = stores.log.read().where(storage_folder(F.col("path")) == folder)
+            finish_logged_promotion(stores, latest_log_entry(log_rows), run_time)
 
 
 def published_releases(stores: Stores) -> DataFrame:

@@ -162,7 +162,8 @@ def read_annotations(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 _ARCHIVED_DOCUMENTS = """(
-    WITH valid AS MATERIALIZED (SELECT object_key, json_text::JSON AS j FROM annotation_archive WHERE json_valid(json_text))
+    WITH valid AS MATERIALIZED (
+        SELECT object_key, json_text::JSON AS j FROM annotation_archive WHERE json_valid(json_text))
     SELECT object_key, j->>'ver_Info' AS ver_Info, j->>'type' AS type, j->'$.annotation.data[*]' AS data
     FROM valid WHERE json_type(j->'$.annotation.data') = 'ARRAY')"""
 

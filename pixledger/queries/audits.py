@@ -159,7 +159,8 @@ RELEASE_DIFF_SQL = f"""
                list(body ORDER BY split, class) AS bodies
         FROM {_VERSIONED_IMAGES} GROUP BY ALL),
     releases AS (
-        SELECT folder, lag(folder) OVER (ORDER BY version, folder) AS previous_folder FROM names GROUP BY version, folder),
+        SELECT folder, lag(folder) OVER (ORDER BY version, folder) AS previous_folder
+        FROM names GROUP BY version, folder),
     earlier AS (SELECT r.folder, name, places, bodies FROM releases r JOIN names ON names.folder = previous_folder),
     outcomes AS (
         SELECT folder, CASE WHEN e.places IS NULL THEN 'added' WHEN n.places IS NULL THEN 'removed'

@@ -199,8 +199,8 @@ BUILD_RELEASE_SQL = f"""
 def publish_all_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole chain from empty stores, release by release, and summarise what is served at the end."""
     workspace = Workspace(spark, data_dir, output_dir)
-    stores, plan = workspace.stores(), build.plan_table(spark, workspace.path("split_plan"))
-    publish.publish_all_releases(read_table(spark, data_dir, "raw_files"), stores, plan)
+    stores = workspace.stores()
+    publish.publish_all_releases(read_table(spark, data_dir, "raw_files"), stores, workspace.path("split_cuts"))
     return publish.published_releases(stores)
 
 

@@ -146,6 +146,7 @@ EVENTS = """(
            make_timestamptz((j->'after'->>'created_at')::BIGINT) AS created_at,
            make_timestamptz((j->'source'->>'ts_ms')::BIGINT * 1000) AS committed_at
     FROM keyed
-    WHERE op IN ('c', 'r', 'u', 'd') AND json_type(key) LIKE '%BIGINT' AND json_type(j->'source'->'lsn') LIKE '%BIGINT')"""
+    WHERE op IN ('c', 'r', 'u', 'd')
+      AND json_type(key) LIKE '%BIGINT' AND json_type(j->'source'->'lsn') LIKE '%BIGINT')"""
 
 LAST_EVENTS = f"(SELECT * FROM {EVENTS} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {EVENT_ORDER}) = 1)"

@@ -66,9 +66,10 @@ def stream_log_mirror(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace = Workspace(spark, data_dir, output_dir)
     mirror = changes.mirror_table(spark, workspace.path("log_mirror"))
     records = stream_table(spark, data_dir, "change_records")
+    quarantine = workspace.path("rejected_records")
     drain(
         changes.mirror_log(records, mirror, workspace.path("checkpoints/mirror")),
-        changes.quarantine_malformed(records, workspace.path("rejected_records"), workspace.path("checkpoints/rejected")),
+        changes.quarantine_malformed(records, quarantine, workspace.path("checkpoints/rejected")),
     )
     return mirror.read()
 
@@ -121,13 +122,14 @@ def stream_raw_intake(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 STREAM_RAW_INTAKE_SQL = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, CASE WHEN file_number IS NULL THEN 'bad_name' WHEN body IS NULL THEN 'no_body'
                        WHEN width IS NULL THEN 'unreadable' ELSE 'accepted' END AS verdict
         FROM {with_headers(RAW_IMAGES)})
-    SELECT file_path, verdict, {LABEL} AS label_value, file_number, width, height FROM judged WHERE verdict = 'accepted'
-    UNION ALL BY NAME SELECT file_path, verdict FROM judged WHERE verdict <> 'accepted'
-    UNION ALL BY NAME SELECT file_path, 'ignored' AS verdict FROM raw_files ANTI JOIN judged USING (file_path)"""
+    SELECT file_path, verdict, {LABEL} AS label_value, file_number, width, height
+    FROM checked WHERE verdict = 'accepted'
+    UNION ALL BY NAME SELECT file_path, verdict FROM checked WHERE verdict <> 'accepted'
+    UNION ALL BY NAME SELECT file_path, 'ignored' AS verdict FROM raw_files ANTI JOIN checked USING (file_path)"""
 
 
 def stream_upload_throughput(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -160,7 +162,7 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str, output_dir: str |
 
 STREAM_UPLOAD_SESSIONS_SQL = f"""
     WITH paused AS (
-        SELECT *, epoch_us(started_at) - lag(epoch_us(started_at)) OVER (PARTITION BY run_id ORDER BY started_at) AS pause
+        SELECT *, epoch_us(started_at) AS t, t - lag(t) OVER (PARTITION BY run_id ORDER BY started_at) AS pause
         FROM (SELECT DISTINCT * FROM upload_attempts)),
     numbered AS (
         SELECT *, count(*) FILTER (pause > 3e8) OVER (PARTITION BY run_id ORDER BY started_at) AS session FROM paused)

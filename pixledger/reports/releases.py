@@ -14,7 +14,7 @@ from pixledger.operators.manifests import release_images, versioned_images, with
 from pixledger.operators.ordering import nearest, with_preceding
 from pixledger.operators.raw import with_file_name
 from pixledger.operators.versions import with_top_folder
-from pixledger.session import checkpoint
+from pixledger.session import checkpoint, shuffle_partitions
 from pixledger.sources.contents import content_digest, content_length, with_header
 
 # 2**14 registers give a standard error of about 0.8 % from at most 16 KiB per sketch.
@@ -71,10 +71,15 @@ def resolution_profile(objects: DataFrame) -> DataFrame:
     )
 
 
+def _images_for_sketches(objects: DataFrame) -> DataFrame:
+    """A split of a table with bodies has too few rows for a sketch to shrink, so each task is given many splits."""
+    return release_images(objects).coalesce(shuffle_partitions(objects.sparkSession))
+
+
 def size_quantiles(objects: DataFrame) -> DataFrame:
     """Typical and extreme image sizes per release and class, and per class over ``all`` releases."""
     size = F.col("size_bytes")
-    groups = release_images(objects).groupingSets([["folder", "class"], ["class"]], "folder", "class")
+    groups = _images_for_sketches(objects).groupingSets([["folder", "class"], ["class"]], "folder", "class")
     return groups.agg(
         F.count("*").alias("images"),
         F.min(size).alias("min_bytes"),
@@ -85,7 +90,7 @@ def size_quantiles(objects: DataFrame) -> DataFrame:
 
 def distinct_names_by_day(objects: DataFrame) -> DataFrame:
     """Estimate the distinct image names per class and UTC day, and up to that day, by merging daily sketches."""
-    days = release_images(objects).groupBy("class", utc_day(F.col("modified_at")).alias("day"))
+    days = _images_for_sketches(objects).groupBy("class", utc_day(F.col("modified_at")).alias("day"))
     sketches = days.agg(
         F.count("*").alias("images"), F.hll_sketch_agg("name", _SKETCH_REGISTER_BITS).alias("names")
     )

@@ -22,7 +22,7 @@ STAGED_FOLDERS = (
 
 
 def check_raw_files(raw_files: DataFrame, accepted: Table, quarantine: Table, checkpoint_path: str) -> DataStreamWriter:
-    """Judge each arriving raw file, reading it once, and append it to one of two ``INTAKE_VERDICTS`` tables."""
+    """Check each arriving raw file, reading it once, and append it to one of two ``INTAKE_VERDICTS`` tables."""
 
     def route(verdicts: DataFrame, label: str) -> None:
         verdicts.persist()

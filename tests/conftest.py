@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = start_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.session.timeZone": "America/New_York",

@@ -90,7 +90,8 @@ def _upload_attempts(random: Random, keys: list[str]) -> list[tuple]:
         started = _time(random) + timedelta(seconds=random.choice([0, 300, 300.000001, 901]))
         finished = random.choice([None, started, started + timedelta(seconds=random.uniform(-1, 9))])
         size, ok = random.choice([None, -5, *SIZES[:8]]), random.random() < 0.5
-        attempts.append((random.choice([1, 1, 2, -3]), random.choice(keys), size, started, finished, ok, random.choice(errors)))
+        run, key = random.choice([1, 1, 2, -3]), random.choice(keys)
+        attempts.append((run, key, size, started, finished, ok, random.choice(errors)))
     return attempts + random.sample(attempts, 30)
 
 

@@ -24,7 +24,11 @@ def document(version: str, split: str, entries: list[tuple]) -> bytes:
 
 
 def test_documents_from_files_are_exact_to_the_byte_and_a_rerun_overwrites_them(spark, tmp_path):
-    images = {"v/train/defective/a.jpg": b"", 'v/train/good/검수 "b".jpg': jpeg(64, 48).ljust(1536), "v/test/good/c.JPG": b""}
+    images = {
+        "v/train/defective/a.jpg": b"",
+        'v/train/good/검수 "b".jpg': jpeg(64, 48).ljust(1536),
+        "v/test/good/c.JPG": b"",
+    }
     write_objects(objects(spark, images, at(59)), str(tmp_path), keep_times=True)
     write_files(tmp_path, {"v/train/train.json": b"outdated"})
     annotate.annotate_version(Bucket(spark, "shop", str(tmp_path)), "/v")
@@ -87,7 +91,11 @@ def test_backfill_writes_only_due_documents_and_then_finds_nothing(spark, tmp_pa
     serving = Bucket(spark, "serving", str(tmp_path))
     log = frame(spark, [(1, "v/", None), (2, "/w", None), (3, "retired/", None)], VERSION_LOG)
     due = rows(annotate.backfill_annotations(serving, log), "document_key", "reason", "entries")
-    assert due == [("v/test/test.json", "stale", 1), ("w/test/test.json", "missing", 0), ("w/train/train.json", "missing", 0)]
+    assert due == [
+        ("v/test/test.json", "stale", 1),
+        ("w/test/test.json", "missing", 0),
+        ("w/train/train.json", "missing", 0),
+    ]
     assert (tmp_path / "v/train/train.json").read_bytes() == b"{}"
     written = write_times(tmp_path)
     assert annotate.backfill_annotations(serving, log).isEmpty()
@@ -126,7 +134,8 @@ def test_bad_records_and_documents_are_quarantined_unchanged(spark, odd_dir, tmp
 
 def test_routed_rows_manifests_and_violations_are_stored(spark, odd_dir, tmp_path):
     annotation.route_by_split(spark, odd_dir, str(tmp_path))
-    assert {path.name for path in tmp_path.glob("routed_manifest/*/type=*")} == {"type=train", "type=test", "type=unrouted"}
+    routes = {path.name for path in tmp_path.glob("routed_manifest/*/type=*")}
+    assert routes == {"type=train", "type=test", "type=unrouted"}
     annotation.release_manifest(spark, odd_dir, str(tmp_path))
     assert {path.name for path in tmp_path.glob("release_manifest/*/type=*")} == {"type=train", "type=test"}
     violations = audits.layout_violations(spark, odd_dir, str(tmp_path))

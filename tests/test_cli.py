@@ -41,6 +41,9 @@ def test_releases_go_from_raw_files_to_announcements(spark, tmp_path):
         f"catch-up {STORES}",
         "follow --topic topic --serving serving --state state --bucket-name followed",
         "annotate --serving serving --version version_2/ --bucket-name shop",
+        "scan-raw --raw raw",
+        "scan-log --log log",
+        "scan-documents --serving serving",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
 

@@ -29,14 +29,16 @@ def assert_quantiles(estimates, values):
         assert estimate in ordered[max(lowest - 1, 0) : highest]
 
 
-def sql_rows(sql, data_dir):
-    return sorted(tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist())
+def beside_exact(result, sql, data_dir):
+    """Each row of a result with the row that the SQL gives for the same group."""
+    exact = sorted(tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist())
+    return zip(rows(result), exact, strict=True)
 
 
 def test_size_quantiles(spark, data_dir):
     sql = f"""SELECT coalesce(folder, 'all'), class, list(size_bytes) FROM {SERVED_IMAGES}
               GROUP BY GROUPING SETS ((folder, class), (class))"""
-    for result, (*group, sizes) in zip(rows(audits.approx_size_quantiles(spark, data_dir)), sql_rows(sql, data_dir), strict=True):
+    for result, (*group, sizes) in beside_exact(audits.approx_size_quantiles(spark, data_dir), sql, data_dir):
         assert result[:5] == (*group, len(sizes), min(sizes), max(sizes))
         assert_quantiles(result[5:], sizes)
 
@@ -45,15 +47,15 @@ def test_capture_lag_quantiles(spark, data_dir):
     sql = f"""SELECT {utc_day("committed_at")}, list(epoch_us(record_time) // 1000 - epoch_ms(committed_at))
               FROM (FROM {EVENTS} WHERE op <> 'r' AND committed_at NOT NULL QUALIFY 1 = row_number()
                     OVER (PARTITION BY id, lsn, op ORDER BY record_time, partition_no, record_offset)) GROUP BY 1"""
-    for result, (day, lags) in zip(rows(changes.approx_capture_lag(spark, data_dir)), sql_rows(sql, data_dir), strict=True):
+    for result, (day, lags) in beside_exact(changes.approx_capture_lag(spark, data_dir), sql, data_dir):
         assert result[:3] == (day, len(lags), max(lags))
         assert_quantiles(result[3:], lags)
 
 
 def test_distinct_names(spark, data_dir):
-    exact = sql_rows(f"SELECT class, {utc_day('modified_at')}, list(name) FROM {SERVED_IMAGES} GROUP BY ALL", data_dir)
-    so_far = {"good": set(), "defective": set()}
-    for result, (image_class, day, names) in zip(rows(audits.approx_distinct_images(spark, data_dir)), exact, strict=True):
+    sql = f"SELECT class, {utc_day('modified_at')}, list(name) FROM {SERVED_IMAGES} GROUP BY ALL"
+    estimates, so_far = audits.approx_distinct_images(spark, data_dir), {"good": set(), "defective": set()}
+    for result, (image_class, day, names) in beside_exact(estimates, sql, data_dir):
         so_far[image_class] |= set(names)
         assert result[:3] == (image_class, day, len(names))
         assert result[3:] == pytest.approx((len(set(names)), len(so_far[image_class])), rel=0.05, abs=2)
@@ -65,7 +67,8 @@ def test_sketches_hold_when_groups_are_far_larger_than_they_are(spark):
         "id * id % 999983 AS size_bytes",
         "timestamp_seconds(id div 150000 * 86400) AS modified_at",
     )
-    assert rows(distinct_names_by_day(served), "names_so_far") == [(pytest.approx(n, rel=0.03),) for n in (150_000, 200_000)]
+    so_far = [names for (names,) in rows(distinct_names_by_day(served), "names_so_far")]
+    assert so_far == pytest.approx([150_000, 200_000], rel=0.03)
     (overall,) = rows(size_quantiles(served).where("folder = 'all'"))
     assert_quantiles(overall[5:], [n * n % 999983 for n in range(300_000)])
 

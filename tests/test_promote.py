@@ -10,7 +10,6 @@ from pixledger.operators.splits import SplitSpec
 from pixledger.operators.versions import detect_new_release
 from pixledger.plans import promote
 from pixledger.plans.announce import emit_inserts
-from pixledger.plans.build import plan_table
 from pixledger.plans.publish import publish_all_releases, published_releases
 from pixledger.queries import changes, promotion
 from pixledger.schemas import CHANGE_RECORDS, OBJECTS, VERSION_LOG
@@ -144,7 +143,6 @@ def test_an_emitted_insert_comes_after_everything_on_the_topic(spark, tmp_path):
         promotion.promote_skipped_releases,
         promotion.repair_release_copies,
         promotion.append_version_log,
-        promotion.ready_events,
         changes.resend_missed_changes,
     ],
 )
@@ -155,19 +153,23 @@ def test_a_second_run_of_a_catch_up_job_writes_nothing(spark, odd_dir, tmp_path,
     assert written and write_times(tmp_path) == written
 
 
-def test_log_rows_without_a_folder_are_reported(spark, odd_dir, caplog):
-    promotion.ready_events(spark, odd_dir)
+def test_ready_events_are_appended_once_and_rows_without_a_folder_are_reported(spark, odd_dir, tmp_path, caplog):
+    announced = rows(promotion.ready_events(spark, odd_dir, str(tmp_path)), "folder_path")
     assert "log rows without a folder: 8" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/rejected_log_rows/*").count() == 8
+    assert promotion.ready_events(spark, odd_dir, str(tmp_path)).isEmpty()
+    assert announced == rows(spark.read.parquet(f"{tmp_path}/ready_outbox/*"), "client_payload.folder_path")
 
 
 def test_publishing_goes_on_after_a_stop_and_files_keep_their_split(spark, tmp_path, monkeypatch):
-    stores, plan = promote.Stores.create_under(spark, str(tmp_path)), plan_table(spark, str(tmp_path / "plan"))
-    halves = SplitSpec(ratios=(0.5, 0.5))
+    stores, cuts = promote.Stores.create_under(spark, str(tmp_path)), str(tmp_path / "cuts")
+    halves, bodies = SplitSpec(ratios=(0.5, 0.5)), numbered_images(good=20, defective=10)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(promote, "emit_inserts", stop)
-        publish_all_releases(raw_files(spark, numbered_images(good=20, defective=10)), stores, plan, halves)
+        publish_all_releases(raw_files(spark, bodies), stores, cuts, halves)
     first = write_times(tmp_path / "serving")
-    publish_all_releases(raw_files(spark, numbered_images(good=99, defective=10)), stores, plan, halves)
+    later = {f"raw_data/good/a ({number}).jpg": jpeg() for number in range(100, 130)}
+    publish_all_releases(raw_files(spark, bodies | later), stores, cuts, halves)
 
     assert first.items() <= write_times(tmp_path / "serving").items()
     one, two = (files_under(tmp_path / "staging" / f"split_ver_{release}") for release in (1, 2))

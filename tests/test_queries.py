@@ -2,18 +2,19 @@
 
 import re
 import sys
+from itertools import batched
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from pixledger.queries import all_queries
-from tests.support import assert_matches_sql, settings
+from tests.support import add_to_table, assert_matches_sql, numbered_images, object_rows, settings
 
 QUERIES = all_queries()
 STATEMENTS = {name: getattr(sys.modules[f.__module__], f"{name.upper()}_SQL", None) for name, f in QUERIES.items()}
 
-# The jobs that select bytes from a table by a join in order to write them. No other may shuffle a body.
-COPY_BY_JOIN = {
+# The jobs that may shuffle the bytes which they are about to write. No other may shuffle a body.
+COPYING_JOBS = {
     "build_release",
     "publish_all_releases",
     "retry_failed_uploads",
@@ -22,7 +23,7 @@ COPY_BY_JOIN = {
     "repair_release_copies",
 }
 # The queries that need image bytes at all. No other may read the body column.
-READ_BODIES = COPY_BY_JOIN | {
+READ_BODIES = COPYING_JOBS | {
     "promote_release",
     "verify_release_copies",
     "image_dimensions",
@@ -66,7 +67,7 @@ def test_sample_data_when_no_table_is_small_enough_to_broadcast(spark, sample_di
 
     plans = capsys.readouterr().out
     assert not operators(plans, "(?:CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)")
-    if name not in COPY_BY_JOIN:
+    if name not in COPYING_JOBS:
         assert not [shuffle for shuffle in operators(plans, "Exchange") if re.search(r"\bbody#", shuffle)]
     if name not in READ_BODIES:
         assert not [scan for scan in operators(plans, "Scan parquet") if "body:binary" in scan]
@@ -95,3 +96,10 @@ def test_the_folder_of_a_single_release_is_pushed_down_to_the_scan(spark, sample
     QUERIES["annotate_release"](spark, sample_dir)
     (scan,) = [scan for scan in operators(capsys.readouterr().out, "Scan parquet") if "body:binary" in scan]
     assert "StringStartsWith(object_key," in scan
+
+
+def test_a_build_from_a_table_of_several_splits_writes_from_the_scan(spark, tmp_path, explain_stored_steps, capsys):
+    for images in batched(object_rows(numbered_images(good=40)), 10):
+        add_to_table(tmp_path, "raw_files", images)
+    assert QUERIES["build_release"](spark, str(tmp_path)).where("status = 'written'").count() == 40
+    assert not [shuffle for shuffle in operators(capsys.readouterr().out, "Exchange") if "body#" in shuffle]

@@ -108,10 +108,8 @@ def test_permutation_split_gives_the_well_known_result_for_ten_items(spark):
 
 def test_original_releases_of_odd_data(spark, odd_dir):
     listed = run_sql(STRATIFIED_SPLIT_SQL, odd_dir).to_pylist()
-    expected = [
-        (release, path, number, split)
-        for name in ("good", "defective")
-        for path, (number, split) in split_in_memory(sorted(r["file_path"] for r in listed if r["class"] == name)).items()
-        for release in range(number or 5, 5)
-    ]
+    plan = {}
+    for name in ("good", "defective"):
+        plan |= split_in_memory(sorted(row["file_path"] for row in listed if row["class"] == name))
+    expected = [(n, path, first, split) for path, (first, split) in plan.items() if first for n in range(first, 5)]
     assert rows(reproduce_original_split(spark, odd_dir), "release", "file_path", "slice", "split") == sorted(expected)

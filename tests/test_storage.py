@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from pixledger.schemas import CHANGE_RECORDS, LISTING
 from pixledger.sinks.objects import write_objects
 from pixledger.sources.buckets import Bucket, located, read_raw_files
 from pixledger.sources.contents import content_hashes, has_content, read_objects, with_header
-from pixledger.sources.files import key_of_path, path_of_key
+from pixledger.sources.files import FileTree, for_each_file, key_of_path, path_of_key
 from pixledger.sources.tables import Table
 from pixledger.sources.topic import from_kafka_columns, to_kafka_columns
 from pixledger.sources.version_log import FileLog, JdbcLog
@@ -56,6 +57,30 @@ def test_a_failed_write_is_reported_leaves_nothing_behind_and_stops_no_other(spa
     assert files_under(tmp_path) == {"file": b"", "directory/x": b"", "fine": b"3"}
 
 
+def test_a_task_that_dies_halfway_and_is_retried_reports_each_object_once(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    bodies = {f"v/{number}": bytes([number]) for number in range(40)}
+    source = objects(spark, bodies)
+    report, failures = write_objects(source.mapInArrow(die_once, source.schema), str(tmp_path))
+    assert rows(report, "object_key") == sorted((key,) for key in bodies) and not failures
+    assert {key: body for key, body in files_under(tmp_path).items() if key in bodies} == bodies
+    assert Bucket(spark, "b", str(tmp_path)).objects().count() == 40
+
+
+def test_a_store_that_is_not_a_local_disk(tmp_path):
+    write_files(tmp_path, {"source": b"abc"})
+    remote = FileTree("mock:///")
+    remote.copy("uploaded", FileTree(str(tmp_path)), "source")
+    remote.copy("copied", remote, "uploaded")
+    remote.write("streamed", iter([b"a", b"b"]))
+    assert sorted(entry[:2] for entry in remote.children("")) == [("copied", 3), ("streamed", 2), ("uploaded", 3)]
+    assert for_each_file(remote.read, ["copied", "absent"], ["mock:///"]) == [b"abc", None]
+
+
 def test_reading_a_report_does_not_write_again(spark, tmp_path):
     report, _ = write_objects(objects(spark, {"a": b"first"}), str(tmp_path))
     write_files(tmp_path, {"a": b"later"})
@@ -155,7 +180,8 @@ def test_a_log_numbers_its_rows_in_the_given_order(spark, empty_log):
 
 
 def test_records_map_to_and_from_the_columns_of_the_kafka_connector(spark):
-    kafka = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    place = "topic STRING, partition INT, offset BIGINT"
+    kafka = f"key BINARY, value BINARY, {place}, timestamp TIMESTAMP, timestampType INT"
     records = from_kafka_columns(frame(spark, [(None, b"v", "dbserver1.public.folder_log", 2, 9, at(), 0)], kafka))
     assert records.dtypes == frame(spark, [], CHANGE_RECORDS).dtypes
     assert rows(records) == [record(9, b"v", partition=2)]
