@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,7 +98,7 @@ def _init_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Copy, annotate, log and announce the newest staged release if it is new."""
-    job = promote.resume_promotion if args.resume else promote.promote_release
+    job = promote.resume_promotion if args.resume else partial(promote.promote_release, verify=args.verify)
     promotion = job(_stores(spark, args), strict=args.strict)
     if promotion is None:
         logger.info("no staged release is ahead of the version log")
@@ -166,8 +167,8 @@ def _scan_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made queries over a dataset folder."""
     query = all_queries()[args.name]
-    writes = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data, **({"output_dir": args.output} if writes else {}))
+    offered, taken = {"output_dir": args.output, "run_time": None}, inspect.signature(query).parameters
+    result = query(spark, args.data, **{name: value for name, value in offered.items() if name in taken})
     if args.output is None:
         return result
     return Table.like(result, f"{args.output}/results/{args.name}").replace(result)
@@ -198,7 +199,9 @@ def _parser() -> argparse.ArgumentParser:
 
     stores = ["staging", "serving", "log", "outbox"]
     promoting = command("promote", _promote, stores, ["topic"], strict="unreadable images")
-    promoting.add_argument("--resume", action="store_true", help="copy only what is missing or different")
+    how = promoting.add_mutually_exclusive_group()
+    how.add_argument("--resume", action="store_true", help="copy only what is missing or different")
+    how.add_argument("--verify", action="store_true", help="read every copy back and compare its MD5")
     command("catch-up", _catch_up, stores, ["topic"], strict="unreadable images")
 
     annotating = command("annotate", _annotate, ["serving"], strict="unreadable images")

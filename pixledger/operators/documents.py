@@ -1,6 +1,7 @@
 """Read published annotation documents back, and check them against the rules of the format."""
 
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pixledger.sources.contents import read_objects
 def document_texts(objects: DataFrame) -> DataFrame:
     """The annotation documents among a bucket's objects, as ``object_key, modified_at, json_text``."""
     key = F.col("object_key")
-    is_document = reduce(Column.__or__, (key.endswith(f"/{split}/{split}.json") for split in SPLITS))
+    is_document = reduce(or_, (key.endswith(f"/{split}/{split}.json") for split in SPLITS))
     documents = read_objects(objects.where(is_document))
     return documents.select(key, "modified_at", F.col("body").cast("string").alias("json_text"))
 
@@ -53,7 +54,7 @@ def read_annotations(texts: DataFrame) -> DataFrame:
 
 
 def _is_complete(entry: Column) -> Column:
-    return reduce(Column.__and__, (entry[name].isNotNull() for name in ENTRY_FIELDS))
+    return reduce(and_, (entry[name].isNotNull() for name in ENTRY_FIELDS))
 
 
 def _is_misfiled(entry: Column) -> Column:

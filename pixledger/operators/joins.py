@@ -1,7 +1,9 @@
 """Joins for skewed keys and for rows that are too heavy to shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ _KEY_LOTS = 2**16
 # Salted groups are hashed to tasks and some meet in one, so they are made a few times smaller than a task's share.
 _SALTS_PER_SHARE = 4
 
+_MAX_PUSHED_FOLDERS = 32
+
 # 2**21 words of 64 bits: a key filter never exceeds 32 MiB of data, however many keys it is made from.
 _FILTER_WORDS = 2**21
 
@@ -45,6 +49,17 @@ def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def prune_to_folders(objects: DataFrame, folders: DataFrame) -> DataFrame:
+    """Let the scan skip what lies under no ``folder`` of the table, if these are few enough to make a filter of.
+
+    With more folders the objects come back as they are, so follow it with the exact join.
+    """
+    few = [folder for (folder,) in folders.select("folder").take(_MAX_PUSHED_FOLDERS + 1)]
+    if len(few) > _MAX_PUSHED_FOLDERS:
+        return objects
+    return objects.where(reduce(or_, map(F.col("object_key").startswith, sorted(set(few))), F.lit(False)))
+
+
 def _probe_key_filter(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(_FILTER_WORDS))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pixledger.operators.graphs import follow_to_root
 from pixledger.operators.splits import DEFAULT_SPLIT, SplitSpec, assign_slices, slice_sizes
-from pixledger.session import shuffle_partitions
+from pixledger.session import fan_out_tasks
 
 STEPS_PER_CHUNK = 1_000_000
 
@@ -56,7 +56,7 @@ def _chunk_draws(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _exchanged_indexes(lists: DataFrame, seed: int, chunk_steps: int) -> DataFrame:
     """For each ``files, test_files``, every ``index`` that the shuffle moves into or out of the test slots."""
-    tasks = shuffle_partitions(lists.sparkSession)
+    tasks = fan_out_tasks(lists.sparkSession)
     chunks = lists.repartition(tasks, "files").mapInPandas(partial(_chunk_states, seed, chunk_steps), _CHUNK)
     draws = chunks.repartition(tasks, "files", "first_step").mapInPandas(_chunk_draws, _DRAW)
     last_draws = draws.where("slot < step").groupBy("files", "slot").agg(F.min("step").alias("step"))

@@ -10,11 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.conventions import SERVING, STAGED_PREFIX, STAGING
+from pixledger.conventions import SERVING, STAGING
+from pixledger.errors import checkpoint_and_find
 from pixledger.functions.keys import served_folder_name
 from pixledger.operators.annotations import due_documents
 from pixledger.operators.copies import as_served, copy_actions, verify_release_copies
-from pixledger.operators.joins import likely_matches, salted_join
+from pixledger.operators.joins import likely_matches, prune_to_folders, salted_join
 from pixledger.operators.versions import (
     detect_new_release,
     logged_folders,
@@ -28,7 +29,8 @@ from pixledger.plans.announce import emit_inserts, log_folders, without_event
 from pixledger.schemas import CHANGE_RECORDS, READY_OUTBOX
 from pixledger.session import checkpoint, checkpoint_as_table, single_row
 from pixledger.sinks.objects import with_source_content, write_objects
-from pixledger.sources.buckets import Bucket
+from pixledger.sources.buckets import Bucket, located
+from pixledger.sources.contents import content_hashes
 from pixledger.sources.tables import Table
 from pixledger.sources.topic import Topic
 from pixledger.sources.version_log import FileLog, VersionLog
@@ -121,21 +123,43 @@ def _new_release(stores: Stores, run_time: datetime | None) -> tuple[DataFrame,
     return staged.where(F.col("object_key").startswith(newest.staged_folder)), newest.served_folder
 
 
+def _write_verified(objects: DataFrame, serving: Bucket) -> DataFrame:
+    """Write the objects, read each copy back, and return its ``body_md5`` if all equal their sources."""
+    written = _write_all(objects.withColumn("source_md5", content_hashes(objects, "md5")["md5"]), serving)
+    copies = located(written, serving.writable_root)
+    hashed = copies.withColumn("body_md5", content_hashes(copies, "md5")["md5"])
+    differs = ~F.col("body_md5").eqNullSafe(F.col("source_md5"))
+    report, damaged = checkpoint_and_find(hashed, "damaged copies", differs, F.col("object_key"))
+    damaged.refuse()
+    return report.drop("source_md5")
+
+
 def promote_objects(
-    stores: Stores, staged: DataFrame, folder: str, run_time: datetime | None = None, strict: bool = False
+    stores: Stores,
+    staged: DataFrame,
+    folder: str,
+    run_time: datetime | None = None,
+    strict: bool = False,
+    verify: bool = False,
 ) -> Promotion:
     """Promote the objects of one staged release, of any kind, to ``folder``, whether or not it is the newest."""
-    copied = _write_all(as_served(staged), stores.serving)
+    write = _write_verified if verify else _write_all
+    copied = write(as_served(staged), stores.serving)
     return Promotion(folder, copied, _publish(stores, folder, run_time, strict))
 
 
-def promote_release(stores: Stores, run_time: datetime | None = None, strict: bool = False) -> Promotion | None:
+def promote_release(
+    stores: Stores, run_time: datetime | None = None, strict: bool = False, verify: bool = False
+) -> Promotion | None:
     """The daily job: promote the newest staged release if it is ahead of the log, else return None.
 
-    ``strict`` stops a release with unreadable images before it is logged.
+    ``strict`` stops a release with unreadable images before it is logged. ``verify`` checks every copy's MD5.
     """
     release = _new_release(stores, run_time)
-    return release and promote_objects(stores, *release, run_time, strict)
+    if release is None:
+        return None
+    staged, folder = release
+    return promote_objects(stores, staged, folder, run_time, strict, verify)
 
 
 def resume_promotion(stores: Stores, run_time: datetime | None = None, strict: bool = False) -> Promotion | None:
@@ -162,7 +186,7 @@ def promote_skipped_releases(stores: Stores, run_time: datetime | None = None) -
     targets = releases.select(served_folder.alias("folder"), "position")
     held = stores.serving.objects_covering(targets).select("object_key", F.lit(True).alias("is_held"))
 
-    candidates = likely_matches(with_top_folder(staged, STAGED_PREFIX), releases, ["folder"])
+    candidates = likely_matches(with_top_folder(prune_to_folders(staged, releases)), releases, ["folder"])
     copied = _write_all(as_served(salted_join(candidates, releases, ["folder"])), stores.serving)
     if not releases.isEmpty():
         log_rows = log_folders(stores.log, targets, run_time)

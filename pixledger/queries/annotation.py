@@ -21,11 +21,12 @@ from pixledger.queries.common_sql import (
     with_prefixes,
 )
 from pixledger.queries.workspace import Workspace, both_buckets
+from pixledger.sources.buckets import Bucket
 from pixledger.sources.contents import with_header
 from pixledger.sources.dataset import read_table
 
 
-def _serving(spark: SparkSession, data_dir: str, output_dir: str | None):
+def _serving(spark: SparkSession, data_dir: str, output_dir: str | None) -> Bucket:
     return Workspace(spark, data_dir, output_dir, "served_objects").bucket(SERVING)
 
 

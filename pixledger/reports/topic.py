@@ -64,7 +64,7 @@ def topic_partition_health(records: DataFrame) -> DataFrame:
 def announced_path_as_of(log: DataFrame, events: DataFrame, delay_seconds: int = 5) -> DataFrame:
     """For each log row, the latest announcement on the topic ``delay_seconds`` after the row was written.
 
-    Where it ``matches`` not, an annotator that trusted the topic would have worked on the wrong version.
+    Where ``matches`` is false, an annotator that trusted the topic would have worked on the wrong version.
     """
     started = F.unix_micros("created_at") + delay_seconds * MICROS_PER_SECOND
     announced = events.where(F.col("op") != DELETE).select(

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_FAN_OUT_PER_CORE = 3
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Results never depend on these settings; they only make the jobs cheaper.
@@ -81,6 +83,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fan_out_tasks(spark: SparkSession) -> int:
+    """Return over how many tasks to spread small rows that each stand for much work, such as a directory to list."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return shuffle_partitions(spark)
+    return min(shuffle_partitions(spark), _FAN_OUT_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def single_row(spark: SparkSession, **values: Column | str | int) -> DataFrame:
     """Return a DataFrame of one row without starting a Python worker for it."""
     return spark.range(1, numPartitions=1).select(*(F.lit(v).alias(name) for name, v in values.items()))

@@ -10,8 +10,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
-    """One table of the dataset as a stream, to which files added to the table are new input."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**38) -> DataFrame:
+    """One table of the dataset as a stream, to which files added to the table are new input.
+
+    A backlog is worked off in batches of at most ``batch_bytes`` of files, so that a stop loses little.
+    """
     # The braces make the path a pattern, the only form in which the file source accepts a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(DATASET_TABLES[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(DATASET_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

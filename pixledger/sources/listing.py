@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.session import checkpoint_as_table, shuffle_partitions
+from pixledger.session import checkpoint_as_table, fan_out_tasks
 from pixledger.sources.files import FileTree, as_uri, key_of_path, path_of_key
 
 # An entry with a size is a file, named by its key. One without is a directory that is still to be listed.
@@ -46,7 +46,7 @@ def list_objects(root: str, folders: DataFrame, fan_out: tuple[int, ...] = (2,))
     found to other tasks; a last stage lists all that is left. The listing is stored, so it stays the same while
     the job goes on to write into the tree, and so that Spark knows its size before it thinks of broadcasting it.
     """
-    tasks = shuffle_partitions(folders.sparkSession)
+    tasks = fan_out_tasks(folders.sparkSession)
     nothing = F.lit(None).cast("long")
     entries = folders.select(
         F.col("folder").alias("name"), nothing.alias("size_bytes"), nothing.alias("modified_micros")

@@ -37,7 +37,7 @@ def test_releases_go_from_raw_files_to_announcements(spark, tmp_path):
         "build 2 --raw raw --staging staging --plan plan",
         "retry --raw raw --staging staging --attempts attempts",
         "init-log --log log",
-        f"promote {STORES}",
+        f"promote {STORES} --verify",
         f"catch-up {STORES}",
         "follow --topic topic --serving serving --state state --bucket-name followed",
         "annotate --serving serving --version version_2/ --bucket-name shop",
