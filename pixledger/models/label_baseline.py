@@ -37,13 +37,13 @@ _WEIGHT_DIGITS = 6
 _ROC_BINS = 100_000
 
 
-def image_features(objects: DataFrame, split: str) -> DataFrame:
-    """``FilePath, label_value, size_bytes, width, height`` of every readable image of one split."""
+def image_features(objects: DataFrame) -> DataFrame:
+    """``FilePath, split, label_value, size_bytes, width, height`` of every readable image."""
     return (
-        with_header(release_images(objects).where(F.col("split") == split))
+        with_header(release_images(objects))
         .dropna(subset="width")
         .withColumns({"FilePath": F.col("object_key"), "label_value": label_of_class(F.col("class"))})
-        .select("FilePath", "label_value", "size_bytes", "width", "height")
+        .select("FilePath", "split", "label_value", "size_bytes", "width", "height")
     )
 
 

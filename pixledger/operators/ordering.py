@@ -96,9 +96,9 @@ def with_preceding(
         return combined.over(window.orderBy(ROW).rowsBetween(Window.unboundedPreceding, -1)).alias(name)
 
     summaries = pieces.groupBy(_PIECE).agg(combined.alias(name), F.min(ROW).alias(ROW))
-    carried = summaries.select(_PIECE, over_earlier(_pieces_of_group(group))).withColumn(ROW, F.lit(-1))
+    carried = summaries.select(_PIECE, over_earlier(_pieces_of_group(group))).where(F.isnotnull(name))
     return (
-        pieces.unionByName(carried, allowMissingColumns=True)
+        pieces.unionByName(carried.withColumn(ROW, F.lit(-1)), allowMissingColumns=True)
         .withColumn(name, over_earlier(Window.partitionBy(_PIECE)))
         .where(F.col(ROW) >= 0)
         .drop(_PIECE, ROW)

@@ -177,7 +177,8 @@ def promote_skipped_releases(stores: Stores, run_time: datetime | None = None) -
     """Copy all staged releases whose number was never logged, together, and then log them in version order.
 
     Returns one row per release with its ``position`` and how many objects were copied and ``overwritten``.
-    ``backfill_annotations`` and ``announce_logged_versions`` take it from there.
+    ``backfill_annotations`` and ``announce_logged_versions`` take it from there. The log may now end with an older
+    version than the newest staged one, in which case the next daily job promotes that one again.
     """
     staged = stores.staging.objects()
     # Stored as a table, so that Spark can tell from its true size whether to broadcast it to the objects.

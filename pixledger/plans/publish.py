@@ -5,15 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.conventions import SERVED_PREFIX, STAGED_PREFIX
-from pixledger.functions.keys import label_of_class, storage_folder
-from pixledger.operators.manifests import release_images
+from pixledger.conventions import SERVED_PREFIX, SPLITS, STAGED_PREFIX
+from pixledger.functions.keys import storage_folder, top_folder
 from pixledger.operators.raw import raw_images
 from pixledger.operators.splits import DEFAULT_SPLIT, SPLIT_CUTS, SplitSpec, split_cuts
 from pixledger.operators.versions import announcements, latest_log_entry
 from pixledger.plans.build import cut_images, stage_releases
 from pixledger.plans.promote import Stores, finish_logged_promotion, promote_objects
-from pixledger.sources.contents import with_header
+from pixledger.sources.documents import read_document_entries
 from pixledger.sources.tables import Table
 
 
@@ -54,11 +53,14 @@ def publish_all_releases(
 
 
 def published_releases(stores: Stores) -> DataFrame:
-    """Read back what was published: per release and label its images, and how often it was made known."""
-    images = with_header(release_images(stores.serving.objects()))
-    contents = images.groupBy("folder", label_of_class(F.col("class")).alias("label_value")).agg(
+    """Read back what was published: per release and label its annotation entries, and how often it was made known."""
+    serving, key = stores.serving, F.col("FilePath")
+    documents = (f"{serving.writable_root}/{SERVED_PREFIX}*/{split}/{split}.json" for split in SPLITS)
+    sizes = serving.objects().select(F.col("object_key").alias("FilePath"), "size_bytes")
+    entries = read_document_entries(serving.spark, *documents).join(sizes, "FilePath", "left")
+    contents = entries.groupBy(top_folder(key).alias("folder"), "label_value").agg(
         F.count("*").alias("entries"),
         F.sum("size_bytes").alias("total_bytes"),
-        F.count_if(F.col("width").isNull()).alias("unreadable"),
+        F.count_if(F.isnull("Dimensions")).alias("unreadable"),
     )
     return contents.join(_mentions(stores), "folder", "left").fillna(0).withColumnRenamed("folder", "ver_Info")

@@ -19,6 +19,7 @@ from pixledger.queries.common_sql import (
 )
 from pixledger.queries.workspace import Workspace, both_buckets
 from pixledger.reports import ancestry, releases, storage
+from pixledger.session import checkpoint
 from pixledger.sources.dataset import read_table
 
 _VERSIONED_IMAGES = rf"""(
@@ -256,8 +257,8 @@ def approx_distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_baseline_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a good-or-defective baseline on the train images' size and dimensions, save it, and score the test."""
-    served = _served(spark, data_dir)
-    model = label_baseline.train_baseline(label_baseline.image_features(served, "train"))
+    features = checkpoint(label_baseline.image_features(_served(spark, data_dir)))
+    model = label_baseline.train_baseline(features.where("split = 'train'"))
     label_baseline.save_model(model, Workspace(spark, data_dir, output_dir).path("label_baseline"))
-    scored = model.transform(label_baseline.image_features(served, "test"))
+    scored = model.transform(features.where("split = 'test'"))
     return scored.select("FilePath", "label_value", "width", "height", "p_good")

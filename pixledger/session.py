@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,15 @@ _FAN_OUT_PER_CORE = 3
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Results never depend on these settings; they only make the jobs cheaper.
-RECOMMENDED_SETTINGS = {
+# Results never depend on the settings below; they only make the jobs cheaper.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A default batch of 4,096 photographs would not fit in a task's memory.
@@ -23,26 +28,30 @@ RECOMMENDED_SETTINGS = {
     # Streams have no watermark, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("pixledger").config(map=chosen).getOrCreate()
+    """Return a session that suits these jobs. SQL settings from ``settings`` or ``spark-submit`` are kept."""
+    spark = SparkSession.builder.appName("pixledger").config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this session's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only on a single machine does a temporary folder stand in for a missing setting.
+    """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pixledger-"))
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current is not None and urlsplit(configured or "").path.strip("./") in current:
+        return current
+    if configured is None and not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pixledger-"))
     return context.getCheckpointDir()
 
 

@@ -83,21 +83,23 @@ class FileTree:
         path = (self._base + directory).rstrip("/") or "/"
         entries = self._stream_local(path) if self._fs.type_name == "local" else self._list_remote(path)
         for child, size, modified_ns in entries:
-            if not child.rpartition("/")[2].startswith(_PARTIAL):
-                yield child[len(self._base) :], size, None if size is None else modified_ns // 1000
+            yield child[len(self._base) :], size, None if size is None else modified_ns // 1000
 
     @staticmethod
     def _stream_local(path: str) -> Iterator[tuple[str, int | None, int]]:
-        if os.path.isdir(path):
-            with os.scandir(path) as entries:
-                for entry in entries:
-                    if entry.is_dir() or entry.is_file():
-                        status = entry.stat()
-                        yield entry.path, status.st_size if entry.is_file() else None, status.st_mtime_ns
+        """Unlike Arrow's listing, this needs no memory for the entries of a huge directory."""
+        if not os.path.isdir(path):
+            return
+        with os.scandir(path) as entries:
+            for entry in entries:
+                if not entry.name.startswith(_PARTIAL) and (entry.is_dir() or entry.is_file()):
+                    status = entry.stat()
+                    yield entry.path, status.st_size if entry.is_file() else None, status.st_mtime_ns
 
     def _list_remote(self, path: str) -> Iterator[tuple[str, int | None, int]]:
         for info in self._fs.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-            yield info.path, info.size if info.is_file else None, info.mtime_ns
+            if not info.base_name.startswith(_PARTIAL):
+                yield info.path, info.size if info.is_file else None, info.mtime_ns
 
     def read(self, key: str, limit: int | None = None) -> bytes | None:
         """A file's bytes, or None if it is gone or locked. Other errors fail the task, which Spark retries."""
@@ -115,12 +117,12 @@ class FileTree:
                 for chunk in chunks:
                     stream.write(chunk)
 
-        self._publish(key, fill, at_once=isinstance(chunks, list))
+        self._publish(key, fill)
 
     def copy(self, key: str, source: "FileTree", source_key: str) -> None:
         """Copy a file here. Within one store the store does the copying and no bytes pass through the task."""
         if self._fs.equals(source._fs):
-            self._publish(key, lambda path: self._fs.copy_file(source._path(source_key), path), at_once=True)
+            self._publish(key, lambda path: self._fs.copy_file(source._path(source_key), path))
         else:
             with source._fs.open_input_file(source._path(source_key)) as stream:
                 self.write(key, [stream.read()])
@@ -131,15 +133,14 @@ class FileTree:
             raise OSError(f"a {self._fs.type_name} store sets modification times itself")
         os.utime(self._path(key), ns=(micros * 1000, micros * 1000))
 
-    def _publish(self, key: str, fill: Callable[[str], None], at_once: bool) -> None:
-        """Fill a file under a passing name and rename it, unless one request to an object store does it all."""
+    def _publish(self, key: str, fill: Callable[[str], None]) -> None:
+        """Fill a file under a passing name and rename it. An object store shows only finished uploads anyway."""
         path = self._path(key)
-        directory = path.rpartition("/")[0]
-        hierarchical = self._fs.type_name in _HIERARCHICAL
-        if at_once and not hierarchical:
+        if self._fs.type_name not in _HIERARCHICAL:
             fill(path)
             return
-        if hierarchical and directory not in self._known_directories:
+        directory = path.rpartition("/")[0]
+        if directory not in self._known_directories:
             self._fs.create_dir(directory)
             self._known_directories.add(directory)
         partial = f"{directory}/{_PARTIAL}{uuid.uuid4().hex}"

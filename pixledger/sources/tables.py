@@ -6,7 +6,7 @@ before the latest full one are free for the store's retention rules to expire. A
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -56,11 +56,11 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether the table has neither a base nor a finished write."""
-        return self.base is None and not self._live_writes()
+        return self.base is None and next(self._live_writes(), None) is None
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the returned DataFrame holds."""
-        writes = self._live_writes()
+        writes = sorted(self._live_writes())
         if writes and writes[0].kind == "full":
             rows = self._scan(self.schema, writes.pop(0)).select(*self.columns)
         else:
@@ -84,9 +84,9 @@ class Table:
         """Add rows and return them as stored. Repeating the last append's ``label`` adds nothing."""
         if self.key:
             raise ValueError("a table with a key takes merges, not appends")
-        earlier = self._live_writes()[-1:] if label else []
-        if earlier and earlier[0].label == label:
-            return self._scan(self.schema, earlier[0])
+        last = next(self._live_writes(), None)
+        if label and last is not None and last.label == label:
+            return self._scan(self.schema, last)
         return self._scan(self.schema, self._commit(rows.select(*self.columns), "more", label))
 
     def merge(self, changes: DataFrame, delete: Column | None = None) -> None:
@@ -102,7 +102,7 @@ class Table:
             self.replace(flagged.where(~F.col(_DELETED)))
             return
         self._commit(flagged, "more")
-        if len(self._live_writes()) > _MERGES_PER_REWRITE:
+        if len(list(self._live_writes())) > _MERGES_PER_REWRITE:
             self.replace(self.read())
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -127,23 +127,25 @@ class Table:
     def _scan(self, schema: str, *writes: _Write) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{as_uri(self.path)}/{w.folder}" for w in writes))
 
+    @cached_property
+    def _tree(self) -> FileTree:
+        return FileTree(self.path)
+
     def _all_writes(self) -> list[_Write]:
-        matches = (_FOLDER_NAME.fullmatch(name) for name, _, _ in FileTree(self.path).children(""))
+        matches = (_FOLDER_NAME.fullmatch(name) for name, _, _ in self._tree.children(""))
         return sorted(_Write(int(found[1]), found[2], found[3], found[0]) for found in matches if found)
 
-    def _live_writes(self) -> list[_Write]:
-        """The finished writes from the latest full one on, oldest first."""
-        tree, live = FileTree(self.path), []
+    def _live_writes(self) -> Iterator[_Write]:
+        """The finished writes, from the newest back to the latest full one."""
         for write in reversed(self._all_writes()):
-            if tree.exists(f"{write.folder}/{_MARKER}"):
-                live.append(write)
+            if self._tree.exists(f"{write.folder}/{_MARKER}"):
+                yield write
                 if write.kind == "full":
-                    break
-        return live[::-1]
+                    return
 
     def _commit(self, rows: DataFrame, kind: str, label: str = "", partition_by: Sequence[str] = ()) -> _Write:
         number = max((write.number for write in self._all_writes()), default=0) + 1
         folder = "-".join(filter(None, (f"{number:010}", kind, label)))
         rows.write.partitionBy(*partition_by).parquet(f"{as_uri(self.path)}/{folder}")
-        FileTree(self.path).write(f"{folder}/{_MARKER}", [])
+        self._tree.write(f"{folder}/{_MARKER}", [])
         return _Write(number, kind, label, folder)

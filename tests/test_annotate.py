@@ -13,8 +13,21 @@ from pixledger.schemas import CHANGE_RECORDS, ENTRY_FIELDS, VERSION_LOG
 from pixledger.sinks.documents import write_annotations
 from pixledger.sinks.objects import write_objects
 from pixledger.sources.buckets import Bucket
+from pixledger.sources.documents import read_document_entries
 from tests.odd_dataset import NON_EVENTS
-from tests.support import at, event, files_under, frame, jpeg, objects, record, rows, write_files, write_times
+from tests.support import (
+    at,
+    event,
+    files_under,
+    frame,
+    jpeg,
+    objects,
+    record,
+    rows,
+    settings,
+    write_files,
+    write_times,
+)
 
 
 def document(version: str, split: str, entries: list[tuple]) -> bytes:
@@ -52,6 +65,15 @@ def test_long_documents_are_put_together_from_parts_in_order(spark, tmp_path, li
     }
 
 
+def test_a_long_document_is_read_back_by_many_tasks(spark, tmp_path):
+    entries = [(f'검수 {n}\n            {{"}}.jpg', n % 2, "b", "0B", "t", None) for n in range(120)]
+    write_files(tmp_path, {"long.json": document("v/", "train", entries), "empty.json": document("v/", "test", [])})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
+        read_back = read_document_entries(spark, f"{tmp_path}/*.json")
+        assert read_back.rdd.getNumPartitions() > 20
+        assert rows(read_back) == sorted(entries)
+
+
 def test_a_document_that_cannot_be_written_fails_the_job(spark, tmp_path):
     write_files(tmp_path, {"v/test": b"a file where a directory is needed"})
     with pytest.raises(ReleaseError, match="v/test/test.json"):

@@ -87,7 +87,7 @@ def roc_area(scored: list[tuple]) -> float:
 
 def test_baseline_beats_size_alone_on_held_out_images_and_can_be_loaded_again(spark, medium_dir, tmp_path):
     scored = audits.label_baseline_model(spark, medium_dir, str(tmp_path))
-    test = label_baseline.image_features(read_table(spark, medium_dir, "served_objects"), "test")
+    test = label_baseline.image_features(read_table(spark, medium_dir, "served_objects")).where("split = 'test'")
     by_size = roc_area(rows(test, "label_value", "size_bytes"))
     assert roc_area(rows(scored, "label_value", "p_good")) > max(by_size, 1 - by_size) + 0.03
 

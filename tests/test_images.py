@@ -5,7 +5,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pixledger.functions.images import read_header
-from tests.support import bmp, gif, jpeg, jpeg_segment, png
+from pixledger.sources.buckets import Bucket
+from pixledger.sources.contents import with_header
+from tests.support import bmp, gif, jpeg, jpeg_segment, png, rows
 
 THUMBNAIL = jpeg_segment(0xE1, b"Exif\0\0" + jpeg(8, 6))
 
@@ -48,3 +50,15 @@ def test_no_bytes_make_it_fail(signature, rest):
 def test_segment_contents_are_never_taken_for_the_header(payloads, width, height):
     before = b"".join(jpeg_segment(0xE1, payload + jpeg(1, 1)) for payload in payloads)
     assert read_header(jpeg(width, height, before=before)) == ("jpeg", width, height)
+
+
+def test_files_from_a_real_encoder_measure_as_spark_decodes_them(spark, tmp_path):
+    java = spark.sparkContext._jvm
+    for number, image_format in enumerate(["jpeg", "png", "gif", "bmp"]):
+        picture = java.java.awt.image.BufferedImage(300 + number, 20 - number, 1)
+        java.javax.imageio.ImageIO.write(picture, image_format, java.java.io.File(f"{tmp_path}/{image_format}.jpg"))
+    decoded = spark.read.format("image").load(str(tmp_path))
+    expected = decoded.selectExpr("regexp_extract(image.origin, '([a-z]+).jpg$')", "image.width", "image.height")
+    measured = with_header(Bucket(spark, "b", str(tmp_path)).objects())
+    assert rows(measured, "format", "width", "height") == rows(expected)
+    assert measured.count() == 4
