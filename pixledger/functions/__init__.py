@@ -1 +1 @@
-"""Column expressions. All are native Spark expressions, except for the image header reader."""
+"""Column functions, all of them native Spark expressions."""

@@ -1,91 +1,90 @@
-"""Read an image's format, width and height from its header. Pixels are never decoded."""
+"""Read an image's format, width and height from its header. Pixels are never decoded.
+
+The reader is a native expression, because handing whole photographs to Python costs several times their scan.
+The helpers below build its SQL text, in which ``bytes`` stands for the body and offsets count from zero.
+"""
 
-import re
-import struct
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Header = tuple[str | None, int | None, int | None]
-
-HEADER_TYPE = "STRUCT<format: STRING, width: INT, height: INT>"
-
-_LARGEST_SIDE = 2**31 - 1
+# The bytes with which the files of each format begin.
+SIGNATURES = {
+    "jpeg": (b"\xff\xd8\xff",),
+    "png": (b"\x89PNG\r\n\x1a\n",),
+    "gif": (b"GIF87a", b"GIF89a"),
+    "bmp": (b"BM",),
+}
 
 # JPEG marker codes: frame headers, markers that carry no length, and those after which no header follows.
-_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
-_BARE_MARKERS = frozenset(range(0xD0, 0xD9)) | {0x01}
-_FINAL_MARKERS = frozenset({0xD9, 0xDA})
-_MARKER = re.compile(rb"\xff++[^\xff]")
-
-
-def _jpeg_size(data: bytes) -> tuple[int, int]:
-    """Hop from segment to segment, so that the frame header of an embedded thumbnail is never seen."""
-    offset = 2
-    while found := _MARKER.match(data, offset):
-        offset = found.end()
-        marker = data[offset - 1]
-        if marker in _FRAME_MARKERS:
-            height, width = struct.unpack_from(">HH", data, offset + 3)
-            return width, height
-        if marker in _FINAL_MARKERS:
-            break
-        if marker not in _BARE_MARKERS:
-            offset += struct.unpack_from(">H", data, offset)[0]
-    return 0, 0
-
-
-def _png_size(data: bytes) -> tuple[int, int]:
-    return struct.unpack_from(">ii", data, 16)
-
-
-def _gif_size(data: bytes) -> tuple[int, int]:
-    return struct.unpack_from("<HH", data, 6)
-
-
-def _bmp_size(data: bytes) -> tuple[int, int]:
-    width, height = struct.unpack_from("<ii", data, 18)
-    return width, abs(height)
-
-
-# Each format's name, the bytes that its files begin with, and how its size is read.
-_FORMATS = (
-    ("jpeg", b"\xff\xd8\xff", _jpeg_size),
-    ("png", b"\x89PNG\r\n\x1a\n", _png_size),
-    ("gif", (b"GIF87a", b"GIF89a"), _gif_size),
-    ("bmp", b"BM", _bmp_size),
-)
-
-
-def read_header(data: bytes) -> Header:
-    """Return format, width and height. The sides are None unless both are present and positive."""
-    for name, signature, read_size in _FORMATS:
-        if data.startswith(signature):
-            try:
-                width, height = read_size(data)
-            except struct.error:
-                return name, None, None
-            readable = 0 < width <= _LARGEST_SIDE and 0 < height <= _LARGEST_SIDE
-            return (name, width, height) if readable else (name, None, None)
-    return None, None, None
-
-
-def header_array(headers: Iterable[Header | None]) -> pa.Array:
-    """Pack headers for the way back to Spark."""
-    fields = [("format", pa.string()), ("width", pa.int32()), ("height", pa.int32())]
-    return pa.array(list(headers), pa.struct(fields))
-
-
-def _read_headers(bodies: pa.Array) -> pa.Array:
-    return header_array(None if body is None else read_header(body) for body in bodies.to_pylist())
-
-
-def image_header(body: Column) -> Column:
-    """The ``format``, ``width`` and ``height`` in a binary column, as a struct; null for a null body."""
-    # Declared nondeterministic only so that a filter on the result does not make Spark run it twice.
-    return F.arrow_udf(_read_headers, HEADER_TYPE).asNondeterministic()(body)
+FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+BARE_MARKERS = frozenset(range(0xD0, 0xD9)) | {0x01}
+FINAL_MARKERS = frozenset({0xD9, 0xDA})
+
+LARGEST_SIDE = 2**31 - 1
+
+
+def _number(*offsets: int | str) -> str:
+    """The unsigned number in the bytes at these offsets, most significant first; null if the body ends before."""
+    digits = ", ".join(f"substring(bytes, {offset} + 1, 1)" for offset in offsets)
+    present = f"length(bytes) > greatest({offsets[0]}, {offsets[-1]})"
+    return f"if({present}, CAST(conv(hex(concat({digits})), 16, 10) AS BIGINT), NULL)"
+
+
+def _sides(image_format: str, width: str, height: str) -> str:
+    return f"named_struct('format', {image_format}, 'width', {width}, 'height', {height})"
+
+
+def _jpeg_sides() -> str:
+    """Hop from segment to segment, so that the frame header of an embedded thumbnail is never seen.
+
+    The walk's state ``at`` is the offset of the next marker. It ends as minus the offset of the frame header, or as
+    zero if there is none. SQL has no early exit, so hops are made in ever longer laps, which a finished walk skips.
+    The last lap has a hop for every byte and so reaches any header.
+    """
+    marker = "substring(bytes, at + 1, 2)"
+
+    def is_one_of(codes: Iterable[int]) -> str:
+        literals = ", ".join(f"X'FF{code:02X}'" for code in sorted(codes))
+        return f"{marker} IN ({literals})"
+
+    hop = f"""CASE WHEN at <= 0 THEN at
+                   WHEN {is_one_of(FRAME_MARKERS)} THEN -at
+                   WHEN {marker} < X'FF00' OR {is_one_of(FINAL_MARKERS)} THEN 0
+                   WHEN {marker} = X'FFFF' THEN at + 1
+                   WHEN {is_one_of(BARE_MARKERS)} THEN at + 2
+                   ELSE coalesce(at + 2 + {_number("at + 2", "at + 3")}, 0) END"""
+    lap = f"if(start <= 0, start, aggregate(sequence(1, hops), start, (at, hop) -> {hop}))"
+    width = f"if(found < 0, {_number('7 - found', '8 - found')}, NULL)"
+    sides = _sides("'jpeg'", width, _number("5 - found", "6 - found"))
+    return f"aggregate(array(6, 24, 1000, length(bytes)), 2L, (start, hops) -> {lap}, found -> {sides})"
+
+
+def image_header(body_column: str) -> Column:
+    """The ``format``, ``width`` and ``height`` in a binary column, as a struct; null for a null body.
+
+    The sides are null unless both are present and positive.
+    """
+    bmp_height = _number(25, 24, 23, 22)
+    stored = {
+        "jpeg": _jpeg_sides(),
+        "png": _sides("'png'", _number(16, 17, 18, 19), _number(20, 21, 22, 23)),
+        "gif": _sides("'gif'", _number(7, 6), _number(9, 8)),
+        "bmp": _sides("'bmp'", _number(21, 20, 19, 18), f"least({bmp_height}, {2**32} - {bmp_height})"),
+    }
+    branches = " ".join(
+        f"WHEN substring(bytes, 1, {len(signature)}) = X'{signature.hex()}' THEN {stored[name]}"
+        for name, signatures in SIGNATURES.items()
+        for signature in signatures
+    )
+    read = f"CASE {branches} WHEN bytes IS NOT NULL THEN {_sides('NULL', 'NULL', 'NULL')} END"
+    # A negative side reads as an unsigned number above the largest.
+    readable = f"raw.width > 0 AND raw.height > 0 AND greatest(raw.width, raw.height) <= {LARGEST_SIDE}"
+    checked = _sides("raw.format", f"if({readable}, int(raw.width), NULL)", f"if({readable}, int(raw.height), NULL)")
+    # Each mention of a binary column copies it out of its row, so the body is bound to a lambda's variable once.
+    headers = f"transform(array(`{body_column}`), bytes -> {read})"
+    return F.expr(f"transform({headers}, raw -> if(raw IS NULL, NULL, {checked}))[0]")
 
 
 def format_dimensions(width: Column, height: Column) -> Column:

@@ -61,10 +61,12 @@ def depth_of(key: Column) -> Column:
 
 def enclosing_directories(key: Column) -> Column:
     """The empty prefix, then every beginning of the key that ends in a slash."""
-    return F.transform(
-        F.sequence(F.lit(0), depth_of(key)),
-        lambda depth: F.array_join(F.array_append(F.slice(F.split(key, "/"), 1, depth), ""), "/"),
-    )
+    slash = F.lit("/")
+
+    def up_to(depth: Column) -> Column:
+        return F.when(depth > 0, F.concat(F.call_function("substring_index", key, slash, depth), slash)).otherwise("")
+
+    return F.transform(F.sequence(F.lit(0), depth_of(key)), up_to)
 
 
 def after_prefix(key: Column, prefix: Column) -> Column:

@@ -181,9 +181,13 @@ SLICE_CHURN_SQL = f"""
 def build_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, release: int = 4, strict: bool = False
 ) -> DataFrame:
-    """Build a staged release, by default the fullest: slice, split, rename and upload every image."""
-    staging = Workspace(spark, data_dir, output_dir).bucket(STAGING)
-    files = build.build_release(read_table(spark, data_dir, "raw_files"), staging, release, strict=strict)
+    """Build a staged release, by default the fullest: slice, split, rename and upload every image.
+
+    How long the uploads took is stored beside the staging bucket, in the table ``upload_summary``.
+    """
+    workspace, raw_files = Workspace(spark, data_dir, output_dir), read_table(spark, data_dir, "raw_files")
+    files = build.build_release(raw_files, workspace.bucket(STAGING), release, strict=strict)
+    workspace.save("upload_summary", build.upload_summary(files))
     return files.select("file_path", "class", "slice", "split", "file_name", "object_key", "status")
 
 

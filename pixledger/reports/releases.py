@@ -122,7 +122,8 @@ def layout_violations(staged: DataFrame) -> DataFrame:
         .when(F.col("format") != "jpeg", "not_jpeg")
         .when(~well_named, "name")
     )
-    return objects.select(key, "folder", problem.alias("problem")).dropna(subset="problem")
+    # A generator rather than a filter, which would be pushed down and read every header again.
+    return objects.select(key, "folder", F.explode(F.array_compact(F.array(problem))).alias("problem"))
 
 
 def split_overlap(objects: DataFrame) -> DataFrame:

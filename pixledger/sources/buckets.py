@@ -87,5 +87,7 @@ class Bucket:
             return prepare(located(no_rows(self.spark, LISTING) if files is None else files, self.writable_root))
         if files is None:
             return prepare(self.snapshot)
-        untouched = prepare(self.snapshot).join(files.select("object_key"), "object_key", "left_anti")
-        return untouched.unionByName(prepare(located(files, self.root)), allowMissingColumns=True)
+        # Not an anti join, which the optimizer would push below the preparation, where the rows still have bytes.
+        written = files.select("object_key", F.lit(True).alias("_written"))
+        untouched = prepare(self.snapshot).join(written, "object_key", "left").where("_written IS NULL")
+        return untouched.drop("_written").unionByName(prepare(located(files, self.root)), allowMissingColumns=True)

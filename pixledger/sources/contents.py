@@ -12,13 +12,14 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from pixledger.functions.images import HEADER_TYPE, Header, header_array, image_header, read_header
+from pixledger.functions.images import image_header
 from pixledger.sources.files import FileTree, FileTrees, for_each_file
+from pixledger.sources.headers import file_header
 
 CONTENT_COLUMNS = ("body", "location")
 
-_FIRST_READ_BYTES = 64 * 1024
 _BODIES_PER_BATCH = 32
 
 
@@ -44,11 +45,14 @@ def _visit(read: Callable, locations: pa.Array, trees: FileTrees) -> list:
     return for_each_file(lambda place: place and read(trees[place["root"]], place["key"]), places, roots)
 
 
-def _from_files(read: Callable, pack: Callable, result_type: str) -> Callable[[Column], Column]:
+def _from_files(read: Callable, result_type: pa.DataType) -> Callable[[Column], Column]:
+    """A UDF of a ``location`` that applies ``read(tree, key)`` to the file."""
+
     def read_files(locations: pa.Array) -> pa.Array:
-        return pack(_visit(read, locations, FileTrees()))
+        return pa.array(_visit(read, locations, FileTrees()), result_type)
 
-    return F.arrow_udf(read_files, result_type).asNondeterministic()
+    # Files can change, and being declared so also keeps a filter on the result from reading them twice.
+    return F.arrow_udf(read_files, from_arrow_type(result_type)).asNondeterministic()
 
 
 def _from_content(objects: DataFrame, of_body: Callable, of_file: Callable) -> Column:
@@ -56,20 +60,10 @@ def _from_content(objects: DataFrame, of_body: Callable, of_file: Callable) -> C
     return F.coalesce(*(readers[name](F.col(name)) for name in content_columns(objects)))
 
 
-def _file_header(tree: FileTree, key: str) -> Header | None:
-    """One ranged read holds nearly every header. The whole file is fetched when it does not."""
-    data = tree.read(key, _FIRST_READ_BYTES)
-    if data is None:
-        return None
-    header = image_format, width, _ = read_header(data)
-    if image_format and width is None and len(data) == _FIRST_READ_BYTES:
-        return read_header(tree.read(key) or data)
-    return header
-
-
 def with_header(objects: DataFrame) -> DataFrame:
     """Replace the bytes by ``has_body``, ``format``, ``width`` and ``height``."""
-    header = _from_content(objects, image_header, _from_files(_file_header, header_array, HEADER_TYPE))
+    fields = pa.struct([("format", pa.string()), ("width", pa.int32()), ("height", pa.int32())])
+    header = _from_content(objects, lambda _: image_header("body"), _from_files(file_header, fields))
     return (
         objects.withColumn("_header", header)
         .select("*", F.col("_header").isNotNull().alias("has_body"), "_header.*")
@@ -91,9 +85,8 @@ def content_hashes(objects: DataFrame, *algorithms: str) -> Column:
         native = {"md5": F.md5(body), "sha256": F.sha2(body, 256)}
         return F.when(body.isNotNull(), F.struct(*(native[name].alias(name) for name in algorithms)))
 
-    pack = partial(pa.array, type=pa.struct([(name, pa.string()) for name in algorithms]))
-    result_type = ", ".join(f"{name} STRING" for name in algorithms)
-    return _from_content(objects, of_body, _from_files(partial(_file_hashes, algorithms), pack, result_type))
+    fields = pa.struct([(name, pa.string()) for name in algorithms])
+    return _from_content(objects, of_body, _from_files(partial(_file_hashes, algorithms), fields))
 
 
 def content_digest(objects: DataFrame) -> Column:
@@ -108,7 +101,7 @@ def _file_opens(tree: FileTree, key: str) -> bool:
 def has_content(objects: DataFrame, only_if: Column | None = None) -> Column:
     """Whether the bytes can be read. Rows that fail ``only_if`` give false, and their files stay shut."""
     asked = F.lit(True) if only_if is None else only_if
-    opens = _from_files(_file_opens, partial(pa.array, type=pa.bool_()), "boolean")
+    opens = _from_files(_file_opens, pa.bool_())
     found = _from_content(
         objects,
         lambda body: F.when(asked & body.isNotNull(), True),

@@ -1,13 +1,15 @@
-"""The header reader. The broken images are made up for the tests."""
+"""The header readers. The broken images are made up for the tests."""
+
+from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pixledger.functions.images import read_header
 from pixledger.sources.buckets import Bucket
 from pixledger.sources.contents import with_header
-from tests.support import bmp, gif, jpeg, jpeg_segment, png, rows
+from pixledger.sources.headers import read_header
+from tests.support import bmp, gif, jpeg, jpeg_segment, objects, png, rows
 
 THUMBNAIL = jpeg_segment(0xE1, b"Exif\0\0" + jpeg(8, 6))
 
@@ -35,11 +37,32 @@ CASES = {
 
 
 @pytest.mark.parametrize("case", CASES)
-def test_header(case):
+def test_header_of_a_file(case):
     data, expected = CASES[case]
     assert read_header(data) == expected
 
 
+def headers_in_a_column(spark, bodies: dict[str, bytes | None]) -> dict[str, tuple]:
+    measured = rows(with_header(objects(spark, bodies).repartition(2)), "object_key", "format", "width", "height")
+    return {key: tuple(header) for key, *header in measured}
+
+
+def test_headers_in_a_column(spark):
+    bodies, expected = ({case: pair[side] for case, pair in CASES.items()} for side in (0, 1))
+    assert headers_in_a_column(spark, bodies | {"null": None}) == expected | {"null": (None, None, None)}
+
+
+def test_columns_and_files_are_read_alike_however_they_are_damaged(spark):
+    random, bodies = Random(4), {}
+    whole = [jpeg(300, 200, before=THUMBNAIL + b"\xff\xff\xd0"), png(300, 200), gif(300, 200), bmp(300, -200)]
+    for number in range(6000):
+        data = bytearray(random.choice(whole + whole[:1] * 3))
+        for _ in range(random.randrange(4)):
+            data[random.randrange(len(data))] = random.choice([0, 1, 0x80, 0xC0, 0xC4, 0xD8, 0xDA, 0xFF])
+        bodies[str(number)] = bytes(data[: random.choice([None, random.randrange(len(data))])])
+    assert headers_in_a_column(spark, bodies) == {key: read_header(data) for key, data in bodies.items()}
+
+
 @given(st.sampled_from([b"", b"\xff\xd8\xff", b"BM", b"GIF87a", png(1, 1)[:8]]), st.binary())
 def test_no_bytes_make_it_fail(signature, rest):
     _, width, height = read_header(signature + rest)

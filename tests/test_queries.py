@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pixledger.queries import all_queries
-from tests.support import add_to_table, assert_matches_sql, numbered_images, object_rows, settings
+from tests.support import add_to_table, assert_matches_sql, numbered_images, object_rows, settings, write_files
 
 QUERIES = all_queries()
 STATEMENTS = {name: getattr(sys.modules[f.__module__], f"{name.upper()}_SQL", None) for name, f in QUERIES.items()}
@@ -57,6 +57,10 @@ def operators(plans: str, kind: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {kind}.*?\n\n", plans, re.DOTALL | re.MULTILINE)
 
 
+def body_shuffles(plans: str) -> list[str]:
+    return [shuffle for shuffle in operators(plans, "Exchange") if re.search(r"\bbody#", shuffle)]
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_sample_data_when_no_table_is_small_enough_to_broadcast(spark, sample_dir, explain_stored_steps, capsys, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -68,7 +72,7 @@ def test_sample_data_when_no_table_is_small_enough_to_broadcast(spark, sample_di
     plans = capsys.readouterr().out
     assert not operators(plans, "(?:CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)")
     if name not in COPYING_JOBS:
-        assert not [shuffle for shuffle in operators(plans, "Exchange") if re.search(r"\bbody#", shuffle)]
+        assert not body_shuffles(plans)
     if name not in READ_BODIES:
         assert not [scan for scan in operators(plans, "Scan parquet") if "body:binary" in scan]
 
@@ -89,7 +93,14 @@ def test_no_data(spark, empty_dir, name):
 
 def test_headers_are_read_once_even_under_a_filter_on_them(spark, sample_dir, explain_stored_steps, capsys):
     QUERIES["layout_violations"](spark, sample_dir)
-    assert len(operators(capsys.readouterr().out, "ArrowEvalPython")) == 1
+    assert capsys.readouterr().out.count("array(body#") == 1
+
+
+def test_annotating_a_table_with_files_over_it_shuffles_no_body(spark, odd_dir, tmp_path, explain_stored_steps, capsys):
+    write_files(tmp_path, {"serving/version_2/test/good/later.jpg": b""})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert QUERIES["annotate_release"](spark, odd_dir, str(tmp_path)).where("FilePath LIKE '%later%'").count() == 1
+    assert not body_shuffles(capsys.readouterr().out)
 
 
 def test_the_folder_of_a_single_release_is_pushed_down_to_the_scan(spark, sample_dir, explain_stored_steps, capsys):
@@ -102,4 +113,4 @@ def test_a_build_from_a_table_of_several_splits_writes_from_the_scan(spark, tmp_
     for images in batched(object_rows(numbered_images(good=40)), 10):
         add_to_table(tmp_path, "raw_files", images)
     assert QUERIES["build_release"](spark, str(tmp_path)).where("status = 'written'").count() == 40
-    assert not [shuffle for shuffle in operators(capsys.readouterr().out, "Exchange") if "body#" in shuffle]
+    assert not body_shuffles(capsys.readouterr().out)
