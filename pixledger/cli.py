@@ -29,7 +29,11 @@ from pixledger.streaming.runner import drain
 
 logger = logging.getLogger("pixledger")
 
-_PLANNERS = {"exact": stratified_split, "permutation": permutation_split, "hashed": hashed_split}
+_PLANNERS = {
+    "exact": stratified_split,
+    "permutation": partial(permutation_split, order="listing_position"),
+    "hashed": hashed_split,
+}
 
 _LOCATIONS = {
     "raw": "folder that holds raw_data/good and raw_data/defective",

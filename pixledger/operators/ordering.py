@@ -7,7 +7,7 @@ partition. Only one summary row per piece meets the rest of its group; everythin
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pixledger.session import checkpoint
@@ -32,7 +32,7 @@ def sorted_pieces(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return checkpoint(numbered).withColumn(_PIECE, F.struct(_PIECE, *group))
 
 
-def _pieces_of_group(group: Sequence[str]) -> Window:
+def _pieces_of_group(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*(F.col(_PIECE)[name] for name in group))
 
 
@@ -92,7 +92,7 @@ def with_preceding(
     pieces = sorted_pieces(rows.withColumn(name, value), group, order)
     combined = aggregate(F.col(name))
 
-    def over_earlier(window: Window) -> Column:
+    def over_earlier(window: WindowSpec) -> Column:
         return combined.over(window.orderBy(ROW).rowsBetween(Window.unboundedPreceding, -1)).alias(name)
 
     summaries = pieces.groupBy(_PIECE).agg(combined.alias(name), F.min(ROW).alias(ROW))

@@ -14,6 +14,9 @@ from pixledger.sources.contents import file_location
 from pixledger.sources.files import FileTree, as_uri
 from pixledger.sources.listing import list_objects
 
+# How listings fan out: over release folders, then over the split and class directories that hold the files.
+_FROM_ROOT, _FROM_RELEASE, _FROM_RAW_ROOT = (1, 2), (2,), (1,)
+
 
 def located(listing: DataFrame, root: str) -> DataFrame:
     """Turn a listing or inventory of the files under ``root`` into objects whose bytes can be read."""
@@ -29,9 +32,10 @@ def all_objects(buckets: Mapping[str, DataFrame]) -> DataFrame:
 def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``<root>/raw_data/``, with the columns of the ``raw_files`` table.
 
-    They have a ``location`` in place of a ``body``, which every operator accepts just as well.
+    They have a ``location`` in place of a ``body``, which every operator accepts just as well, and also their
+    ``listing_position``.
     """
-    listing = list_objects(root, single_row(spark, folder=RAW_ROOT), fan_out=(1,))
+    listing = list_objects(root, single_row(spark, folder=RAW_ROOT), _FROM_RAW_ROOT)
     return located(listing, root).withColumnRenamed("object_key", "file_path")
 
 
@@ -69,12 +73,15 @@ class Bucket:
             raise ValueError(f"a folder ends in a slash: {folder!r}")
         files = None
         if self._has_files(folder):
-            files = list_objects(self.root, single_row(self.spark, folder=folder), (2,) if folder else (1, 2))
+            files = self._list(single_row(self.spark, folder=folder), _FROM_RELEASE if folder else _FROM_ROOT)
         return self._combine(files, lambda layer: inspect(layer.where(F.col("object_key").startswith(folder))))
 
     def objects_covering(self, folders: DataFrame) -> DataFrame:
         """At least the objects under each ``folder`` of a table. Other directories are not listed."""
-        return self._combine(list_objects(self.root, folders) if self._has_files("") else None, _unchanged)
+        return self._combine(self._list(folders, _FROM_RELEASE) if self._has_files("") else None, _unchanged)
+
+    def _list(self, folders: DataFrame, fan_out: tuple[int, ...]) -> DataFrame:
+        return list_objects(self.root, folders, fan_out).drop("listing_position")
 
     def _has_files(self, folder: str) -> bool:
         if self.root is None:

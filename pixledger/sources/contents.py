@@ -45,7 +45,7 @@ def _visit(read: Callable, locations: pa.Array, trees: FileTrees) -> list:
     return for_each_file(lambda place: place and read(trees[place["root"]], place["key"]), places, roots)
 
 
-def _from_files(read: Callable, result_type: pa.DataType) -> Callable[[Column], Column]:
+def _from_files(read: Callable, result_type: pa.DataType) -> Callable[[Column | str], Column]:
     """A UDF of a ``location`` that applies ``read(tree, key)`` to the file."""
 
     def read_files(locations: pa.Array) -> pa.Array:
@@ -55,15 +55,16 @@ def _from_files(read: Callable, result_type: pa.DataType) -> Callable[[Column],
     return F.arrow_udf(read_files, from_arrow_type(result_type)).asNondeterministic()
 
 
-def _from_content(objects: DataFrame, of_body: Callable, of_file: Callable) -> Column:
+def _from_content(objects: DataFrame, of_body: Callable[[str], Column], of_file: Callable[[str], Column]) -> Column:
+    """Apply to each content column that the objects have, by name, the reader for its kind."""
     readers = {"body": of_body, "location": of_file}
-    return F.coalesce(*(readers[name](F.col(name)) for name in content_columns(objects)))
+    return F.coalesce(*(readers[name](name) for name in content_columns(objects)))
 
 
 def with_header(objects: DataFrame) -> DataFrame:
     """Replace the bytes by ``has_body``, ``format``, ``width`` and ``height``."""
     fields = pa.struct([("format", pa.string()), ("width", pa.int32()), ("height", pa.int32())])
-    header = _from_content(objects, lambda _: image_header("body"), _from_files(file_header, fields))
+    header = _from_content(objects, image_header, _from_files(file_header, fields))
     return (
         objects.withColumn("_header", header)
         .select("*", F.col("_header").isNotNull().alias("has_body"), "_header.*")
@@ -81,9 +82,9 @@ def _file_hashes(algorithms: tuple[str, ...], tree: FileTree, key: str) -> tuple
 def content_hashes(objects: DataFrame, *algorithms: str) -> Column:
     """A struct of the bytes' ``md5`` or ``sha256`` or both, in hex, from one read; null without bytes."""
 
-    def of_body(body: Column) -> Column:
+    def of_body(body: str) -> Column:
         native = {"md5": F.md5(body), "sha256": F.sha2(body, 256)}
-        return F.when(body.isNotNull(), F.struct(*(native[name].alias(name) for name in algorithms)))
+        return F.when(F.isnotnull(body), F.struct(*(native[name].alias(name) for name in algorithms)))
 
     fields = pa.struct([(name, pa.string()) for name in algorithms])
     return _from_content(objects, of_body, _from_files(partial(_file_hashes, algorithms), fields))
@@ -104,8 +105,8 @@ def has_content(objects: DataFrame, only_if: Column | None = None) -> Column:
     opens = _from_files(_file_opens, pa.bool_())
     found = _from_content(
         objects,
-        lambda body: F.when(asked & body.isNotNull(), True),
-        lambda location: opens(F.when(asked, location)),
+        lambda body: F.when(asked & F.isnotnull(body), True),
+        lambda location: opens(F.when(asked, F.col(location))),
     )
     return F.coalesce(found, F.lit(False))
 

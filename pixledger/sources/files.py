@@ -111,9 +111,10 @@ class FileTree:
 
     def write(self, key: str, chunks: Iterable[bytes]) -> None:
         """Create or overwrite a file. Readers see either the old or the whole new content."""
+        metadata = {"Content-Type": "application/json"} if key.endswith(".json") else None
 
         def fill(path: str) -> None:
-            with self._fs.open_output_stream(path, compression=None) as stream:
+            with self._fs.open_output_stream(path, compression=None, metadata=metadata) as stream:
                 for chunk in chunks:
                     stream.write(chunk)
 
@@ -160,7 +161,7 @@ class FileTrees(dict):
         return self.setdefault(root, FileTree(root))
 
 
-def for_each_file(action: Callable, items: list, roots: Iterable[str]) -> list:
+def for_each_file[T, R](action: Callable[[T], R], items: list[T], roots: Iterable[str]) -> list[R]:
     """Apply ``action`` to the items in order, overlapping the requests if any of the roots is remote."""
     if all(map(_is_local, set(roots))):
         return list(map(action, items))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,52 +12,52 @@ from pixledger.session import checkpoint_as_table, fan_out_tasks
 from pixledger.sources.files import FileTree, as_uri, key_of_path, path_of_key
 
 # An entry with a size is a file, named by its key. One without is a directory that is still to be listed.
-_ENTRY = "name STRING, size_bytes BIGINT, modified_micros BIGINT"
+_FILE_FACTS = ("size_bytes", "modified_micros", "listing_position")
 _ENTRIES_PER_BATCH = 10_000
 
 
 def _walk(tree: FileTree, directory: str, levels: float) -> Iterator[tuple]:
-    for path, size, modified in tree.children(directory):
+    for position, (path, size, modified) in enumerate(tree.children(directory), 1):
         if size is not None:
-            yield key_of_path(path), size, modified
+            yield key_of_path(path), size, modified, position
         elif levels > 1:
             yield from _walk(tree, path, levels - 1)
         else:
-            yield path, None, None
+            yield path, None, None, None
 
 
-def _expand(root: str, levels: float, from_keys: bool, batches: Iterator[pa.RecordBatch]):
+def _expand(root: str, levels: float, from_keys: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files through, and replace each directory by what lies up to so many levels below it."""
     tree = FileTree(root)
-    schema = pa.schema([("name", pa.string()), ("size_bytes", pa.int64()), ("modified_micros", pa.int64())])
+    schema = pa.schema([("name", pa.string()), *((name, pa.int64()) for name in _FILE_FACTS)])
     for batch in batches:
-        is_file = batch["size_bytes"].is_valid()
-        yield batch.filter(is_file).cast(schema)
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(schema)
         names = batch["name"].filter(batch["size_bytes"].is_null()).to_pylist()
         directories = [path_of_key(name).rpartition("/")[0] for name in names] if from_keys else names
         entries = (entry for directory in directories for entry in _walk(tree, directory, levels))
-        while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
+        for chunk in batched(entries, _ENTRIES_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def list_objects(root: str, folders: DataFrame, fan_out: tuple[int, ...] = (2,)) -> DataFrame:
+def list_objects(root: str, folders: DataFrame, fan_out: tuple[int, ...]) -> DataFrame:
     """List ``object_key, size_bytes, modified_at`` of every file under the given ``folder`` prefixes.
 
-    Each number in ``fan_out`` is a stage that descends so many levels and then hands the directories it
-    found to other tasks; a last stage lists all that is left. The listing is stored, so it stays the same while
-    the job goes on to write into the tree, and so that Spark knows its size before it thinks of broadcasting it.
+    ``listing_position`` is a file's place in the order in which the store lists its directory.
+
+    Each number in ``fan_out`` is a stage that descends so many levels and then hands the directories it found to
+    other tasks; a last stage lists all that is left. The listing is stored, so it stays the same while the job goes
+    on to write into the tree, and so that Spark knows its size before it thinks of broadcasting it.
     """
     tasks = fan_out_tasks(folders.sparkSession)
-    nothing = F.lit(None).cast("long")
-    entries = folders.select(
-        F.col("folder").alias("name"), nothing.alias("size_bytes"), nothing.alias("modified_micros")
-    )
+    entries = folders.select(F.col("folder").alias("name"), *(F.lit(None).cast("long").alias(n) for n in _FILE_FACTS))
     for stage, levels in enumerate((*fan_out, float("inf"))):
-        listed = entries.mapInArrow(partial(_expand, as_uri(root), levels, stage == 0), _ENTRY)
+        listed = entries.mapInArrow(partial(_expand, as_uri(root), levels, stage == 0), entries.schema)
         entries = listed.repartition(tasks, "name")
     return checkpoint_as_table(
         entries.dropDuplicates(["name"]).select(
             F.col("name").alias("object_key"),
             "size_bytes",
             F.timestamp_micros("modified_micros").alias("modified_at"),
+            "listing_position",
         )
     )

@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from pixledger.schemas import DATASET_TABLES, OBJECTS, RAW_FILES
 
+RATIOS = (0.15, 0.35, 0.20, 0.30)
 START = datetime(2024, 12, 1, tzinfo=UTC)
 
 
@@ -90,6 +92,17 @@ def numbered_images(**counts: int) -> dict[str, bytes]:
     }
 
 
+def split_in_memory(paths: list[str], seed: int = 42) -> dict[str, tuple]:
+    """Slice a list and hold out the head of a seeded permutation of each slice."""
+    plan, rest = dict.fromkeys(paths, (None, None)), paths
+    for number, ratio in enumerate(RATIOS, 1):
+        size = math.floor(len(paths) * ratio)
+        for rank, index in enumerate(np.random.RandomState(seed).permutation(size)):
+            plan[rest[index]] = number, "test" if rank < size / 5 else "train"
+        rest = rest[size:]
+    return plan
+
+
 def add_to_table(data_dir: Path, name: str, rows: Iterable[tuple]) -> None:
     """Add one more file to a table of a dataset folder."""
     folder = data_dir / f"{name}.parquet"

@@ -1,11 +1,12 @@
 """The command line, from raw directories to an announced release."""
 
 import json
+import os
 
 import pytest
 
 from pixledger.cli import main
-from tests.support import files_under, numbered_images, rows, write_files
+from tests.support import files_under, numbered_images, rows, split_in_memory, write_files
 
 STORES = "--staging staging --serving serving --log log --outbox outbox --topic topic"
 
@@ -30,6 +31,15 @@ def test_a_refused_job_gives_a_failing_status(tmp_path):
     assert run("build 1 --raw raw --staging staging --strict") == 1
 
 
+def test_a_permutation_build_holds_out_what_a_shuffle_of_the_directory_listing_does(tmp_path):
+    write_files(tmp_path / "raw", numbered_images(good=80))
+    assert run("build 4 --raw raw --staging staging --split permutation --plan plan") == 0
+    directory = tmp_path / "raw/raw_data/good"
+    plan = split_in_memory(os.listdir(directory))
+    held_out = {(directory / name).read_bytes() for name, (_, split) in plan.items() if split == "test"}
+    assert set(files_under(tmp_path / "staging/split_ver_4/test").values()) == held_out
+
+
 def test_releases_go_from_raw_files_to_announcements(spark, tmp_path):
     write_files(tmp_path / "raw", numbered_images(good=40, defective=20))
     commands = [

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +10,7 @@ from pixledger.operators.permutation import permutation_split
 from pixledger.operators.splits import SplitSpec, hashed_split, slice_sizes, stratified_split
 from pixledger.plans.build import extend_split_plan, plan_table
 from pixledger.queries.building import STRATIFIED_SPLIT_SQL, approx_release_plan, reproduce_original_split
-from tests.support import frame, rows, run_sql, write_times
-
-RATIOS = (0.15, 0.35, 0.20, 0.30)
+from tests.support import RATIOS, frame, rows, run_sql, split_in_memory, write_times
 
 
 def images(spark, **counts):
@@ -21,17 +18,6 @@ def images(spark, **counts):
     return frame(spark, paths, "file_path STRING, class STRING")
 
 
-def split_in_memory(paths: list[str], seed: int = 42) -> dict[str, tuple]:
-    """Slice a list and hold out the head of a seeded permutation of each slice."""
-    plan, rest = dict.fromkeys(paths, (None, None)), paths
-    for number, ratio in enumerate(RATIOS, 1):
-        size = math.floor(len(paths) * ratio)
-        for rank, index in enumerate(np.random.RandomState(seed).permutation(size)):
-            plan[rest[index]] = number, "test" if rank < size / 5 else "train"
-        rest = rest[size:]
-    return plan
-
-
 def test_sizes_are_rounded_down_in_doubles_and_an_absent_class_gets_zeros(spark):
     sizes = rows(slice_sizes(images(spark, good=180)), "class", "slice", "files", "test_files", "left_over")
     assert sizes[:4] == [("defective", number, 0, 0, 0) for number in (1, 2, 3, 4)]
