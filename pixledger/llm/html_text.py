@@ -8,7 +8,6 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import count, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,12 +38,25 @@ _MAX_ALIGNED_COLUMNS = 64
 _COLUMN_GAP = 2
 
 
+@dataclass
+class _List:
+    """A list whose items are being drawn. One without a ``number`` has bullets."""
+
+    number: int | None = None
+
+    def marker(self, item: Element) -> str:
+        if self.number is None:
+            return "- "
+        self.number = _number(item, "value", self.number) + 1
+        return f"{self.number - 1}. "
+
+
 class _Style(NamedTuple):
-    """What an element inherits. ``markers`` are those of the list that it is in."""
+    """What an element inherits."""
 
     visible: bool = True
     preformatted: bool = False
-    markers: Iterator[str] | None = None
+    in_list: _List | None = None
 
 
 @dataclass
@@ -54,7 +66,6 @@ class _Sheet:
     lines: list[str] = field(default_factory=list)
     indent: int = 0
     marker: str = ""
-    holds_table: bool = False
     _line: list[str] = field(default_factory=list)
     _spaced: bool = False
 
@@ -179,27 +190,19 @@ def _shown_children(element: Element, style: _Style) -> Iterator[tuple[Element,
 
 def _draw_table(table: Element, style: _Style, sheet: _Sheet) -> Iterator:
     """A table that holds another one only arranges the page, so its cells follow each other as blocks."""
-    sheet.holds_table = True
-    rows, arranges_page = [], False
+    rows = []
     for part, part_style in sorted(_shown_children(table, style), key=lambda x: _SECTION_ORDER.get(x[0].tag, -1)):
-        if part.tag not in SECTIONS:
+        if part.tag not in SECTIONS or table.holds_table:
             yield _draw(part, style, sheet)
             continue
         for row, row_style in _shown_children(part, part_style):
             rows.append([])
             for cell, _ in _shown_children(row, row_style):
                 own_sheet = _Sheet()
-                yield _draw(cell, row_style._replace(markers=None), own_sheet)
-                arranges_page |= own_sheet.holds_table
+                yield _draw(cell, row_style._replace(in_list=None), own_sheet)
                 spans = (max(_number(cell, name, 1), 1) for name in ("colspan", "rowspan"))
                 rows[-1].append(_Cell(own_sheet.finish(), *spans))
-    if not arranges_page:
-        sheet.write("\n".join(_aligned(rows)), preformatted=True)
-        return
-    for cell in (cell for row in rows for cell in row if cell.lines):
-        sheet.write(cell.lines[0], preformatted=True)
-        sheet.end_line(spaced=True)
-        sheet.lines += cell.lines[1:]
+    sheet.write("\n".join(_aligned(rows)), preformatted=True)
 
 
 def _draw(element: Element, inherited: _Style, sheet: _Sheet) -> Iterator:
@@ -208,17 +211,15 @@ def _draw(element: Element, inherited: _Style, sheet: _Sheet) -> Iterator:
     if display == "none":
         return
     tag, indent, marker = element.tag, 0, ""
-    spaced = tag in _SPACED and not (tag in LISTS and style.markers)
+    spaced = tag in _SPACED and not (tag in LISTS and style.in_list)
     if display == "block" or tag == "table":
         sheet.end_line(spaced=spaced and not sheet.marker)
         if tag == "li":
-            marker = next(style.markers or repeat("- "))
-            marker = f"{_number(element, 'value', 1)}. " if "value" in element.attributes else marker
+            marker = (style.in_list or _List()).marker(element)
             sheet.marker = (sheet.marker + marker)[-_MAX_INDENT:]
         indent = 2 if tag in _INDENTED else len(marker)
     if tag in LISTS:
-        numbers = (f"{number}. " for number in count(_number(element, "start", 1)))
-        style = style._replace(markers=numbers if tag == "ol" else repeat("- "))
+        style = style._replace(in_list=_List(_number(element, "start", 1) if tag == "ol" else None))
 
     sheet.indent += indent
     if tag == "table":

@@ -62,10 +62,10 @@ _CLOSES = {
 class Element:
     """A tag with its attributes, and its children, which are elements and texts."""
 
-    __slots__ = ("attributes", "children", "tag")
+    __slots__ = ("attributes", "children", "holds_table", "tag")
 
     def __init__(self, tag: str, attributes: dict[str, str]):
-        self.tag, self.attributes = tag, attributes
+        self.tag, self.attributes, self.holds_table = tag, attributes, False
         self.children: list[Element | str] = []
 
 
@@ -113,9 +113,10 @@ class _TreeBuilder:
             parent = self._open[self._depths["table"][-1]].children[0]
         parent.children.append(child)
 
-    def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
+    def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
+        """Take a start tag, and say whether it opened an element."""
         if tag in _IMPLIED or tag in _TABLE_PARTS and "table" not in self._depths:
-            return
+            return False
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         if tag in BLOCKS:
@@ -129,8 +130,11 @@ class _TreeBuilder:
         self.add(element)
         if tag == "table":
             element.children.append(Element("div", {}))
-        if tag not in VOID and not (self_closing and (tag in _FOREIGN or self._innermost(_FOREIGN))):
-            self._push(element)
+            self._open[self._innermost({"table"})].holds_table = True
+        if tag in VOID or self_closing and (tag in _FOREIGN or self._innermost(_FOREIGN)):
+            return False
+        self._push(element)
+        return True
 
     def _enter_table_frame(self, tag: str) -> None:
         """Leave whatever strayed into the table, and open the section and the row that ``tag`` needs."""
@@ -169,8 +173,8 @@ def build_tree(page: str) -> Element:
             builder.end(tag.lower())
         elif tag:
             tag = tag.lower()
-            builder.start(tag, _attributes(source) if source else {}, source.endswith("/"))
-            if tag in _RAW_TEXT_END:
+            opened = builder.start(tag, _attributes(source) if source else {}, source.endswith("/"))
+            if opened and tag in _RAW_TEXT_END:
                 text = page[position : _RAW_TEXT_END[tag].search(page, position).start()]
                 builder.add(_unescaped(text) if tag == "textarea" else text)
                 position += len(text)
