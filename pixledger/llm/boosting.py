@@ -4,6 +4,7 @@ Every tree is complete, with the children of node ``n`` at ``2n + 1`` and ``2n +
 splitting sends everything left. All rows can therefore walk all trees together, one level per step.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,15 +13,17 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown."""
+    """How the trees are grown. Each sees a random share of the features, so that no single one carries the model."""
 
     trees: int = 60
     depth: int = 4
-    learning_rate: float = 0.15
+    learning_rate: float = 0.2
     bins: int = 64
-    l2: float = 5.0
-    min_leaf_weight: float = 1.0
-    min_gain: float = 2.0
+    l2: float = 1.0
+    min_leaf_weight: float = 0.1
+    min_gain: float = 0.1
+    feature_share: float = 0.4
+    seed: int = 0
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -81,15 +84,18 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting) -> Fore
     edges = np.array([_bin_edges(values, settings.bins) for values in rows.T])
     binned = np.array([np.searchsorted(own, values) for own, values in zip(edges, rows.T)])
     margins, everyone = np.full(len(labels), prior), np.arange(len(labels))
+    chance, features_per_tree = np.random.default_rng(settings.seed), math.ceil(settings.feature_share * len(binned))
 
     for tree in range(settings.trees):
+        offered = chance.choice(len(binned), features_per_tree, replace=False)
         predicted = _sigmoid(margins)
         derivatives = predicted - labels, predicted * (1 - predicted)
         nodes = np.zeros(len(labels), np.intp)
         for width in (2**level for level in range(settings.depth)):
-            cells = binned + nodes * settings.bins
+            cells = binned[offered] + nodes * settings.bins
             sums = [[np.bincount(own, values, width * settings.bins) for values in derivatives] for own in cells]
-            features, last_bins = _best_splits(np.reshape(sums, (len(binned), 2, width, settings.bins)), settings)
+            chosen, last_bins = _best_splits(np.reshape(sums, (len(offered), 2, width, settings.bins)), settings)
+            features = offered[chosen]
             forest.features[tree, width - 1 : 2 * width - 1] = features
             forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, last_bins]
             nodes = 2 * nodes + (binned[features[nodes], everyone] > last_bins[nodes])
