@@ -98,7 +98,7 @@ class CharacterModel(NamedTuple):
 
     def bits(self, keys: np.ndarray) -> np.ndarray:
         """The cost in bits of the last symbol of each longest n-gram."""
-        probabilities = np.full(len(keys), 2.0**-SYMBOL_BITS)
+        probabilities = np.full(len(keys), 1 / (2**SYMBOL_BITS - 1))
         for order in range(1, ORDER + 1):
             suffixes = keys >> SYMBOL_BITS * (ORDER - order)
             probabilities = self.own.get(suffixes, 0) + self.backoff.get(_contexts(suffixes, order), 1) * probabilities
