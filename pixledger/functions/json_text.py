@@ -13,23 +13,27 @@ _STRICT = {
 def parse_whole_object(text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON object of the given type; anything else gives null.
 
-    ``from_json`` alone ignores what follows the first value and returns the fields it got to before an
-    error. Here the text is placed inside an envelope, whose end is reached only if the text is whole.
+    ``from_json`` alone ignores what follows the first value and returns the fields it got to before an error.
+    Here the text is placed in an array between two seals, which come out as its neighbours only if it is whole.
+    A seal is the text's own SHA-256, so no text can bring a seal of its own.
 
     The result is a generator of one row, to be used in ``select`` or ``withColumn``. That keeps later
     filters from being pushed below it, where each of them would parse the text again.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}')),
-        f"items ARRAY<{schema}>, closed BOOLEAN, corrupt STRING",
-        _STRICT,
-    )
+    sealed_schema = f"items ARRAY<{schema.replace('<', '<_seal: STRING, ', 1)}>, corrupt STRING"
 
-    def content(parsed: Column) -> Column:
-        whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 2)
-        return F.when(whole, F.get(parsed["items"], 0))
+    def parse(digest: Column) -> Column:
+        seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+        envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
-    return F.explode(F.transform(F.array(envelope), content))
+        def content(parsed: Column) -> Column:
+            first, value, last = (F.get(parsed["items"], place) for place in range(3))
+            sealed = (first["_seal"] == digest) & (last["_seal"] == digest)
+            return F.when(parsed["corrupt"].isNull() & sealed, value.dropFields("_seal"))
+
+        return F.transform(F.array(F.from_json(envelope, sealed_schema, _STRICT)), content)[0]
+
+    return F.explode(F.transform(F.array(F.sha2(text, 256)), parse))
 
 
 def json_value(value: Column) -> Column:
