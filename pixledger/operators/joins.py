@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,48 +15,54 @@ _KEY_LOTS = 2**16
 # Salted groups are hashed to tasks and some meet in one, so they are made a few times smaller than a task's share.
 _SALTS_PER_SHARE = 4
 
-_MAX_PUSHED_FOLDERS = 32
+_PUSHED_RANGES = 32
 
 # 2**21 words of 64 bits: a key filter never exceeds 32 MiB of data, however many keys it is made from.
 _FILTER_WORDS = 2**21
 
 
-def _overfull_lots(rows: DataFrame, lot: Column) -> dict[int, int]:
-    """The lots that hold at least one task's share of the rows, each with the number of salts it needs."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(lot.alias("lot")).rollup("lot").count()
-    fullest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
-    total = fullest.pop(None, 0)
-    shares = {number: count * tasks // total for number, count in fullest.items()}
-    return {number: filled * _SALTS_PER_SHARE for number, filled in shares.items() if filled}
+def _overfull_lots(rows: DataFrame, lot: Column) -> DataFrame:
+    """The lots that hold at least one task's share of the rows, each with the number of ``_salts`` it needs."""
+    counts = rows.groupBy(lot.alias("_lot")).count()
+    lots = counts.agg(F.sum("count").alias("total"), F.collect_list(F.struct("_lot", "count")).alias("lots"))
+    shares = F.floor(F.col("count") * shuffle_partitions(rows.sparkSession) / F.col("total"))
+    salts = (shares * _SALTS_PER_SHARE).cast("int").alias("_salts")
+    return lots.select("total", F.inline("lots")).where(shares > 0).select("_lot", salts)
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows``, whose keys may be very uneven, with a table of few rows per key.
 
     Adaptive execution cannot split a hot partition when the other side comes straight out of an aggregation,
-    which is the usual case here. So one pass over the key columns finds the keys that would overfill a task.
-    Only their rows are spread, over as many tasks as they need, and only their partners are repeated.
+    which is the usual case here. So the plan counts the key columns and broadcasts the lots that would overfill a
+    task, at most one per task. Only their rows are spread, and only their partners are repeated.
     """
-    lot = F.pmod(F.xxhash64(*on), F.lit(_KEY_LOTS)).cast("int")
-    overfull = _overfull_lots(rows, lot)
-    if not overfull:
-        return rows.join(per_key, list(on), how)
-    salts = F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*overfull.items()))), lot), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    lot = F.pmod(F.xxhash64(*on), F.lit(_KEY_LOTS))
+    overfull, salts = F.broadcast(_overfull_lots(rows, lot)), F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_lot", lot).join(overfull, "_lot", "left").select(*side.columns, salt.alias("_salt"))
+
+    salted = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
+    repeated = with_salt(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def prune_to_folders(objects: DataFrame, folders: DataFrame) -> DataFrame:
-    """Let the scan skip what lies under no ``folder`` of the table, if these are few enough to make a filter of.
+def within_ranges(column: str, spans: DataFrame) -> Column:
+    """A filter, fit for a scan, that holds at least where ``column`` lies from ``low`` to ``high`` of some span.
 
-    With more folders the objects come back as they are, so follow it with the exact join.
+    However many spans there are, neighbouring ones are joined into a bounded number of ranges.
     """
-    few = [folder for (folder,) in folders.select("folder").take(_MAX_PUSHED_FOLDERS + 1)]
-    if len(few) > _MAX_PUSHED_FOLDERS:
-        return objects
-    return objects.where(reduce(or_, map(F.col("object_key").startswith, sorted(set(few))), F.lit(False)))
+    neighbours = spans.select("low", "high").repartitionByRange(_PUSHED_RANGES, "low").groupBy(F.spark_partition_id())
+    ranges = sorted(neighbours.agg(F.min("low"), F.max("high")).dropna().collect())
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))
+
+
+def prune_to_folders(objects: DataFrame, folders: DataFrame) -> DataFrame:
+    """Let the scan skip what lies far from every ``folder`` of the table. Follow it with the exact join."""
+    # The keys of a folder sort before its name with "0", the next character, in place of the final slash.
+    spans = folders.select(F.col("folder").alias("low"), F.regexp_replace("folder", r"/\z", "0").alias("high"))
+    return objects.where(within_ranges("object_key", spans))
 
 
 def _probe_key_filter(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str) -> DataFrame:
