@@ -39,9 +39,10 @@ _ROC_BINS = 100_000
 
 def image_features(objects: DataFrame) -> DataFrame:
     """``FilePath, split, label_value, size_bytes, width, height`` of every readable image."""
+    # A generator rather than a filter, which would be pushed down and read every header again.
     return (
         with_header(release_images(objects))
-        .dropna(subset="width")
+        .withColumn("width", F.explode(F.array_compact(F.array("width"))))
         .withColumns({"FilePath": F.col("object_key"), "label_value": label_of_class(F.col("class"))})
         .select("FilePath", "split", "label_value", "size_bytes", "width", "height")
     )

@@ -4,6 +4,7 @@ A placeholder file can lie in nearly every release, so neither report pairs up t
 """
 
 from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,27 +21,31 @@ _REACH_GROWTH = 8
 _VERSION_DIGITS = 18
 
 
-def _meet_earlier_holders(searching: DataFrame, holdings: DataFrame, reach: int) -> DataFrame:
-    """Follow each name of a release back through its ``reach`` latest earlier holders, and count per pair.
+def _fold_names(held: DataFrame) -> DataFrame:
+    """Keep one of all names that the very same releases hold, with their number as its ``weight``."""
+    digest = F.sha2("release", 256)
+    holders = [F.bit_xor(F.xxhash64(F.substring(digest, at, 32))).alias(f"holders_{at}") for at in (1, 33)]
+    alike = held.groupBy("name").agg(*holders).groupBy("holders_1", "holders_33")
+    folded = alike.agg(F.min("name").alias("name"), F.count("*").alias("weight"))
+    return salted_join(held, folded.select("name", "weight"), ["name"])
 
-    A name is *open* if it has more earlier holders than that. ``seen`` counts all names by which a pair met,
-    ``closed`` those that are not open, and ``stops`` the open names whose walk stopped at this parent.
+
+def _meet_earlier_holders(searching: DataFrame, holdings: DataFrame, walked: int, reach: int) -> DataFrame:
+    """Follow each name of a release further back, from ``walked`` to ``reach`` earlier holders, and weigh the pairs.
+
+    ``seen`` weighs the names by which a pair met, apart by the reach that each ``needs`` to meet all its holders.
+    ``stops`` weighs those that need more than this reach and whose walk stopped at this parent.
     """
     position, earlier = F.col("position"), F.col("earlier")
-    is_open = position - reach > 1
-    steps = searching.withColumn(
-        "earlier", F.explode(F.sequence(F.greatest(position - reach, F.lit(1)), position - 1))
-    )
+    band = F.sequence(F.greatest(position - reach, F.lit(1)), position - walked - 1)
+    steps = searching.where(position - walked > 1).withColumn("earlier", F.explode(band))
     holders = holdings.select("name", position.alias("earlier"), F.col("release").alias("parent"))
+    stopped = (F.col("needs") > reach) & (earlier == position - reach)
     # Size estimates ignore the explode, so without the hint the steps could be taken for small and broadcast.
     return (
         steps.join(holders.hint("merge"), ["name", "earlier"])
-        .groupBy("release", "parent")
-        .agg(
-            F.count("*").alias("seen"),
-            F.count_if(~is_open).alias("closed"),
-            F.count_if(is_open & (earlier == position - reach)).alias("stops"),
-        )
+        .groupBy("release", "parent", "needs")
+        .agg(F.sum("weight").alias("seen"), F.sum(F.when(stopped, F.col("weight")).otherwise(0)).alias("stops"))
     )
 
 
@@ -55,10 +60,10 @@ def _count_shared(pairs: DataFrame, holdings: DataFrame, sizes: DataFrame) -> Da
     )["release"]
     return (
         sized.select("release", "parent", ends[0].alias("smaller"), ends[1].alias("larger"))
-        .join(holdings.select(F.col("release").alias("smaller"), "name"), "smaller")
+        .join(holdings.select(F.col("release").alias("smaller"), "name", "weight"), "smaller")
         .join(holdings.select(F.col("release").alias("larger"), "name"), ["larger", "name"])
         .groupBy("release", "parent")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("weight").alias("shared"))
     )
 
 
@@ -70,14 +75,22 @@ def _score(shared: Column, parent: Column) -> Column:
 def _best_parents(holdings: DataFrame, sizes: DataFrame, reach: int) -> DataFrame:
     """For each release the earlier one that shares most names with it, exactly, by a threshold algorithm.
 
-    Candidates are the releases met within ``reach``. A release that was not met can share only open names,
-    and if it shares them all it lies before every place where a walk stopped. The search for a release is over
-    when its best candidate reaches that threshold. Otherwise it alone is searched again with a longer reach.
+    Candidates are the releases met within ``reach``. A release that was not met can share only the names whose
+    walk stopped short, and if it shares them all it lies before every such stop. The search for a release is over
+    when its best candidate reaches that threshold. Otherwise its walks, and no others, go on from where they stopped.
     """
     parent, seen = F.col("parent"), F.col("seen")
-    searching, settled = holdings.where("position > 1"), []
+    reaches = takewhile(lambda longer: longer < 2**62, (reach * _REACH_GROWTH**step for step in count()))
+    needs = F.coalesce(*(F.when(F.col("position") - 1 <= longer, longer) for longer in reaches))
+    searching, settled = holdings.where("position > 1").withColumn("needs", needs), []
+    met = _meet_earlier_holders(searching, holdings, 0, reach)
     while True:
-        pairs = checkpoint(_meet_earlier_holders(searching, holdings, reach))
+        met = checkpoint_as_table(met)
+        pairs = met.groupBy("release", parent).agg(
+            F.sum(seen).alias("seen"),
+            F.sum(F.when(F.col("needs") <= reach, seen).otherwise(0)).alias("closed"),
+            F.sum("stops").alias("stops"),
+        )
         bounds = pairs.groupBy("release").agg(
             _score(F.sum("stops"), F.min(F.when(F.col("stops") > 0, parent))).alias("threshold"),
             F.max(_score(seen, parent)).alias("best_seen"),
@@ -97,7 +110,9 @@ def _best_parents(holdings: DataFrame, sizes: DataFrame, reach: int) -> DataFram
         unsettled = verdicts.where(~F.col("is_final"))
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        searching, reach = searching.join(unsettled, "release", "left_semi"), reach * _REACH_GROWTH
+        searching, met = (rows.join(unsettled, "release", "left_semi") for rows in (searching, met))
+        further = _meet_earlier_holders(searching, holdings, reach, reach * _REACH_GROWTH)
+        met, reach = met.withColumn("stops", F.lit(0)).unionByName(further), reach * _REACH_GROWTH
 
 
 def release_lineage(served: DataFrame, first_reach: int = FIRST_REACH) -> DataFrame:
@@ -106,9 +121,9 @@ def release_lineage(served: DataFrame, first_reach: int = FIRST_REACH) -> DataFr
     ``first_reach`` changes only how many passes the search takes, never the result.
     """
     sortable = F.concat(F.lpad(F.col("version").cast("string"), _VERSION_DIGITS, "0"), "folder")
-    held = versioned_images(served).select(sortable.alias("release"), "name").distinct()
-    holdings = checkpoint_as_table(with_position(held, ["name"], ["release"]))
-    sizes = checkpoint(holdings.groupBy("release").agg(F.count("*").alias("names")))
+    held = checkpoint(versioned_images(served).select(sortable.alias("release"), "name").distinct())
+    holdings = checkpoint_as_table(with_position(_fold_names(held), ["name"], ["release"]))
+    sizes = checkpoint(holdings.groupBy("release").agg(F.sum("weight").alias("names")))
     releases = sizes.join(_best_parents(holdings, sizes, first_reach), "release", "left")
     roots = follow_to_root(releases.select(F.col("release").alias("node"), "parent"))
 

@@ -9,7 +9,7 @@ from pixledger.conventions import CLASSES, FILE_NUMBER_DIGITS, IMAGE_SUFFIX, SPL
 from pixledger.functions.keys import after_prefix, after_top_folder, has_image_suffix, starts_with_split_and_class
 from pixledger.functions.quantiles import quantile_columns
 from pixledger.functions.times import utc_day
-from pixledger.operators.joins import salted_join
+from pixledger.operators.joins import likely_matches, salted_join
 from pixledger.operators.manifests import release_images, versioned_images, with_place
 from pixledger.operators.ordering import nearest, with_preceding
 from pixledger.operators.raw import with_file_name
@@ -127,9 +127,13 @@ def layout_violations(staged: DataFrame) -> DataFrame:
 
 
 def split_overlap(objects: DataFrame) -> DataFrame:
-    """The names that lie in more than one split or class of a release, for objects with a ``bucket`` column."""
-    images = release_images(objects).withColumn("digest", content_digest(objects))
-    names = images.groupBy("bucket", "folder", "name").agg(
+    """The names that lie in more than one split or class of a release, for objects with a ``bucket`` column.
+
+    They are found from keys alone, and hardly any other image is read.
+    """
+    file, images = ["bucket", "folder", "name"], release_images(objects)
+    suspects = likely_matches(images, images.groupBy(*file).count().where("count > 1"), file)
+    names = suspects.withColumn("digest", content_digest(objects)).groupBy(*file).agg(
         F.count("*").cast("int").alias("copies"),
         _is_mixed(_bit_of("split", SPLITS)).alias("both_splits"),
         _is_mixed(_bit_of("class", CLASSES)).alias("both_classes"),
