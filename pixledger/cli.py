@@ -4,18 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixledger.conventions import CHANGE_TOPIC, LOG_TABLE, SERVING, STAGING
+from pixledger.conventions import CHANGE_TOPIC, LOG_TABLE, RAW, SERVING, STAGING
 from pixledger.errors import ReleaseError
 from pixledger.operators.documents import document_texts, validate_annotations
 from pixledger.operators.permutation import permutation_split
 from pixledger.operators.raw import classify_raw_files, raw_images
 from pixledger.operators.splits import DEFAULT_SPLIT, hashed_split, stratified_split
 from pixledger.operators.versions import version_steps
-from pixledger.plans import annotate, announce, build, promote, publish
+from pixledger.plans import annotate, announce, build, capture, inventory, next_release, promote, publish
 from pixledger.queries import all_queries
 from pixledger.schemas import CHANGE_RECORDS, READY_OUTBOX, UPLOAD_ATTEMPTS
 from pixledger.session import checkpoint, start_session
@@ -43,7 +44,8 @@ _LOCATIONS = {
     "outbox": "folder of the outbox table",
     "topic": "folder of the change topic's table, or kafka://<servers>[/<topic>]",
     "attempts": "folder of the table of upload attempts",
-    "state": "folder for the stream's checkpoint and its table of entries",
+    "inventory": "folder of the stores' inventory, which a job reads in place of listing its input",
+    "state": "folder in which the job keeps how far it has got",
     "root": "folder under which all stores are kept",
     "data": "dataset folder with the Parquet tables",
     "output": "folder for what the query writes, and for its result",
@@ -58,6 +60,14 @@ def _staging(spark: SparkSession, args: argparse.Namespace) -> Bucket:
     return Bucket(spark, STAGING, args.staging)
 
 
+def _inventory(spark: SparkSession, args: argparse.Namespace, store: str) -> DataFrame | None:
+    return inventory.read_inventory(spark, args.inventory, store) if args.inventory else None
+
+
+def _raw_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_raw_files(spark, args.raw, _inventory(spark, args, RAW))
+
+
 def _log(spark: SparkSession, location: str) -> VersionLog:
     return JdbcLog(spark, location, LOG_TABLE) if location.startswith("jdbc:") else FileLog(spark, location)
 
@@ -71,12 +81,15 @@ def _topic(spark: SparkSession, location: str) -> KafkaTopic | Table:
 
 def _stores(spark: SparkSession, args: argparse.Namespace) -> promote.Stores:
     outbox, topic = Table(spark, args.outbox, READY_OUTBOX), args.topic and _topic(spark, args.topic)
-    return promote.Stores(_staging(spark, args), _serving(spark, args), _log(spark, args.log), outbox, topic)
+    staging = replace(_staging(spark, args), inventory=_inventory(spark, args, STAGING))
+    return promote.Stores(staging, _serving(spark, args), _log(spark, args.log), outbox, topic)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cut a release from the raw class directories and upload it to staging."""
-    raw_files, planner = read_raw_files(spark, args.raw), _PLANNERS[args.split]
+    if args.inventory and args.split == "permutation":
+        raise ReleaseError("the permutation split needs the order of a listing, which an inventory does not keep")
+    raw_files, planner = _raw_files(spark, args), _PLANNERS[args.split]
     images = raw_images(raw_files)
     if args.plan:
         plan = build.extend_split_plan(build.plan_table(spark, args.plan), images, planner=planner)
@@ -88,6 +101,26 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.groupBy("status").count()
 
 
+def _build_next(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage the next release: a served one with its splits unchanged, and the raw images that it lacks."""
+    stores = _serving(spark, args), _staging(spark, args), _log(spark, args.log).read()
+    release = next_release.build_next_release(_raw_files(spark, args), *stores, base_path=args.base, version=args.version)
+    return release.images.groupBy("version", "origin", "split", "ok").count()
+
+
+def _take_inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List every key of the given stores into an inventory."""
+    roots = {name: root for name in (RAW, STAGING, SERVING) if (root := getattr(args, name))}
+    if not roots:
+        raise ReleaseError("give the root of at least one store")
+    return inventory.take_inventory(spark, roots, args.inventory).groupBy("store").count()
+
+
+def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the version log's rows on the change topic: all at first, and afterwards the new ones."""
+    capture.capture_new_rows(_log(spark, args.log), _topic(spark, args.topic), args.state)
+
+
 def _retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upload again each key whose last recorded attempt failed."""
     attempts = Table(spark, args.attempts, UPLOAD_ATTEMPTS)
@@ -123,7 +156,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _annotate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the train and test documents of one served release, or of all."""
-    serving = _serving(spark, args)
+    serving = replace(_serving(spark, args), inventory=_inventory(spark, args, SERVING))
     if args.all:
         entries = annotate.annotate_all_releases(serving, args.strict).dropna(subset="FilePath")
     elif args.topic:
@@ -193,22 +226,28 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--strict", action="store_true", help=f"fail on {strict}")
         return options
 
-    building = command("build", _build, ["raw", "staging"], ["attempts"], strict="bad or colliding names")
+    building = command("build", _build, ["raw", "staging"], ["attempts", "inventory"], strict="bad or colliding names")
     building.add_argument("release", type=int, choices=DEFAULT_SPLIT.releases)
     building.add_argument("--split", choices=_PLANNERS, default="exact", help="how slices and splits are chosen")
     building.add_argument("--plan", help="folder of a saved plan to extend, so that no planned file ever moves")
 
+    continuing = command("build-next", _build_next, ["raw", "staging", "serving", "log"], ["inventory"])
+    continuing.add_argument("--base", help="path of the served release to go on from, by default the one logged last")
+    continuing.add_argument("--version", type=int, help="number of the new release, by default the next free one")
+
+    command("inventory", _take_inventory, ["inventory"], [RAW, STAGING, SERVING])
+    command("capture", _capture, ["log", "topic", "state"])
     command("retry", _retry, ["raw", "staging", "attempts"])
     command("init-log", _init_log, ["log"])
 
     stores = ["staging", "serving", "log", "outbox"]
-    promoting = command("promote", _promote, stores, ["topic"], strict="unreadable images")
+    promoting = command("promote", _promote, stores, ["topic", "inventory"], strict="unreadable images")
     how = promoting.add_mutually_exclusive_group()
     how.add_argument("--resume", action="store_true", help="copy only what is missing or different")
     how.add_argument("--verify", action="store_true", help="read every copy back and compare its MD5")
-    command("catch-up", _catch_up, stores, ["topic"], strict="unreadable images")
+    command("catch-up", _catch_up, stores, ["topic", "inventory"], strict="unreadable images")
 
-    annotating = command("annotate", _annotate, ["serving"], strict="unreadable images")
+    annotating = command("annotate", _annotate, ["serving"], ["inventory"], strict="unreadable images")
     which = annotating.add_mutually_exclusive_group(required=True)
     which.add_argument("--version", help="path of the release, such as version_3/")
     which.add_argument("--topic", help=f"take the version announced last: {_LOCATIONS['topic']}")

@@ -17,7 +17,8 @@ STAGED_PREFIX = "split_ver_"
 SERVED_PREFIX = "version_"
 FILE_NUMBER_DIGITS = 8
 
-# Default bucket names, as they appear in manifests and annotations.
+# Default names of the stores, as they appear in inventories, manifests and annotations.
+RAW = "raw"
 STAGING = "staging"
 SERVING = "serving"
 

@@ -10,11 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.conventions import SERVING, STAGING
+from pixledger.conventions import SERVING, STAGED_PREFIX, STAGING
 from pixledger.errors import checkpoint_and_find
 from pixledger.functions.keys import served_folder_name
 from pixledger.operators.annotations import due_documents
-from pixledger.operators.copies import as_served, copy_actions, verify_release_copies
+from pixledger.operators.copies import as_served, copy_actions, is_document, verify_release_copies
 from pixledger.operators.joins import likely_matches, prune_to_folders, salted_join
 from pixledger.operators.versions import (
     detect_new_release,
@@ -99,28 +99,32 @@ def finish_logged_promotion(stores: Stores, log_rows: DataFrame, run_time: datet
     _announce(stores, log_rows, run_time)
 
 
-def _announce_if_interrupted(stores: Stores, newest: Row, run_time: datetime | None) -> None:
-    """Finish a promotion that stopped after logging, which is the point from which it no longer looks new."""
-    if newest.log_path is None or newest.log_path != newest.served_folder:
+def _announce_if_interrupted(stores: Stores, last: Row, run_time: datetime | None) -> None:
+    """Finish a promotion that stopped after logging, which is the point from which it no longer looks new.
+
+    A promotion logs only what it has copied and annotated, so a log row without that is not taken for one.
+    """
+    if last.log_version is None or last.log_path != last.log_path.strip("/") + "/":
         return
-    log_rows = stores.log.read().where(F.col("id") == newest.log_id)
+    log_rows = stores.log.read().where(F.col("id") == last.log_id)
     if unannounced_folders(log_rows, stores.outbox.read()).isEmpty():
         return
-    served = stores.serving.objects(newest.served_folder)
-    folder = single_row(stores.serving.spark, folder=newest.served_folder)
+    served = stores.serving.objects(last.log_path)
+    folder = single_row(stores.serving.spark, folder=last.log_path)
     if not served.isEmpty() and due_documents(served, folder).isEmpty():
         finish_logged_promotion(stores, log_rows, run_time)
 
 
 def _new_release(stores: Stores, run_time: datetime | None) -> tuple[DataFrame, str] | None:
-    """The staged objects and the served folder of the newest release, if it is ahead of the log."""
-    staged = stores.staging.objects()
-    decision = detect_new_release(staged, stores.log.read()).drop("folder_time")
+    """The staged objects and the served folder of the newest release, if it is ahead of the log.
+
+    The decision takes one object of each folder, and only the winner is listed. The release logged last is
+    finished first, because a new log row would hide for good that it was interrupted.
+    """
+    decision = detect_new_release(stores.staging.first_objects(STAGED_PREFIX), stores.log.read()).drop("folder_time")
     newest = decision.withColumn("served_folder", served_folder_name(F.col("staged_folder"))).first()
-    if not newest.is_new:
-        _announce_if_interrupted(stores, newest, run_time)
-        return None
-    return staged.where(F.col("object_key").startswith(newest.staged_folder)), newest.served_folder
+    _announce_if_interrupted(stores, newest, run_time)
+    return (stores.staging.objects(newest.staged_folder), newest.served_folder) if newest.is_new else None
 
 
 def _write_verified(objects: DataFrame, serving: Bucket) -> DataFrame:
@@ -206,10 +210,11 @@ def promote_skipped_releases(stores: Stores, run_time: datetime | None = None) -
 def repair_release_copies(staging: Bucket, serving: Bucket) -> DataFrame:
     """Copy again every staged object whose served copy is missing or has other bytes, and return these objects.
 
-    Extra objects stay. Documents that this makes stale are found by ``backfill_annotations``.
+    Extra objects stay, and so do the annotation documents, whatever staging holds under their names. Documents that
+    this makes stale are found by ``backfill_annotations``.
     """
     staged = staging.objects()
     differences = verify_release_copies(staged, serving.objects())
-    damaged = checkpoint(differences.where("problem != 'extra' AND NOT same_bytes"))
+    damaged = checkpoint(differences.where("problem != 'extra' AND NOT same_bytes").where(~is_document(F.col("name"))))
     _copy(damaged, staged, serving)
     return damaged

@@ -5,13 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.conventions import SERVED_PREFIX, SPLITS, STAGED_PREFIX
+from pixledger.conventions import SERVED_PREFIX, SPLITS
+from pixledger.errors import find
 from pixledger.functions.keys import storage_folder, top_folder
 from pixledger.operators.raw import raw_images
 from pixledger.operators.splits import DEFAULT_SPLIT, SPLIT_CUTS, SplitSpec, split_cuts
 from pixledger.operators.versions import announcements, latest_log_entry
 from pixledger.plans.build import cut_images, stage_releases
 from pixledger.plans.promote import Stores, finish_logged_promotion, promote_objects
+from pixledger.session import fan_out_tasks
+from pixledger.sinks.objects import failed_despite_source
+from pixledger.sources.buckets import Bucket, located
 from pixledger.sources.documents import read_document_entries
 from pixledger.sources.tables import Table
 
@@ -24,6 +28,15 @@ def _mentions(stores: Stores) -> DataFrame:
     return folders.agg(F.count_if("in_log").alias("log_rows"), F.count_if(~F.col("in_log")).alias("ready_events"))
 
 
+def _uploaded(report: DataFrame, release: int, staging: Bucket) -> DataFrame:
+    """The staged objects of a release, from the report of its build. It stops the job if an upload is missing."""
+    own = report.where(F.col("release") == release)
+    example = F.concat_ws(": ", "object_key", "error_text")
+    find(own.where(failed_despite_source()), f"failed uploads of release {release}", example).refuse()
+    written = own.where("ok").select("object_key", "size_bytes")
+    return located(written.repartition(fan_out_tasks(staging.spark), "object_key"), staging.writable_root)
+
+
 def publish_all_releases(
     raw_files: DataFrame,
     stores: Stores,
@@ -35,6 +48,7 @@ def publish_all_releases(
 
     The cuts between slices and splits are saved at ``cuts_path``, so an image keeps its split even across a restart.
     The releases still to be done are staged together, in one pass over the raw files, and then promoted in turn.
+    The job stops before a release of which a readable image failed to upload; running it again uploads that anew.
     """
     saved = Table(raw_files.sparkSession, cuts_path, SPLIT_CUTS)
     cuts = saved.replace(split_cuts(raw_images(raw_files), spec)) if saved.is_new() else saved.read()
@@ -43,10 +57,10 @@ def publish_all_releases(
     announced = {row.folder: row.ready_events > 0 for row in known.collect()}
 
     if unlogged := [release for release, folder in folders.items() if folder not in announced]:
-        stage_releases(cut_images(raw_files, cuts, spec), stores.staging, unlogged, spec)
+        report = stage_releases(cut_images(raw_files, cuts, spec), stores.staging, unlogged, spec)
     for release, folder in folders.items():
         if release in unlogged:
-            promote_objects(stores, stores.staging.objects(f"{STAGED_PREFIX}{release}/"), folder, run_time)
+            promote_objects(stores, _uploaded(report, release, stores.staging), folder, run_time)
         elif not announced[folder]:
             log_rows = stores.log.read().where(storage_folder(F.col("path")) == folder)
             finish_logged_promotion(stores, latest_log_entry(log_rows), run_time)

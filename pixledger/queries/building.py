@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.conventions import STAGING
+from pixledger.conventions import SERVING, STAGING
 from pixledger.operators import manifests, permutation, raw, splits
-from pixledger.plans import build, publish
+from pixledger.plans import build, next_release, publish
 from pixledger.queries.common_sql import IMAGE_KEY, LABEL, RAW_IMAGES, with_headers
 from pixledger.queries.workspace import Workspace
+from pixledger.sources.buckets import located
+from pixledger.sources.contents import content_hashes
 from pixledger.sources.dataset import read_table
 
 # When the first listing of the raw files was taken, unless a caller says otherwise.
@@ -128,8 +130,15 @@ CUMULATIVE_RELEASE_SQL = f"""
 
 
 def reproduce_original_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the releases as a single-machine build with scikit-learn splits them, to keep old scores comparable."""
-    return splits.cumulative_releases(permutation.permutation_split(_images(spark, data_dir)))
+    """List the releases as a single-machine build with scikit-learn splits them, to keep old scores comparable.
+
+    That split depends on the order of the directory listing, so it is made from the saved one. Members that the raw
+    directories no longer hold keep their place, and are not ``present``.
+    """
+    listed = raw.raw_images(read_table(spark, data_dir, "raw_listing"))
+    present = _images(spark, data_dir).select("file_path", F.lit(True).alias("present"))
+    plan = permutation.permutation_split(listed, order="list_position").join(present, "file_path", "left")
+    return splits.cumulative_releases(plan.fillna({"present": False}))
 
 
 def approx_release_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +209,27 @@ BUILD_RELEASE_SQL = f"""
     FROM {_plan_sql()} WHERE slice <= 4"""
 
 
+def build_next_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_path: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Stage the next release: the one logged last with its splits unchanged, and the new raw images split 80/20.
+
+    Each image comes with the MD5 of what was written. The raw images left out are stored in the table ``left_out``.
+    """
+    workspace = Workspace(spark, data_dir, output_dir, "staged_objects", "served_objects")
+    raw_files, log = (read_table(spark, data_dir, name) for name in ("raw_files", "folder_log"))
+    serving, staging = workspace.bucket(SERVING), workspace.bucket(STAGING)
+    release = next_release.build_next_release(raw_files, serving, staging, log, base_path=base_path, version=version)
+    workspace.save("left_out", release.left_out)
+    written = located(release.images, staging.writable_root)
+    body_md5 = content_hashes(written, "md5")["md5"].alias("body_md5")
+    return written.select("class", "name", "origin", "split", "source_key", "version", "object_key", body_md5)
+
+
 def publish_all_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole chain from empty stores, release by release, and summarise what is served at the end."""
     workspace = Workspace(spark, data_dir, output_dir)

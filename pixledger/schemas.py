@@ -2,6 +2,8 @@
 
 RAW_FILES = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP, body BINARY"
 
+RAW_LISTING = "file_path STRING, list_position BIGINT"
+
 LISTING = "object_key STRING, size_bytes BIGINT, modified_at TIMESTAMP"
 
 OBJECTS = f"{LISTING}, body BINARY"
@@ -50,6 +52,7 @@ ANNOTATION_DOCUMENT = (
 # The Parquet tables that make up a dataset folder.
 DATASET_TABLES = {
     "raw_files": RAW_FILES,
+    "raw_listing": RAW_LISTING,
     "staged_objects": OBJECTS,
     "served_objects": OBJECTS,
     "upload_attempts": UPLOAD_ATTEMPTS,

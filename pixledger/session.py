@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 _FAN_OUT_PER_CORE = 3
 
+_WORK_SCOPE: ContextVar[str] = ContextVar("work_scope", default="")
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Results never depend on the settings below; they only make the jobs cheaper.
@@ -57,7 +61,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_WORK_SCOPE.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Gather the work folders of a block in one new folder, and remove that at its end.
+
+    Whatever the block stored with ``checkpoint_as_table`` cannot be read afterwards.
+    """
+    context, folder = spark.sparkContext, new_work_folder(spark, "passing")
+    outer_scope = _WORK_SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _WORK_SCOPE.reset(outer_scope)
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

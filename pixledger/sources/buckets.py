@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pixledger.conventions import RAW_ROOT
 from pixledger.schemas import LISTING
 from pixledger.session import no_rows, single_row
-from pixledger.sources.contents import file_location
+from pixledger.sources.contents import CONTENT_COLUMNS, file_location
 from pixledger.sources.files import FileTree, as_uri
-from pixledger.sources.listing import list_objects
+from pixledger.sources.listing import list_first_objects, list_objects
 
 # How listings fan out: over release folders, then over the split and class directories that hold the files.
 _FROM_ROOT, _FROM_RELEASE, _FROM_RAW_ROOT = (1, 2), (2,), (1,)
@@ -20,7 +20,7 @@ _FROM_ROOT, _FROM_RELEASE, _FROM_RAW_ROOT = (1, 2), (2,), (1,)
 
 def located(listing: DataFrame, root: str) -> DataFrame:
     """Turn a listing or inventory of the files under ``root`` into objects whose bytes can be read."""
-    return listing.withColumn("location", file_location(as_uri(root), F.col("object_key")))
+    return listing.withColumn("location", file_location(root, F.col("object_key")))
 
 
 def all_objects(buckets: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,13 +29,16 @@ def all_objects(buckets: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
-def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
+def read_raw_files(spark: SparkSession, root: str, inventory: DataFrame | None = None) -> DataFrame:
     """The files under ``<root>/raw_data/``, with the columns of the ``raw_files`` table.
 
-    They have a ``location`` in place of a ``body``, which every operator accepts just as well, and also their
-    ``listing_position``.
+    They have a ``location`` in place of a ``body``, which every operator accepts just as well. They are taken from
+    the ``inventory`` of the root if one is given. Otherwise they are listed, and have their ``listing_position``.
     """
-    listing = list_objects(root, single_row(spark, folder=RAW_ROOT), _FROM_RAW_ROOT)
+    if inventory is None:
+        listing = list_objects(root, single_row(spark, folder=RAW_ROOT), _FROM_RAW_ROOT)
+    else:
+        listing = inventory.where(F.col("object_key").startswith(RAW_ROOT))
     return located(listing, root).withColumnRenamed("object_key", "file_path")
 
 
@@ -49,12 +52,16 @@ class Bucket:
 
     Writes always go under ``root``. Where both have a key the file wins, so a job can run against an export
     of a bucket and see its own writes without touching the export. ``name`` is what annotations call it.
+
+    With an ``inventory`` of ``object_key, size_bytes, modified_at``, the root is never listed. Its files are then
+    those of the inventory, folder markers included, and what was written since is not seen.
     """
 
     spark: SparkSession
     name: str
     root: str | None = None
     snapshot: DataFrame | None = None
+    inventory: DataFrame | None = None
 
     @property
     def writable_root(self) -> str:
@@ -80,12 +87,22 @@ class Bucket:
         """At least the objects under each ``folder`` of a table. Other directories are not listed."""
         return self._combine(self._list(folders, _FROM_RELEASE) if self._has_files("") else None, _unchanged)
 
+    def first_objects(self, prefix: str = "") -> DataFrame:
+        """At least the object with the smallest key in each top folder that starts with ``prefix``, without bytes."""
+        files = self.inventory
+        if files is None and self._has_files(""):
+            files = list_first_objects(self.spark, self.root, prefix)
+        wanted = F.col("object_key").startswith(prefix)
+        return self._combine(files, lambda layer: layer.where(wanted).drop(*CONTENT_COLUMNS))
+
     def _list(self, folders: DataFrame, fan_out: tuple[int, ...]) -> DataFrame:
+        if self.inventory is not None:
+            return self.inventory
         return list_objects(self.root, folders, fan_out).drop("listing_position")
 
     def _has_files(self, folder: str) -> bool:
-        if self.root is None:
-            return False
+        if self.root is None or self.inventory is not None:
+            return self.root is not None
         tree = FileTree(self.root)
         return tree.exists(folder[:-1]) if folder else tree.has_root()
 

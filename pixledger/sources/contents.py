@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pixledger.functions.images import image_header
-from pixledger.sources.files import FileTree, FileTrees, for_each_file
+from pixledger.sources.files import FileTree, FileTrees, as_uri, for_each_file
 from pixledger.sources.headers import file_header
 
 CONTENT_COLUMNS = ("body", "location")
@@ -25,7 +25,7 @@ _BODIES_PER_BATCH = 32
 
 def file_location(root: Column | str, key: Column) -> Column:
     """A pointer to the file that has ``key`` under ``root``."""
-    return F.struct(F.lit(root).alias("root"), key.alias("key"))
+    return F.struct(F.lit(as_uri(root) if isinstance(root, str) else root).alias("root"), key.alias("key"))
 
 
 def content_columns(objects: DataFrame) -> list[str]:

@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.schemas import ANNOTATION_ENTRY
+from pixledger.schemas import ANNOTATION_DOCUMENT, ANNOTATION_ENTRY
 from pixledger.sources.files import as_uri
 
 # How an entry begins under a four-space indent. JSON strings hold no raw line break, so nothing else looks like it.
 _ENTRY_START = "\n            {"
+_OPENING_END = '\n        "data": ['
 
 
 def read_document_entries(spark: SparkSession, *paths: str) -> DataFrame:
-    """The entries of documents laid out as ``write_annotations`` does. The paths may be glob patterns.
+    """The entries of annotation documents. The paths may be glob patterns. What does not parse fails the job.
 
-    Spark's multi-line JSON reader takes a file as a whole. Here the text is cut where entries begin, so that one
-    document is read by as many tasks as its length calls for. An entry that does not parse fails the job.
+    Spark's multi-line JSON reader takes a file as a whole. Here the text is cut where ``write_annotations`` begins
+    an entry, so that one document is read by as many tasks as its length calls for. A document that is laid out
+    otherwise has no such place, and is parsed whole.
     """
     pieces = spark.read.text([as_uri(path) for path in paths], lineSep=_ENTRY_START)
-    is_opening = F.col("value").startswith("{")
-    entry = F.from_json(F.concat(F.lit("{"), "value"), ANNOTATION_ENTRY, {"mode": "FAILFAST"})
-    return pieces.where(~is_opening).select(entry.alias("entry")).select("entry.*")
+    piece, strictly = F.col("value"), {"mode": "FAILFAST"}
+    of_document = F.from_json(piece, ANNOTATION_DOCUMENT, strictly)["annotation"]["data"]
+    one_entry = F.array(F.from_json(F.concat(F.lit("{"), piece), ANNOTATION_ENTRY, strictly))
+    listed = F.coalesce(of_document, F.raise_error("an annotation document has no list of entries"))
+    entries = F.when(piece.rlike(r"^\s*\{"), listed).otherwise(one_entry)
+    return pieces.where(~piece.endswith(_OPENING_END)).select(F.inline(entries))

@@ -4,13 +4,16 @@ Spark's ``binaryFile`` source cannot stand in for this. It cannot write, it skip
 begin with ``_`` or ``.``, and it holds the whole listing in one process.
 """
 
+import json
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
+from pyspark import SparkContext
 
 # URI schemes that Hadoop and Arrow spell differently, and the file systems that have real directories.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -33,7 +36,7 @@ def _escape(segment: str) -> str:
 
 
 def path_of_key(key: str) -> str:
-    """The relative path of a key: the key itself, except for segments that cannot be file names.
+    """Where a key lies among real directories: at the key itself, except for segments that cannot be file names.
 
     Escaping these lets folder markers be stored, and keeps a key with ``..`` in it inside its bucket.
     """
@@ -47,70 +50,133 @@ def key_of_path(path: str) -> str:
 
 
 def as_uri(location: str) -> str:
-    """Give a plain path the ``file:`` scheme, so that Spark and Arrow take it to mean the same place."""
-    return location if ":/" in location else f"file:{os.path.abspath(location)}"
+    """Resolve a plain path as Spark does, against the default file system, so that every task means the same place."""
+    if ":/" in location:
+        return location
+    if context := SparkContext._active_spark_context:
+        path = context._jvm.org.apache.hadoop.fs.Path(location)
+        default = path.getFileSystem(context._jsc.hadoopConfiguration())
+        if default.getScheme() != "file":
+            return default.makeQualified(path).toString()
+    return f"file:{os.path.abspath(location)}"
 
 
 def _is_local(root: str) -> bool:
     return as_uri(root).startswith("file:")
 
 
+class Entry(NamedTuple):
+    """What a directory lists: a path below the root and, if the store tells them unasked, size and epoch micros."""
+
+    path: str
+    size: int | None = None
+    modified: int | None = None
+    is_directory: bool = False
+
+
 class FileTree:
-    """The files under one root."""
+    """The files under one root. An object store takes keys as they are; real directories need ``path_of_key``."""
+
+    ESCAPED = _ESCAPED
 
     def __init__(self, root: str):
         scheme, _, rest = as_uri(root).partition(":")
-        if _is_local(root):
+        if scheme == "file":
             self._fs, base = fs.LocalFileSystem(), "/" + rest.lstrip("/")
         else:
             self._fs, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
         self._base = base.rstrip("/") + "/"
+        self._has_directories = self._fs.type_name in _HIERARCHICAL
         self._known_directories: set[str] = set()
 
+    def path_of(self, key: str) -> str:
+        """The path below the root at which this store keeps a key."""
+        return path_of_key(key) if self._has_directories else key
+
+    def key_of(self, path: str) -> str:
+        """The inverse of ``path_of``."""
+        return key_of_path(path) if self._has_directories else path
+
     def _path(self, key: str) -> str:
-        return self._base + path_of_key(key)
+        return self._base + self.path_of(key)
+
+    def _is_marker(self, key: str) -> bool:
+        """Arrow shows a folder marker of an object store only as a directory."""
+        return not self._has_directories and key.endswith("/")
 
     def has_root(self) -> bool:
         """Whether the root directory exists."""
         return self._fs.get_file_info(self._base.rstrip("/") or "/").type == fs.FileType.Directory
 
+    def create_root(self) -> None:
+        """Make the root directory, so that a store without any object exists."""
+        self._fs.create_dir(self._base.rstrip("/"))
+
     def exists(self, key: str) -> bool:
         """Whether a file or directory has this key."""
         return self._fs.get_file_info(self._path(key)).type != fs.FileType.NotFound
 
-    def children(self, directory: str) -> Iterator[tuple[str, int | None, int | None]]:
-        """Yield relative path, size and epoch microseconds of each entry; a directory has only a path."""
+    def stat(self, key: str) -> tuple[int, int] | None:
+        """A file's size and epoch microseconds, or None if it is gone."""
+        info = self._fs.get_file_info(self._path(key))
+        return (info.size, info.mtime_ns // 1000) if info.is_file else None
+
+    def children(self, directory: str) -> Iterator[Entry]:
+        """The entries of the directory at a path below the root, in the store's own order."""
         path = (self._base + directory).rstrip("/") or "/"
-        entries = self._stream_local(path) if self._fs.type_name == "local" else self._list_remote(path)
-        for child, size, modified_ns in entries:
-            yield child[len(self._base) :], size, None if size is None else modified_ns // 1000
+        for entry in self._stream_local(path) if self._fs.type_name == "local" else self._list_remote(path):
+            is_partial = self._has_directories and entry.path.rpartition("/")[2].startswith(_PARTIAL)
+            if not is_partial and entry.path != self._base:
+                yield entry._replace(path=entry.path[len(self._base) :])
 
     @staticmethod
-    def _stream_local(path: str) -> Iterator[tuple[str, int | None, int]]:
-        """Unlike Arrow's listing, this needs no memory for the entries of a huge directory."""
-        if not os.path.isdir(path):
+    def _stream_local(path: str) -> Iterator[Entry]:
+        """Unlike Arrow's listing, this needs neither memory nor a request for each entry of a huge directory."""
+        try:
+            with os.scandir(path) as entries:
+                yield from (Entry(e.path, is_directory=e.is_dir()) for e in entries if e.is_dir() or e.is_file())
+        except (FileNotFoundError, NotADirectoryError):
             return
-        with os.scandir(path) as entries:
-            for entry in entries:
-                if not entry.name.startswith(_PARTIAL) and (entry.is_dir() or entry.is_file()):
-                    status = entry.stat()
-                    yield entry.path, status.st_size if entry.is_file() else None, status.st_mtime_ns
 
-    def _list_remote(self, path: str) -> Iterator[tuple[str, int | None, int]]:
-        for info in self._fs.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-            if not info.base_name.startswith(_PARTIAL):
-                yield info.path, info.size if info.is_file else None, info.mtime_ns
+    def _list_remote(self, path: str) -> Iterator[Entry]:
+        listed = self._fs.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        for info in listed:
+            yield Entry(info.path, info.size, info.mtime_ns and info.mtime_ns // 1000, not info.is_file)
+        if not listed and not self._has_directories:
+            # A directory with nothing under it can only be a marker.
+            info = self._fs.get_file_info(path)
+            if info.type == fs.FileType.Directory:
+                yield Entry(path.rstrip("/") + "/", 0, (info.mtime_ns or 0) // 1000)
+
+    def open(self, key: str) -> NativeFile:
+        """Open a file for reading at any place."""
+        return self._fs.open_input_file(self._path(key))
 
     def read(self, key: str, limit: int | None = None) -> bytes | None:
         """A file's bytes, or None if it is gone or locked. Other errors fail the task, which Spark retries."""
         try:
-            with self._fs.open_input_file(self._path(key)) as stream:
+            if self._is_marker(key):
+                return b"" if self.exists(key[:-1]) else None
+            with self.open(key) as stream:
                 return stream.read(limit)
         except (FileNotFoundError, PermissionError):
             return None
 
+    def read_json(self, key: str) -> dict | None:
+        """A small JSON file, or None if there is none. One that is locked is an error."""
+        try:
+            with self.open(key) as stream:
+                return json.loads(stream.read())
+        except FileNotFoundError:
+            return None
+
     def write(self, key: str, chunks: Iterable[bytes]) -> None:
         """Create or overwrite a file. Readers see either the old or the whole new content."""
+        if self._is_marker(key):
+            if any(chunks):
+                raise OSError("a folder marker with content cannot be written to an object store")
+            self._fs.create_dir(self._path(key[:-1]))
+            return
         metadata = {"Content-Type": "application/json"} if key.endswith(".json") else None
 
         def fill(path: str) -> None:
@@ -118,14 +184,16 @@ class FileTree:
                 for chunk in chunks:
                     stream.write(chunk)
 
-        self._publish(key, fill)
+        self._publish(key, fill, may_break_off=not isinstance(chunks, Sequence))
 
     def copy(self, key: str, source: "FileTree", source_key: str) -> None:
         """Copy a file here. Within one store the store does the copying and no bytes pass through the task."""
-        if self._fs.equals(source._fs):
+        if source._is_marker(source_key):
+            self.write(key, [])
+        elif self._fs.equals(source._fs):
             self._publish(key, lambda path: self._fs.copy_file(source._path(source_key), path))
         else:
-            with source._fs.open_input_file(source._path(source_key)) as stream:
+            with source.open(source_key) as stream:
                 self.write(key, [stream.read()])
 
     def set_modified(self, key: str, micros: int) -> None:
@@ -134,21 +202,25 @@ class FileTree:
             raise OSError(f"a {self._fs.type_name} store sets modification times itself")
         os.utime(self._path(key), ns=(micros * 1000, micros * 1000))
 
-    def _publish(self, key: str, fill: Callable[[str], None]) -> None:
-        """Fill a file under a passing name and rename it. An object store shows only finished uploads anyway."""
+    def _publish(self, key: str, fill: Callable[[str], None], may_break_off: bool = False) -> None:
+        """Fill a file under a passing name, and move it into place.
+
+        An object store shows only finished uploads, but an error also finishes one, by closing its stream. There
+        the passing name is needed only for content that may break off, and lies at the root, outside every release.
+        """
         path = self._path(key)
-        if self._fs.type_name not in _HIERARCHICAL:
+        if not self._has_directories and not may_break_off:
             fill(path)
             return
-        directory = path.rpartition("/")[0]
-        if directory not in self._known_directories:
+        directory = (path if self._has_directories else self._base).rpartition("/")[0]
+        if self._has_directories and directory not in self._known_directories:
             self._fs.create_dir(directory)
             self._known_directories.add(directory)
         partial = f"{directory}/{_PARTIAL}{uuid.uuid4().hex}"
         try:
             fill(partial)
             self._fs.move(partial, path)
-        except OSError:
+        except BaseException:
             if self._fs.get_file_info(partial).is_file:
                 self._fs.delete_file(partial)
             raise

@@ -1,42 +1,86 @@
 """List directory trees in tasks, spreading the directories over the cluster level by level."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.session import checkpoint_as_table, fan_out_tasks
-from pixledger.sources.files import FileTree, as_uri, key_of_path, path_of_key
+from pixledger.session import checkpoint_as_table, fan_out_tasks, single_row
+from pixledger.sources.files import Entry, FileTree, as_uri
 
-# An entry with a size is a file, named by its key. One without is a directory that is still to be listed.
+# A row with a position is a file, named by its key. One without is a directory that is still to be listed.
 _FILE_FACTS = ("size_bytes", "modified_micros", "listing_position")
-_ENTRIES_PER_BATCH = 10_000
+_ROW = pa.schema([("name", pa.string()), *((name, pa.int64()) for name in _FILE_FACTS)])
+_ROWS_PER_BATCH = 10_000
+
+
+def _in_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(zip(*chunk)), schema=_ROW) for chunk in batched(rows, _ROWS_PER_BATCH))
 
 
 def _walk(tree: FileTree, directory: str, levels: float) -> Iterator[tuple]:
-    for position, (path, size, modified) in enumerate(tree.children(directory), 1):
-        if size is not None:
-            yield key_of_path(path), size, modified, position
+    for position, entry in enumerate(tree.children(directory), 1):
+        if not entry.is_directory:
+            yield tree.key_of(entry.path), entry.size, entry.modified, position
         elif levels > 1:
-            yield from _walk(tree, path, levels - 1)
+            yield from _walk(tree, entry.path, levels - 1)
         else:
-            yield path, None, None, None
+            yield entry.path, None, None, None
 
 
 def _expand(root: str, levels: float, from_keys: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass files through, and replace each directory by what lies up to so many levels below it."""
     tree = FileTree(root)
-    schema = pa.schema([("name", pa.string()), *((name, pa.int64()) for name in _FILE_FACTS)])
     for batch in batches:
-        yield batch.filter(batch["size_bytes"].is_valid()).cast(schema)
-        names = batch["name"].filter(batch["size_bytes"].is_null()).to_pylist()
-        directories = [path_of_key(name).rpartition("/")[0] for name in names] if from_keys else names
-        entries = (entry for directory in directories for entry in _walk(tree, directory, levels))
-        for chunk in batched(entries, _ENTRIES_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
+        is_file = batch["listing_position"].is_valid()
+        yield batch.filter(is_file).cast(_ROW)
+        names = batch["name"].filter(pc.invert(is_file)).to_pylist()
+        directories = [tree.path_of(name).rpartition("/")[0] for name in names] if from_keys else names
+        yield from _in_batches(row for directory in directories for row in _walk(tree, directory, levels))
+
+
+def _measure(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fetch the sizes and times that the listing did not give. A file that has vanished since is left out."""
+    tree = FileTree(root)
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(_ROW)
+        unmeasured = batch.filter(batch["size_bytes"].is_null())
+        files = zip(unmeasured["name"].to_pylist(), unmeasured["listing_position"].to_pylist())
+        yield from _in_batches((key, *facts, position) for key, position in files if (facts := tree.stat(key)))
+
+
+def _first_file(tree: FileTree, directory: str) -> tuple[str, Entry] | None:
+    """The file with the smallest key under a directory. Only directories that could hold it are opened."""
+    first, below = None, []
+    for entry in tree.children(directory):
+        key = tree.key_of(entry.path)
+        if entry.is_directory:
+            below.append((f"{key}/" if key == entry.path else "", entry.path))
+        elif first is None or key < first[0]:
+            first = key, entry
+    for smallest_key, path in sorted(below):
+        if first is None or smallest_key < first[0]:
+            first = min(filter(None, (first, _first_file(tree, path))), default=None)
+    return first
+
+
+def _descend(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = FileTree(root)
+    firsts = (_first_file(tree, directory) for batch in batches for directory in batch["name"].to_pylist())
+    return _measure(root, _in_batches((key, entry.size, entry.modified, 1) for key, entry in filter(None, firsts)))
+
+
+def _directories(folders: DataFrame) -> DataFrame:
+    return folders.select(F.col("folder").alias("name"), *(F.lit(None).cast("long").alias(n) for n in _FILE_FACTS))
+
+
+def _as_objects(files: DataFrame) -> DataFrame:
+    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
+    return files.select(F.col("name").alias("object_key"), "size_bytes", modified_at, "listing_position")
 
 
 def list_objects(root: str, folders: DataFrame, fan_out: tuple[int, ...]) -> DataFrame:
@@ -45,19 +89,22 @@ def list_objects(root: str, folders: DataFrame, fan_out: tuple[int, ...]) -> Dat
     ``listing_position`` is a file's place in the order in which the store lists its directory.
 
     Each number in ``fan_out`` is a stage that descends so many levels and then hands the directories it found to
-    other tasks; a last stage lists all that is left. The listing is stored, so it stays the same while the job goes
-    on to write into the tree, and so that Spark knows its size before it thinks of broadcasting it.
+    other tasks; a last stage lists all that is left. On a mounted store a directory yields only names, and its
+    files are measured by all tasks. The listing is stored, so it stays the same while the job goes on to write
+    into the tree, and so that Spark knows its size before it thinks of broadcasting it.
     """
-    tasks = fan_out_tasks(folders.sparkSession)
-    entries = folders.select(F.col("folder").alias("name"), *(F.lit(None).cast("long").alias(n) for n in _FILE_FACTS))
+    root, tasks, rows = as_uri(root), fan_out_tasks(folders.sparkSession), _directories(folders)
     for stage, levels in enumerate((*fan_out, float("inf"))):
-        listed = entries.mapInArrow(partial(_expand, as_uri(root), levels, stage == 0), entries.schema)
-        entries = listed.repartition(tasks, "name")
-    return checkpoint_as_table(
-        entries.dropDuplicates(["name"]).select(
-            F.col("name").alias("object_key"),
-            "size_bytes",
-            F.timestamp_micros("modified_micros").alias("modified_at"),
-            "listing_position",
-        )
-    )
+        rows = rows.mapInArrow(partial(_expand, root, levels, stage == 0), rows.schema).repartition(tasks, "name")
+    files = rows.dropDuplicates(["name"]).mapInArrow(partial(_measure, root), rows.schema)
+    return checkpoint_as_table(_as_objects(files))
+
+
+def list_first_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Of each top folder that starts with ``prefix``, list only the file with the smallest key. Nothing is stored."""
+    root, top = as_uri(root), _directories(single_row(spark, folder=""))
+    entries = top.mapInArrow(partial(_expand, root, 1, False), top.schema)
+    wanted = F.col("name").startswith(prefix) | F.col("name").startswith(FileTree.ESCAPED)
+    folders = entries.where(F.isnull("listing_position") & wanted).repartition(fan_out_tasks(spark), "name")
+    firsts = _as_objects(folders.mapInArrow(partial(_descend, root), top.schema))
+    return firsts.where(F.col("object_key").startswith(prefix)).drop("listing_position")

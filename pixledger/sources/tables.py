@@ -1,41 +1,74 @@
 """Parquet tables whose writes are all or nothing.
 
-Each write is an ordinary Parquet write into a new numbered folder, and counts only once a marker has been
-put into that folder. A job that stops halfway leaves the table as it was. Nothing is ever deleted; folders
-before the latest full one are free for the store's retention rules to expire. A table has one writer at a time.
+Each write is an ordinary Parquet write into a new folder, and counts only once a small numbered commit file names
+it. A job that stops halfway leaves the table as it was. The latest commit lists all folders that make up the table,
+so a read costs the same few requests however many writes came before. Nothing is ever deleted. A table has one
+writer at a time.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+import json
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixledger.session import no_rows
+from pixledger.session import fan_out_tasks, no_rows
 from pixledger.sources.files import FileTree, as_uri
 
-_MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(\d{10})-(full|more)-?(.*)")
+_COMMITS, _LATEST = "commits", "latest.json"
 _DELETED = "_deleted"
 _MERGES_PER_REWRITE = 16
+_FOLDERS_PER_COMPACTION = 8
 
 
-class _Write(NamedTuple):
+class Batch(NamedTuple):
+    """Names an append, so that it can be recognised if it comes again. Numbers rise within a stream."""
+
+    stream: str
     number: int
-    kind: str
-    label: str
-    folder: str
+
+
+class _Commit(NamedTuple):
+    """The table after write ``number``, which ``added`` some files.
+
+    ``full`` is the number and folder of the last full write. ``more`` lists the folders since, each with how many
+    writes it holds. ``batches`` has the number and folder of each stream's last batch.
+    """
+
+    number: int = 0
+    added: Sequence[str] = ()
+    full: tuple[int, str] | None = None
+    more: Sequence[tuple[str, int]] = ()
+    batches: Mapping[str, tuple[int, str]] = {}
+    notes: Mapping | None = None
+
+
+def _commit_key(number: int) -> str:
+    return f"{_COMMITS}/{number:010}.json"
+
+
+def _read_files(root: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = FileTree(root)
+    for key in (key for batch in batches for key in batch["key"].to_pylist()):
+        with tree.open(key) as file:
+            for rows in pq.ParquetFile(file, coerce_int96_timestamp_unit="us").iter_batches():
+                yield rows.select(schema.names).cast(schema)
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``. With a ``key`` it takes merges, without one it takes appends.
 
-    ``base`` is a read-only DataFrame of rows that the table starts out with, such as an export.
+    ``base`` is a read-only DataFrame of rows that the table starts out with, such as an export. When appends are
+    compacted their rows are sorted by ``cluster_by``, so that a filter on those columns can skip most of them.
     """
 
     spark: SparkSession
@@ -43,6 +76,7 @@ class Table:
     schema: str
     key: Sequence[str] = ()
     base: DataFrame | None = None
+    cluster_by: Sequence[str] = ()
 
     @classmethod
     def like(cls, rows: DataFrame, path: str) -> "Table":
@@ -56,38 +90,64 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether the table has neither a base nor a finished write."""
-        return self.base is None and next(self._live_writes(), None) is None
+        return self.base is None and not self._latest().number
+
+    def notes(self) -> Mapping | None:
+        """What the last write noted about the table as it left it, if anything."""
+        return self._latest().notes
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the returned DataFrame holds."""
-        writes = sorted(self._live_writes())
-        if writes and writes[0].kind == "full":
-            rows = self._scan(self.schema, writes.pop(0)).select(*self.columns)
+        latest = self._latest()
+        if latest.full:
+            rows = self._scan(self.schema, latest.full[1]).select(*self.columns)
         else:
             rows = no_rows(self.spark, self.schema) if self.base is None else self.base
-        if not writes:
+        folders = [folder for folder, _ in latest.more]
+        if not folders:
             return rows
-        if self.key:
-            return self._apply_merges(rows, writes)
-        return rows.unionByName(self._scan(self.schema, *writes))
+        return self._apply_merges(rows, folders) if self.key else rows.unionByName(self._scan(self.schema, *folders))
 
     def stream(self) -> DataFrame:
-        """The appended rows as a stream. Rows of an append that stopped and was repeated can come twice."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{as_uri(self.path)}/*-more*")
+        """What ``read`` gives and then every later append, each row once. The stream follows the commit files."""
+        if self.key:
+            raise ValueError("a table with a key changes its rows, so it cannot be streamed")
+        root, (first, _) = as_uri(self.path), self._latest().full or (0, None)
+        if not first and not self._tree.exists(_commit_key(0)):
+            # Commit 0 holds a copy of the base. Only streams read it, so writing it cannot disturb the writer.
+            added = () if self.base is None else self._files_of(self._write(self.base))
+            self._tree.write(_commit_key(0), [json.dumps(_Commit(added=added)._asdict()).encode()])
+        commits = self.spark.readStream.schema("number BIGINT, added ARRAY<STRING>").json(f"{root}/{_COMMITS}")
+        files = commits.where(F.col("number") >= first).select(F.explode("added").alias("key"))
+        read = partial(_read_files, root, to_arrow_schema(StructType.fromDDL(self.schema)))
+        return files.repartition(fan_out_tasks(self.spark), "key").mapInArrow(read, self.schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows.select(*self.columns), "full", partition_by=partition_by)
+        latest, folder = self._latest(), self._write(rows.select(*self.columns), partition_by)
+        self._commit(latest._replace(full=(latest.number + 1, folder), more=()), folder)
         return self.read()
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows and return them as stored. Repeating the last append's ``label`` adds nothing."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> DataFrame:
+        """Add rows and return them as stored. Repeating a stream's last ``batch`` adds nothing.
+
+        Whenever the last few folders hold equally many appends they are compacted into one. The number of folders,
+        and how often a row is written, thus grow only with the logarithm of the number of appends.
+        """
         if self.key:
             raise ValueError("a table with a key takes merges, not appends")
-        last = next(self._live_writes(), None)
-        if label and last is not None and last.label == label:
-            return self._scan(self.schema, last)
-        return self._scan(self.schema, self._commit(rows.select(*self.columns), "more", label))
+        latest, few = self._latest(), _FOLDERS_PER_COMPACTION
+        if batch and (last := latest.batches.get(batch.stream)) and last[0] == batch.number:
+            return self._scan(self.schema, last[1])
+        folder = self._write(rows.select(*self.columns))
+        more = [*latest.more, (folder, 1)]
+        while len(more) >= few and more[-few][1] == more[-1][1]:
+            joined = self._scan(self.schema, *(name for name, _ in more[-few:]))
+            compacted = joined.orderBy(*self.cluster_by) if self.cluster_by else joined.hint("rebalance")
+            more[-few:] = [(self._write(compacted), few * more[-1][1])]
+        batches = {**latest.batches, batch.stream: (batch.number, folder)} if batch else latest.batches
+        self._commit(latest._replace(more=more, batches=batches), folder, notes)
+        return self._scan(self.schema, folder)
 
     def merge(self, changes: DataFrame, delete: Column | None = None) -> None:
         """Insert or update one row per key, or remove the key where ``delete`` holds.
@@ -101,8 +161,9 @@ class Table:
         if self.is_new():
             self.replace(flagged.where(~F.col(_DELETED)))
             return
-        self._commit(flagged, "more")
-        if len(list(self._live_writes())) > _MERGES_PER_REWRITE:
+        latest, folder = self._latest(), self._write(flagged)
+        self._commit(latest._replace(more=[*latest.more, (folder, 1)]), folder)
+        if len(latest.more) + 1 >= _MERGES_PER_REWRITE:
             self.replace(self.read())
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -112,9 +173,9 @@ class Table:
         current = rows.select(*self.columns, F.lit(False).alias(_DELETED))
         self.merge(current.unionByName(stale), F.col(_DELETED))
 
-    def _apply_merges(self, rows: DataFrame, writes: list[_Write]) -> DataFrame:
+    def _apply_merges(self, rows: DataFrame, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, {_DELETED} BOOLEAN"
-        numbered = (self._scan(schema, write).withColumn("_write", F.lit(write.number)) for write in writes)
+        numbered = (self._scan(schema, folder).withColumn("_write", F.lit(n)) for n, folder in enumerate(folders))
         latest = (
             reduce(DataFrame.unionByName, numbered)
             .groupBy(*self.key)
@@ -124,28 +185,31 @@ class Table:
         changed = latest.where(~F.col(_DELETED)).drop(_DELETED)
         return changed.unionByName(rows.join(latest, list(self.key), "left_anti"))
 
-    def _scan(self, schema: str, *writes: _Write) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{as_uri(self.path)}/{w.folder}" for w in writes))
+    def _scan(self, schema: str, *folders: str) -> DataFrame:
+        root = as_uri(self.path)
+        return self.spark.read.schema(schema).parquet(*(f"{root}/{folder}" for folder in folders))
 
     @cached_property
     def _tree(self) -> FileTree:
         return FileTree(self.path)
 
-    def _all_writes(self) -> list[_Write]:
-        matches = (_FOLDER_NAME.fullmatch(name) for name, _, _ in self._tree.children(""))
-        return sorted(_Write(int(found[1]), found[2], found[3], found[0]) for found in matches if found)
-
-    def _live_writes(self) -> Iterator[_Write]:
-        """The finished writes, from the newest back to the latest full one."""
-        for write in reversed(self._all_writes()):
-            if self._tree.exists(f"{write.folder}/{_MARKER}"):
-                yield write
-                if write.kind == "full":
-                    return
-
-    def _commit(self, rows: DataFrame, kind: str, label: str = "", partition_by: Sequence[str] = ()) -> _Write:
-        number = max((write.number for write in self._all_writes()), default=0) + 1
-        folder = "-".join(filter(None, (f"{number:010}", kind, label)))
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"rows-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{as_uri(self.path)}/{folder}")
-        self._tree.write(f"{folder}/{_MARKER}", [])
-        return _Write(number, kind, label, folder)
+        return folder
+
+    def _files_of(self, folder: str) -> list[str]:
+        paths = (entry.path for entry in self._tree.children(folder))
+        return [path for path in paths if not path.startswith((f"{folder}/_", f"{folder}/."))]
+
+    def _latest(self) -> _Commit:
+        """The copy of the latest commit spares a listing. A writer may have stopped before making it, so look on."""
+        latest = _Commit(**self._tree.read_json(_LATEST) or {})
+        while following := self._tree.read_json(_commit_key(latest.number + 1)):
+            latest = _Commit(**following)
+        return latest
+
+    def _commit(self, changed: _Commit, folder: str, notes: Mapping | None = None) -> None:
+        commit = changed._replace(number=changed.number + 1, added=self._files_of(folder), notes=notes)
+        for key in (_commit_key(commit.number), _LATEST):
+            self._tree.write(key, [json.dumps(commit._asdict()).encode()])

@@ -1,5 +1,6 @@
 """The version log's change topic, as records in the ``CHANGE_RECORDS`` schema."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixledger.conventions import CHANGE_TOPIC
+from pixledger.sources.tables import Batch
 
 # The columns of Spark's Kafka source, under the names that they have here.
 _KAFKA_COLUMNS = {
@@ -26,8 +28,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All retained records, from the earliest offset."""
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Publish records. ``label`` names the batch, so that a topic can recognise a replay."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> DataFrame:
+        """Publish records. A topic may recognise a replayed ``batch``, and may keep the writer's ``notes``."""
+
+    def notes(self) -> Mapping | None:
+        """The notes of the last append, if they were kept."""
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -58,11 +63,14 @@ class KafkaTopic:
         """All retained records and then the new ones, as a stream."""
         return from_kafka_columns(self.spark.readStream.format("kafka").options(**self._reading()).load())
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> DataFrame:
         """Publish records at least once; every reader in this package tolerates repeats."""
         to_kafka_columns(rows).write.format("kafka").options(**self._connection(), topic=self.name).save()
         return rows
 
+    def notes(self) -> None:
+        """Brokers keep none."""
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 

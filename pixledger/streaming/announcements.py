@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pixledger.functions.times import MICROS_PER_SECOND
-from pixledger.operators.joins import likely_matches
+from pixledger.operators.joins import likely_matches, within_ranges
 from pixledger.operators.ordering import as_of_join
 from pixledger.operators.versions import announcements
-from pixledger.sources.tables import Table
+from pixledger.sources.tables import Batch, Table
 from pixledger.streaming.runner import each_batch
 
 # Sent times are cut to whole seconds, so an announcement can seem up to a second older than its log row.
@@ -17,7 +17,7 @@ _EARLY_MICROS = MICROS_PER_SECOND
 
 def arrivals_table(spark: SparkSession, path: str) -> Table:
     """Both sides so far: log rows, which have an ``id``, and announcements, which have none."""
-    return Table(spark, path, "folder_path STRING, at_micros BIGINT, id BIGINT, path STRING")
+    return Table(spark, path, "folder_path STRING, at_micros BIGINT, id BIGINT, path STRING", cluster_by=["folder_path"])
 
 
 def matches_table(spark: SparkSession, path: str) -> Table:
@@ -51,9 +51,11 @@ def check_announcements(
     task. Here both sides are stored, and the folders that a batch touches are matched again by an as-of join.
     """
 
-    def update(batch: DataFrame, label: str) -> None:
-        arrived = arrivals.append(batch, label)
-        matches.merge(_match(likely_matches(arrivals.read(), arrived, ["folder_path"]), deadline_seconds))
+    def update(rows: DataFrame, batch: Batch) -> None:
+        arrived = arrivals.append(rows, batch)
+        touched = within_ranges("folder_path", arrived.selectExpr("folder_path AS low", "folder_path AS high"))
+        nearby = likely_matches(arrivals.read().where(touched), arrived, ["folder_path"])
+        matches.merge(_match(nearby.union(arrived.where(F.isnull("folder_path"))), deadline_seconds))
 
     logged = log_rows.select(
         F.rtrim("path", F.lit("/")).alias("folder_path"), F.unix_micros("created_at").alias("at_micros"), "id", "path"

@@ -10,7 +10,7 @@ from pixledger.operators.manifests import with_place
 from pixledger.operators.raw import intake_verdicts
 from pixledger.operators.versions import first_listed, latest_folder, with_top_folder
 from pixledger.reports.releases import place_counts
-from pixledger.sources.tables import Table
+from pixledger.sources.tables import Batch, Table
 from pixledger.streaming.runner import each_batch
 
 INTAKE_VERDICTS = "file_path STRING, verdict STRING, label_value BIGINT, file_number BIGINT, width INT, height INT"
@@ -24,11 +24,11 @@ STAGED_FOLDERS = (
 def check_raw_files(raw_files: DataFrame, accepted: Table, quarantine: Table, checkpoint_path: str) -> DataStreamWriter:
     """Check each arriving raw file, reading it once, and append it to one of two ``INTAKE_VERDICTS`` tables."""
 
-    def route(verdicts: DataFrame, label: str) -> None:
+    def route(verdicts: DataFrame, batch: Batch) -> None:
         verdicts.persist()
         try:
-            accepted.append(verdicts.where("verdict = 'accepted'"), label)
-            quarantine.append(verdicts.where("verdict != 'accepted'"), label)
+            accepted.append(verdicts.where("verdict = 'accepted'"), batch)
+            quarantine.append(verdicts.where("verdict != 'accepted'"), batch)
         finally:
             verdicts.unpersist()
 

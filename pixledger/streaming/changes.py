@@ -1,5 +1,7 @@
 """Feed the change topic from the version log, and keep tables and documents current from the topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,17 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from pixledger.functions.keys import storage_folder
 from pixledger.operators.changes import (
     DELETE,
-    INSERT,
     change_events,
-    encode_changes,
+    event_order,
     last_event_per_row,
     malformed_records,
 )
 from pixledger.plans.annotate import FOLDER_ENTRIES, annotate_folders
+from pixledger.plans.announce import emit_inserts
 from pixledger.schemas import VERSION_LOG
 from pixledger.session import checkpoint
 from pixledger.sources.buckets import Bucket
-from pixledger.sources.tables import Table
+from pixledger.sources.tables import Batch, Table
 from pixledger.sources.topic import Topic
 from pixledger.streaming.runner import each_batch, to_parquet
 
@@ -27,10 +29,10 @@ DISTINCT_CHANGES = "id BIGINT, lsn BIGINT, op STRING, path STRING, created_at TI
 def capture_log(log_rows: DataFrame, topic: Topic, checkpoint_path: str) -> DataStreamWriter:
     """Publish an insert event for each row in a stream of new log rows.
 
-    A row's id stands in for its lsn and offset, so neither depends on how the rows fall into batches.
+    They are numbered after what the topic holds, and their lsns rise with their ids whatever the batches.
+    ``capture_new_rows`` does the same for a log that cannot be streamed.
     """
-    inserts = log_rows.withColumns({"op": F.lit(INSERT), "lsn": F.col("id"), "record_offset": F.col("id")})
-    return each_batch(encode_changes(inserts), topic.append, checkpoint_path)
+    return each_batch(log_rows, partial(emit_inserts, topic), checkpoint_path)
 
 
 def mirror_table(spark: SparkSession, path: str) -> Table:
@@ -68,13 +70,14 @@ def annotate_announced(records: DataFrame, serving: Bucket, entries: Table, chec
     """Annotate each folder when an event names it. All folders of a batch are annotated in one pass.
 
     Naming a folder again replaces its documents and entries, so replays are harmless. Deletes retract nothing.
+    The documents show the path as the batch's last event about the folder spells it.
     """
 
-    def annotate(announced: DataFrame, _: str) -> None:
-        folders = checkpoint(announced.distinct())
+    def annotate(events: DataFrame, _: Batch) -> None:
+        last_path = F.max_by("path", F.struct(*event_order())).alias("ver_Info")
+        folders = checkpoint(events.groupBy("folder").agg(last_path))
         if not folders.isEmpty():
-            entries.replace_groups(folders, annotate_folders(serving, folders).where("position > 0"))
+            entries.replace_groups(folders.select("folder"), annotate_folders(serving, folders).where("position > 0"))
 
-    announcing = change_events(records).where(F.col("op") != DELETE)
-    folders = announcing.select(storage_folder(F.col("path")).alias("folder")).dropna()
-    return each_batch(folders, annotate, checkpoint_path)
+    announcing = change_events(records).where(F.col("op") != DELETE).withColumn("folder", storage_folder(F.col("path")))
+    return each_batch(announcing.dropna(subset="folder"), annotate, checkpoint_path)

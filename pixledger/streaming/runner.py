@@ -5,14 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixledger.session import passing_work
+from pixledger.sources.tables import Batch
 
-def each_batch(stream: DataFrame, action: Callable[[DataFrame, str], None], checkpoint: str) -> DataStreamWriter:
-    """A writer that hands the new or changed rows of each batch to ``action``, with a label for the batch.
 
-    After a stop the last batch can be handed over again, under the same label.
+def each_batch(stream: DataFrame, action: Callable[[DataFrame, Batch], None], checkpoint: str) -> DataStreamWriter:
+    """A writer that hands the new or changed rows of each batch to ``action``, with the batch's name.
+
+    After a stop the last batch can be handed over again, under the same name. The stream's part of that is the id
+    in its checkpoint, so no two streams share a name. The work folders of a batch are removed when it ends.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda rows, batch_id: action(rows, f"batch{batch_id}"))
+
+    def run(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with passing_work(rows.sparkSession):
+            action(rows, Batch(stream_id or checkpoint, number))
+
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
 def to_parquet(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

@@ -7,13 +7,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from pixledger.functions.times import MICROS_PER_SECOND, micros_between
 from pixledger.reports.uploads import uploaded_bytes
 from pixledger.session import checkpoint
-from pixledger.sources.tables import Table
+from pixledger.sources.tables import Batch, Table
 from pixledger.streaming.runner import each_batch
 
 _TALLIES = "attempts BIGINT, failed BIGINT, uploaded_bytes BIGINT"
 _STRETCH = f"session_start TIMESTAMP, session_end TIMESTAMP, {_TALLIES}"
 
 
+def _distinct(attempts: DataFrame) -> DataFrame:
+    """Drop repeated rows. The state keeps a SHA-256 of each row, not the row with its long error text."""
+    exact = (F.unix_micros(name).alias(name) if kind == "timestamp" else name for name, kind in attempts.dtypes)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+    return attempts.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
+
 def _tallies() -> list[Column]:
     return [
         F.count("*").alias("attempts"),
@@ -34,7 +41,7 @@ def track_throughput(
 ) -> DataStreamWriter:
     """Keep every sliding window current, over all runs together. A late row corrects its windows."""
     window = F.window("started_at", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    tallied = attempts.dropDuplicates().groupBy(window).agg(*_tallies())
+    tallied = _distinct(attempts).groupBy(window).agg(*_tallies())
     rates = tallied.withColumns(
         {
             "window_start": F.col("window.start"),
@@ -81,7 +88,7 @@ def track_sessions(
     """
     gap_micros = gap_seconds * MICROS_PER_SECOND
 
-    def update(changed_slots: DataFrame, _: str) -> None:
+    def update(changed_slots: DataFrame, _: Batch) -> None:
         changed = checkpoint(changed_slots)
         slots.merge(changed)
         runs = changed.select("run_id").distinct()
@@ -90,7 +97,7 @@ def track_sessions(
     started = F.unix_micros("started_at")
     slot = (started - F.pmod(started, F.lit(gap_micros))).alias("slot")
     tallied = (
-        attempts.dropDuplicates()
+        _distinct(attempts)
         .groupBy("run_id", slot)
         .agg(F.min("started_at").alias("session_start"), F.max("started_at").alias("session_end"), *_tallies())
     )

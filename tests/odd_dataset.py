@@ -161,6 +161,8 @@ def write_odd_dataset(data_dir: Path, seed: int = 0) -> None:
         "annotation_archive": _annotation_archive(random),
         "ready_outbox": _ready_outbox(random, log),
     }
+    listed_raw = [path for path, *_ in tables["raw_files"][5:]] + ["raw_data/good/removed since (1).jpg"]
+    tables["raw_listing"] = [(path, n * 7919 % 1009 * 2**32) for n, path in enumerate(listed_raw)]
     for name, table in tables.items():
         random.shuffle(table)
         add_to_table(data_dir, name, table[::2])

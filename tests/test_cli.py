@@ -60,11 +60,30 @@ def test_releases_go_from_raw_files_to_announcements(spark, tmp_path):
     served = files_under(tmp_path / "serving")
     one, two = (json.loads(served[f"version_{n}/train/train.json"])["annotation"]["data"] for n in (1, 2))
     assert (len(one), one[0]["Bucket"], len(two), two[0]["Bucket"]) == (6, "followed", 22, "shop")
-    announced = rows(spark.read.parquet(f"{tmp_path}/outbox/*"), "client_payload.folder_path")
+    announced = rows(spark.read.parquet(f"{tmp_path}/outbox/rows-*"), "client_payload.folder_path")
     assert announced == [("version_1",), ("version_2",)]
 
 
+def test_jobs_run_from_an_inventory_and_the_log_is_captured(spark, tmp_path):
+    write_files(tmp_path / "raw", numbered_images(good=20))
+    assert run("inventory --inventory inventory --raw raw") == 0
+    write_files(tmp_path / "raw", numbered_images(good=25))
+    commands = [
+        "build 4 --raw raw --staging staging --inventory inventory",
+        "init-log --log log",
+        "inventory --inventory inventory --staging staging",
+        "promote --staging staging --serving serving --log log --outbox outbox --inventory inventory",
+        "capture --log log --topic topic --state state",
+        "inventory --inventory inventory --serving serving",
+        "annotate --serving serving --topic topic --inventory inventory --bucket-name shop",
+        "build-next --raw raw --staging staging --serving serving --log log",
+    ]
+    assert [run(command) for command in commands] == [0] * len(commands)
+    assert [len(files_under(tmp_path / f"staging/split_ver_{n}")) for n in (4, 5)] == [20, 25]
+    assert b'"shop"' in (tmp_path / "serving/version_4/test/test.json").read_bytes()
+
+
 def test_query_shows_and_stores_its_result(spark, sample_dir, tmp_path, capsys):
     assert main(["query", "release_counts", "--data", sample_dir, "--output", "out"]) == 0
     assert "defective" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/out/results/release_counts/*").count() == 16
+    assert spark.read.parquet(f"{tmp_path}/out/results/release_counts/rows-*").count() == 16

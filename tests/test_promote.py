@@ -6,13 +6,16 @@ import pytest
 
 from pixledger.errors import ReleaseError
 from pixledger.operators.changes import change_events, latest_change_event
+from pixledger.operators.copies import verify_release_copies
 from pixledger.operators.splits import SplitSpec
 from pixledger.operators.versions import detect_new_release
-from pixledger.plans import promote
+from pixledger.plans import announce, promote
 from pixledger.plans.announce import emit_inserts
 from pixledger.plans.publish import publish_all_releases, published_releases
 from pixledger.queries import changes, promotion
-from pixledger.schemas import CHANGE_RECORDS, OBJECTS, VERSION_LOG
+from pixledger.schemas import CHANGE_RECORDS, LISTING, OBJECTS, VERSION_LOG
+from pixledger.sources import buckets
+from pixledger.sources.buckets import located
 from pixledger.sources.tables import Table
 from tests.support import (
     at,
@@ -96,6 +99,53 @@ def test_a_promotion_that_is_stopped_at_each_step_in_turn_publishes_once(stores,
     assert write_times(tmp_path) == written
 
 
+@pytest.mark.parametrize("step", ["emit_inserts", "_announce"])
+def test_an_interrupted_release_is_finished_before_a_newer_one_is_taken(stores, tmp_path, monkeypatch, step):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(promote, step, stop)
+        promote.promote_release(stores)
+    write_files(tmp_path / "staging" / "split_ver_3", RELEASE)
+    promote.resume_promotion(stores)
+    assert rows(change_events(stores.topic.read()), "lsn", "path") == [(1, "version_02/"), (2, "version_3/")]
+    assert rows(stores.outbox.read(), "client_payload.folder_path") == [("version_02",), ("version_3",)]
+
+
+def test_a_day_with_nothing_new_lists_no_release(spark, stores, monkeypatch):
+    stores.log.append(frame(spark, [("version_02/", at(), 1)], "path STRING, created_at TIMESTAMP, position BIGINT"))
+    announce.announce_logged_versions(stores.log.read(), stores.outbox)
+    monkeypatch.setattr(buckets, "list_objects", stop)
+    assert promote.promote_release(stores) is None
+
+
+def test_a_repair_leaves_the_annotation_documents_alone(stores, tmp_path):
+    write_files(tmp_path / "staging/split_ver_02", {"train/train.json": b"{}", "test/test.json": b"{}"})
+    write_files(tmp_path / "serving/version_02", {"train/train.json": b"the real one"})
+    promote.repair_release_copies(stores.staging, stores.serving)
+    assert files_under(tmp_path / "serving/version_02") == RELEASE | {"train/train.json": b"the real one"}
+
+
+def test_two_files_that_cannot_be_read_are_not_taken_for_equal(spark, tmp_path):
+    sides = (located(frame(spark, [(key, 5, at())], LISTING), str(tmp_path)) for key in ("split_ver_1/a", "version_1/a"))
+    assert rows(verify_release_copies(*sides), "name", "problem") == [("a", "unreadable")]
+
+
+def test_a_release_with_a_failed_upload_is_published_only_after_a_restart(spark, tmp_path):
+    stores, whole = promote.Stores.create_under(spark, str(tmp_path)), SplitSpec(ratios=(1.0,))
+    unusable = {"raw_data/defective/locked (1).jpg": None, "raw_data/defective/nameless.jpg": jpeg()}
+    arguments = raw_files(spark, numbered_images(good=10) | unusable), stores, str(tmp_path / "cuts"), whole
+    obstacles = [tmp_path / f"staging/split_ver_1/{split}/good/good_00000003.jpg" for split in ("train", "test")]
+    for directory in obstacles:
+        directory.mkdir(parents=True)
+    with pytest.raises(ReleaseError, match="failed uploads of release 1: 1"):
+        publish_all_releases(*arguments)
+    assert stores.log.read().isEmpty() and stores.outbox.is_new() and not files_under(tmp_path / "serving")
+
+    for directory in obstacles:
+        directory.rmdir()
+    publish_all_releases(*arguments)
+    assert rows(published_releases(stores), "entries", "log_rows", "ready_events") == [(10, 1, 1)]
+
+
 def test_a_failed_copy_stops_the_job_before_anything_is_logged(stores, tmp_path):
     write_files(tmp_path, {"serving/version_02/train": b"a file where a directory is needed"})
     for job in (promote.promote_release, promote.promote_skipped_releases):
@@ -130,12 +180,20 @@ def test_skipped_releases_are_copied_and_logged_in_version_order(stores, tmp_pat
     assert files_under(tmp_path / "serving") == expected | {"version_10/a": b"10", "version_2/a": b"2"}
 
 
-def test_an_emitted_insert_comes_after_everything_on_the_topic(spark, tmp_path):
+def test_an_emitted_insert_comes_after_everything_on_the_topic(spark, tmp_path, monkeypatch):
     earlier = frame(spark, [record(70, event("c", 9, 5000, "old/"))], CHANGE_RECORDS)
     topic = Table(spark, str(tmp_path), CHANGE_RECORDS, base=earlier)
     emit_inserts(topic, frame(spark, [(4, "new/", at())], VERSION_LOG))
     assert rows(latest_change_event(change_events(topic.read()))) == [(4, "new/", "c", 5001, 0, 71)]
 
+    with monkeypatch.context() as patch:
+        patch.setattr(announce, "parse_change_events", stop)
+        emit_inserts(topic, frame(spark, [(5, "unparsed/", at())], VERSION_LOG))
+    topic.append(frame(spark, [(record(90, event("c", 9, 7000, "foreign/")))], CHANGE_RECORDS))
+    emit_inserts(topic, frame(spark, [(6, "last/", at())], VERSION_LOG))
+    numbers = [(5000, 70), (5001, 71), (5002, 72), (7000, 90), (7001, 91)]
+    assert rows(change_events(topic.read()), "lsn", "record_offset") == numbers
+
 
 @pytest.mark.parametrize(
     "job",
@@ -156,9 +214,9 @@ def test_a_second_run_of_a_catch_up_job_writes_nothing(spark, odd_dir, tmp_path,
 def test_ready_events_are_appended_once_and_rows_without_a_folder_are_reported(spark, odd_dir, tmp_path, caplog):
     announced = rows(promotion.ready_events(spark, odd_dir, str(tmp_path)), "folder_path")
     assert "log rows without a folder: 8" in caplog.text
-    assert spark.read.parquet(f"{tmp_path}/rejected_log_rows/*").count() == 8
+    assert spark.read.parquet(f"{tmp_path}/rejected_log_rows/rows-*").count() == 8
     assert promotion.ready_events(spark, odd_dir, str(tmp_path)).isEmpty()
-    assert announced == rows(spark.read.parquet(f"{tmp_path}/ready_outbox/*"), "client_payload.folder_path")
+    assert announced == rows(spark.read.parquet(f"{tmp_path}/ready_outbox/rows-*"), "client_payload.folder_path")
 
 
 def test_publishing_goes_on_after_a_stop_and_files_keep_their_split(spark, tmp_path, monkeypatch):

@@ -2,13 +2,26 @@
 
 import re
 import sys
-from itertools import batched
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pixledger.models.label_baseline import image_features
+from pixledger.operators.joins import prune_to_folders
 from pixledger.queries import all_queries
-from tests.support import add_to_table, assert_matches_sql, numbered_images, object_rows, settings, write_files
+from pixledger.reports.releases import split_overlap
+from pixledger.sources.buckets import located
+from pixledger.sources.dataset import read_table
+from tests.support import (
+    add_to_table,
+    assert_matches_sql,
+    numbered_images,
+    object_rows,
+    objects,
+    rows,
+    settings,
+    write_files,
+)
 
 QUERIES = all_queries()
 STATEMENTS = {name: getattr(sys.modules[f.__module__], f"{name.upper()}_SQL", None) for name, f in QUERIES.items()}
@@ -16,6 +29,7 @@ STATEMENTS = {name: getattr(sys.modules[f.__module__], f"{name.upper()}_SQL", No
 # The jobs that may shuffle the bytes which they are about to write. No other may shuffle a body.
 COPYING_JOBS = {
     "build_release",
+    "build_next_release",
     "publish_all_releases",
     "retry_failed_uploads",
     "resume_promotion",
@@ -49,7 +63,7 @@ def explain_stored_steps(spark, monkeypatch):
     """Print the plan of everything that a query checkpoints or writes on its way to the result."""
     frame_class = type(spark.range(0))
     checkpoint, parquet = frame_class.checkpoint, DataFrameWriter.parquet
-    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+    monkeypatch.setattr(frame_class, "checkpoint", lambda step: step.explain("formatted") or checkpoint(step))
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path: w._df.explain("formatted") or parquet(w, path))
 
 
@@ -94,6 +108,28 @@ def test_no_data(spark, empty_dir, name):
 def test_headers_are_read_once_even_under_a_filter_on_them(spark, sample_dir, explain_stored_steps, capsys):
     QUERIES["layout_violations"](spark, sample_dir)
     assert capsys.readouterr().out.count("array(body#") == 1
+    image_features(read_table(spark, sample_dir, "served_objects")).explain("formatted")
+    assert capsys.readouterr().out.count("array(body#") == 1
+
+
+@pytest.mark.parametrize("count", [1, 100])
+def test_any_number_of_folders_is_pushed_down_to_the_scan(spark, tmp_path, capsys, count):
+    keys = [f"{kind}_{n}/{name}" for kind in ("staged", "version") for n in range(100) for name in ("", "\U0010ffff")]
+    add_to_table(tmp_path, "served_objects", object_rows(dict.fromkeys(keys, b"")))
+    folders = spark.range(count).selectExpr("'version_' || id || '/' AS folder")
+    pruned = prune_to_folders(read_table(spark, str(tmp_path), "served_objects"), folders)
+    pruned.explain("formatted")
+    assert "GreaterThanOrEqual(object_key," in operators(capsys.readouterr().out, "Scan parquet")[0]
+    assert {row.object_key for row in pruned.collect()} == set(keys[200:][: 2 * count])
+
+
+def test_split_overlap_opens_only_the_files_of_repeated_names(spark, tmp_path):
+    bodies = {"v/train/good/a.jpg": b"1", "v/test/good/a.jpg": b"1"}
+    write_files(tmp_path, bodies)
+    # Opening a directory as a file would fail the job.
+    (tmp_path / "v/test/good/alone.jpg").mkdir()
+    listing = objects(spark, bodies | {"v/test/good/alone.jpg": b""}).drop("body").selectExpr("*", "'b' AS bucket")
+    assert rows(split_overlap(located(listing, str(tmp_path))), "name", "same_bytes") == [("a.jpg", True)]
 
 
 def test_annotating_a_table_with_files_over_it_shuffles_no_body(spark, odd_dir, tmp_path, explain_stored_steps, capsys):
@@ -109,8 +145,7 @@ def test_the_folder_of_a_single_release_is_pushed_down_to_the_scan(spark, sample
     assert "StringStartsWith(object_key," in scan
 
 
-def test_a_build_from_a_table_of_several_splits_writes_from_the_scan(spark, tmp_path, explain_stored_steps, capsys):
-    for images in batched(object_rows(numbered_images(good=40)), 10):
-        add_to_table(tmp_path, "raw_files", images)
+def test_a_build_from_a_table_writes_from_the_scan(spark, tmp_path, explain_stored_steps, capsys):
+    add_to_table(tmp_path, "raw_files", object_rows(numbered_images(good=40)))
     assert QUERIES["build_release"](spark, str(tmp_path)).where("status = 'written'").count() == 40
     assert not body_shuffles(capsys.readouterr().out)

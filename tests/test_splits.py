@@ -1,6 +1,7 @@
 """Slices and splits: exact counts, stability, and agreement with a shuffle in memory."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -92,10 +93,11 @@ def test_permutation_split_gives_the_well_known_result_for_ten_items(spark):
     assert rows(plan.where("split = 'test'"), "file_path") == [(f"raw_data/good/0000{n}.jpg",) for n in (1, 8)]
 
 
-def test_original_releases_of_odd_data(spark, odd_dir):
-    listed = run_sql(STRATIFIED_SPLIT_SQL, odd_dir).to_pylist()
-    plan = {}
+def test_original_releases_follow_the_saved_listing(spark, odd_dir):
+    listed = run_sql("SELECT file_path FROM raw_listing ORDER BY list_position", odd_dir)[0].to_pylist()
+    present, plan = set(run_sql("SELECT file_path FROM raw_files", odd_dir)[0].to_pylist()), {}
     for name in ("good", "defective"):
-        plan |= split_in_memory(sorted(row["file_path"] for row in listed if row["class"] == name))
-    expected = [(n, path, first, split) for path, (first, split) in plan.items() if first for n in range(first, 5)]
-    assert rows(reproduce_original_split(spark, odd_dir), "release", "file_path", "slice", "split") == sorted(expected)
+        plan |= split_in_memory([path for path in listed if re.fullmatch(rf"raw_data/{name}/[^/]*\.jpg", path)])
+    members = [(path, first, split, path in present) for path, (first, split) in plan.items() if first]
+    expected = sorted((release, *member) for member in members for release in range(member[1], 5))
+    assert rows(reproduce_original_split(spark, odd_dir), "release", "file_path", "slice", "split", "present") == expected

@@ -1,24 +1,33 @@
 """Files, buckets, tables, the version log and the topic."""
 
 import hashlib
+import json
+import sys
+from functools import partial
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pixledger.operators.changes import change_events
+from pixledger.plans import capture
+from pixledger.plans.inventory import read_inventory, take_inventory
 from pixledger.schemas import CHANGE_RECORDS, LISTING
 from pixledger.sinks.objects import write_objects
 from pixledger.sources.buckets import Bucket, located, read_raw_files
 from pixledger.sources.contents import content_hashes, has_content, read_objects, with_header
-from pixledger.sources.files import FileTree, for_each_file, key_of_path, path_of_key
-from pixledger.sources.tables import Table
+from pixledger.sources.documents import read_document_entries
+from pixledger.sources.files import FileTree, as_uri, for_each_file, key_of_path, path_of_key
+from pixledger.sources.tables import Batch, Table
 from pixledger.sources.topic import from_kafka_columns, to_kafka_columns
 from pixledger.sources.version_log import FileLog, JdbcLog
+from pixledger.streaming.runner import drain, to_parquet
 from tests.odd_dataset import NAMES
-from tests.support import at, files_under, frame, jpeg, jpeg_segment, objects, record, rows, write_files
+from tests.support import at, event, files_under, frame, jpeg, jpeg_segment, objects, record, rows, write_files
 
 PAIRS = "k INT, v STRING"
 ENTRIES = "path STRING, created_at TIMESTAMP, position BIGINT"
@@ -81,6 +90,83 @@ def test_a_store_that_is_not_a_local_disk(tmp_path):
     assert for_each_file(remote.read, ["copied", "absent"], ["mock:///"]) == [b"abc", None]
 
 
+def test_an_object_store_keeps_every_key_as_it_is():
+    remote, keys = FileTree("mock:///"), ["_$~notes", "_$=x", "é" * 200, "version_1/"]
+    for key in keys:
+        remote.write(key, [b""])
+    remote.copy("version_2/", remote, "version_1/")
+    listed = (entry for directory in ("", "version_1", "version_2") for entry in remote.children(directory))
+    assert {entry.path for entry in listed if not entry.is_directory} == {*keys, "version_2/"}
+    assert [remote.read(key) for key in (*keys, "absent/")] == [b"", b"", b"", b"", None]
+    with pytest.raises(OSError, match="marker with content"):
+        remote.write("version_3/", [b"content"])
+
+
+@pytest.mark.parametrize("root", ["mock:///", None])
+def test_a_write_that_breaks_off_leaves_the_old_content(tmp_path, root):
+    def chunks():
+        yield b"{cut"
+        raise RuntimeError("a part is gone")
+
+    tree = FileTree(root or str(tmp_path))
+    tree.write("train.json", [b"{}"])
+    with pytest.raises(RuntimeError):
+        tree.write("train.json", chunks())
+    assert [(entry.path, tree.read(entry.path)) for entry in tree.children("")] == [("train.json", b"{}")]
+
+
+def test_a_plain_path_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./stores", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        assert as_uri("/stores/staging") == "viewfs://cluster/stores/staging"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+    assert as_uri("/stores/staging") == "file:/stores/staging"
+
+
+def test_the_task_that_lists_a_flat_directory_leaves_measuring_to_all_tasks(spark, tmp_path):
+    write_files(tmp_path, {f"raw_data/good/{n}": bytes(n) for n in range(60)})
+    assert {entry.size for entry in FileTree(str(tmp_path)).children("raw_data/good")} == {None}
+    listed = read_raw_files(spark, str(tmp_path))
+    assert rows(listed, "size_bytes") == [(n,) for n in range(60)] and len(listed.inputFiles()) == 3
+
+
+def test_first_objects_are_the_smallest_keys_of_a_full_listing(spark, tmp_path):
+    keys = [f"v{n}/{name}" for n, first in enumerate(sorted(NAMES)) for name in NAMES if name >= first]
+    keys += ["v/a.b", "v/a/b", "vv/a/b/c", "vv/a0", f"v{'é' * 200}/a", "other/a", "v_root"]
+    write_objects(objects(spark, dict.fromkeys(keys, b"12")), str(tmp_path))
+    (tmp_path / "vv/0 empty").mkdir()
+    bucket = Bucket(spark, "b", str(tmp_path))
+    listed = reversed(rows(bucket.objects().where("object_key LIKE 'v%/%'").drop("location")))
+    assert rows(bucket.first_objects("v")) == sorted({row[0].partition("/")[0]: row for row in listed}.values())
+
+
+def test_an_inventory_lists_every_key_and_outlasts_a_failed_listing(spark, tmp_path):
+    write_objects(objects(spark, {"top": b"1", "v/": b"", "v/_x/.y": b"12"}, at(1.9)), f"{tmp_path}/a", keep_times=True)
+    assert rows(take_inventory(spark, {"one": f"{tmp_path}/a"}, f"{tmp_path}/inventory")) == [
+        ("one", "top", None, 1, at(1), False),
+        ("one", "v/", "v/", 0, at(1), True),
+        ("one", "v/_x/.y", "v/", 2, at(1), False),
+    ]
+    with pytest.raises(FileNotFoundError):
+        take_inventory(spark, {"one": f"{tmp_path}/mistyped"}, f"{tmp_path}/inventory")
+    write_files(tmp_path / "a", {"v/later": b""})
+    bucket = Bucket(spark, "one", f"{tmp_path}/a", inventory=read_inventory(spark, f"{tmp_path}/inventory", "one"))
+    assert rows(read_objects(bucket.objects("v/")), "object_key", "body") == [("v/", b""), ("v/_x/.y", b"12")]
+
+
+def test_documents_of_any_layout_are_read_and_broken_ones_refused(spark, tmp_path):
+    document = {"ver_Info": "v/", "annotation": {"data": [{"FilePath": "a"}, {"FilePath": "b"}]}}
+    write_files(tmp_path / "whole", {f"{n}.json": json.dumps(document, indent=n).encode() for n in (None, 2, 4)})
+    assert rows(read_document_entries(spark, f"{tmp_path}/whole/*"), "FilePath") == [("a",)] * 3 + [("b",)] * 3
+    for broken in (b"{}", json.dumps(document).encode()[:-9]):
+        write_files(tmp_path, {"broken.json": broken})
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_document_entries(spark, f"{tmp_path}/broken.json").collect()
+
+
 def test_reading_a_report_does_not_write_again(spark, tmp_path):
     report, _ = write_objects(objects(spark, {"a": b"first"}), str(tmp_path))
     write_files(tmp_path, {"a": b"later"})
@@ -122,15 +208,58 @@ def test_raw_directories_are_listed_with_their_hidden_and_empty_files(spark, tmp
     assert dict(listed) == {path: len(body) for path, body in bodies.items()}
 
 
-def test_appends_add_to_the_base_and_a_replayed_label_adds_nothing(spark, tmp_path):
+def test_appends_add_to_the_base_and_only_a_streams_own_replayed_batch_adds_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIRS, base=frame(spark, [(1, "base")], PAIRS))
     before = table.read()
-    for label, k in [("a", 2), ("a", 2), ("b", 3)]:
-        assert rows(table.append(frame(spark, [(k, label)], PAIRS), label)) == [(k, label)]
-    assert rows(table.read()) == [(1, "base"), (2, "a"), (3, "b")]
+    for stream, k in [("a", 2), ("a", 2), ("b", 2), ("a", 2), ("b", 3)]:
+        assert rows(table.append(frame(spark, [(k, stream)], PAIRS), Batch(stream, k))) == [(k, stream)]
+    assert rows(table.read()) == [(1, "base"), (2, "a"), (2, "b"), (3, "b")]
     assert rows(before) == [(1, "base")]
 
 
+def test_fifty_appends_take_no_more_requests_each_and_leave_few_folders(spark, tmp_path, monkeypatch):
+    table, requests = Table(spark, str(tmp_path), PAIRS, cluster_by=["k"]), [0] * 50
+
+    def counted(method):
+        def call(*arguments):
+            requests[step] += 1
+            return method(*arguments)
+
+        return call
+
+    for name in ("children", "exists", "open", "write"):
+        monkeypatch.setattr(FileTree, name, counted(getattr(FileTree, name)))
+    for step in range(50):
+        table.append(spark.sql(f"SELECT {step} AS k, 'v' AS v"), Batch("stream", step))
+        stored = table.read()
+    assert max(requests) == requests[0]
+    assert rows(stored, "k") == [(k,) for k in range(50)]
+    assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == 8
+
+
+@pytest.mark.parametrize("replaced", [False, True])
+def test_the_stream_of_a_table_holds_what_a_read_does(spark, tmp_path, replaced):
+    schema = "k INT, at TIMESTAMP"
+    table = Table(spark, str(tmp_path / "table"), schema, base=frame(spark, [(0, at(0.5))], schema))
+    table.append(frame(spark, [(1, None)], schema))
+    if replaced:
+        table.replace(frame(spark, [(2, at(2))], schema))
+    frame(spark, [(3, at())], schema).write.parquet(str(tmp_path / "table/rows-uncommitted"))
+    for k in (4, 5):
+        table.append(frame(spark, [(k, at(k))], schema))
+        drain(to_parquet(table.stream(), str(tmp_path / "copy"), str(tmp_path / "checkpoint")))
+        assert rows(spark.read.parquet(str(tmp_path / "copy"))) == rows(table.read())
+
+
+def test_a_commit_counts_even_if_the_writer_stopped_before_pointing_to_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS)
+    table.append(frame(spark, [(1, "a")], PAIRS))
+    pointer = (tmp_path / "latest.json").read_bytes()
+    table.append(frame(spark, [(2, "b")], PAIRS))
+    write_files(tmp_path, {"latest.json": pointer})
+    assert rows(table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_merges_insert_update_and_delete_also_across_a_rewrite(spark, tmp_path):
     table, expected = Table(spark, str(tmp_path), PAIRS, key=["k"]), {}
     for step in range(19):
@@ -139,13 +268,13 @@ def test_merges_insert_update_and_delete_also_across_a_rewrite(spark, tmp_path):
         expected = {k: v for k, v in (expected | changes).items() if v}
         if step in (3, 18):
             assert dict(rows(table.read())) == expected
-    assert len(list(tmp_path.glob("*-full"))) == 2
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
 
 
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIRS, key=["k"])
     table.replace(frame(spark, [(1, "old")], PAIRS))
-    frame(spark, [(1, "unmarked")], PAIRS).write.parquet(str(tmp_path / "0000000002-full"))
+    frame(spark, [(1, "unmarked")], PAIRS).write.parquet(str(tmp_path / "rows-uncommitted"))
     with pytest.raises(PySparkException):
         table.merge(spark.range(4).selectExpr("int(id) AS k", "if(id < 3, 'new', raise_error('stop')) AS v"))
     assert rows(table.read()) == [(1, "old")]
@@ -179,6 +308,21 @@ def test_a_log_numbers_its_rows_in_the_given_order(spark, empty_log):
     assert rows(empty_log.read()) == [(1, "버전/", at(1)), (2, "b/", at(2)), (3, "c/", None)]
 
 
+def test_a_live_log_is_captured_once_even_across_a_stop(spark, empty_log, tmp_path, monkeypatch):
+    earlier = frame(spark, [record(70, event("c", 1, 5000, "old/"))], CHANGE_RECORDS)
+    topic = Table(spark, str(tmp_path / "topic"), CHANGE_RECORDS, base=earlier)
+    run, publish = partial(capture.capture_new_rows, empty_log, topic, str(tmp_path / "state")), capture.publish_changes
+    empty_log.append(frame(spark, [("a/", at(), 1)], ENTRIES))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(capture, "publish_changes", lambda *arguments: (publish(*arguments), sys.exit()))
+        run()
+    empty_log.append(frame(spark, [("b/", None, 1)], ENTRIES))
+    run()
+    run()
+    events = rows(change_events(topic.read()), "lsn", "record_offset", "op", "path")
+    assert events == [(5000, 70, "c", "old/"), (5001, 71, "r", "a/"), (5002, 72, "c", "b/")]
+
+
 def test_records_map_to_and_from_the_columns_of_the_kafka_connector(spark):
     place = "topic STRING, partition INT, offset BIGINT"
     kafka = f"key BINARY, value BINARY, {place}, timestamp TIMESTAMP, timestampType INT"

@@ -7,12 +7,16 @@ from shutil import copy
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pixledger.operators.changes import change_events, latest_change_event
+from pixledger.plans.annotate import annotate_version
 from pixledger.queries import streams
-from pixledger.schemas import CHANGE_RECORDS, DATASET_TABLES
+from pixledger.schemas import CHANGE_RECORDS, DATASET_TABLES, VERSION_LOG
+from pixledger.session import checkpoint_as_table
 from pixledger.sources.buckets import Bucket
+from pixledger.sources.dataset import stream_table
 from pixledger.sources.tables import Table
-from pixledger.streaming.changes import annotate_announced, entries_table
-from pixledger.streaming.runner import drain
+from pixledger.streaming.changes import annotate_announced, capture_log, entries_table
+from pixledger.streaming.runner import drain, each_batch
 from tests.support import (
     add_to_table,
     assert_matches_sql,
@@ -116,3 +120,49 @@ def test_a_folder_that_is_announced_again_gets_the_entries_of_its_present_files(
         (tmp_path / "serving" / key).unlink()
     documents = {key: json.loads(text)["annotation"]["data"] for key, text in files_under(tmp_path / "serving").items()}
     assert {key: len(data) for key, data in documents.items()} == {"v/train/train.json": 0, "v/test/test.json": 1}
+
+
+@pytest.mark.parametrize("bodies", [{"notes.txt": b"", "train/train.json": b"old"}, {"test/good/a.jpg": jpeg()}])
+def test_stream_and_batch_write_the_same_documents(spark, tmp_path, bodies):
+    write_files(tmp_path / "serving/b", bodies)
+    serving = Bucket(spark, "serving", str(tmp_path / "serving"))
+    records = frame(spark, [record(0, event("c", 1, 1, "b/")), record(1, event("u", 1, 2, "/b"))], CHANGE_RECORDS)
+    topic = Table(spark, str(tmp_path / "topic"), CHANGE_RECORDS, base=records)
+    drain(annotate_announced(topic.stream(), serving, entries_table(spark, f"{tmp_path}/e"), f"{tmp_path}/checkpoint"))
+    streamed = files_under(tmp_path / "serving")
+    annotate_version(serving, "/b")
+    assert streamed == files_under(tmp_path / "serving") and b'"/b"' in streamed["b/test/test.json"]
+
+
+def test_two_streams_append_to_one_table_and_leave_no_work_folder(spark, tmp_path):
+    table, work_files = Table(spark, str(tmp_path / "table"), VERSION_LOG), []
+
+    def append(log_rows, batch):
+        stored = checkpoint_as_table(log_rows)
+        work_files.extend(stored.inputFiles())
+        table.append(stored, batch)
+
+    for name in ("first", "second"):
+        add_to_table(tmp_path / name, "folder_log", [(1, name, None)])
+        drain(each_batch(stream_table(spark, f"{tmp_path}/{name}", "folder_log"), append, f"{tmp_path}/{name}/state"))
+    assert rows(table.read(), "path") == [("first",), ("second",)]
+    assert work_files and not any(Path(path.removeprefix("file:")).parent.exists() for path in work_files)
+
+
+def test_a_captured_stream_is_numbered_after_what_the_topic_holds(spark, tmp_path):
+    earlier = frame(spark, [record(1, event("c", 9, 5000, "old/"))], CHANGE_RECORDS)
+    topic = Table(spark, str(tmp_path / "topic"), CHANGE_RECORDS, base=earlier)
+    add_to_table(tmp_path, "folder_log", [(1, "new/", None)])
+    drain(capture_log(stream_table(spark, str(tmp_path), "folder_log"), topic, str(tmp_path / "checkpoint")))
+    assert rows(latest_change_event(change_events(topic.read()))) == [(1, "new/", "c", 5001, 0, 2)]
+
+
+def test_the_mirror_quarantines_exactly_the_malformed_records(spark, tmp_path):
+    whole = event("c", 1, 1, "v/")
+    # These are corrupted on purpose, to close or reopen whatever a parser may have put around the text.
+    endings = [b',null],"closed":true} junk', b',null],"x":[1', b"]}", b",{}", b" x"]
+    malformed = [b"", b"\xff", whole[:-1], b'null],"items":[' + whole, *(whole + ending for ending in endings)]
+    records = [record(offset, value) for offset, value in enumerate([*malformed, None, b" " + whole + b"\n"])]
+    add_to_table(tmp_path, "change_records", records)
+    assert rows(streams.stream_log_mirror(spark, str(tmp_path), f"{tmp_path}/output")) == [(1, "v/", None, 1)]
+    assert rows(spark.read.parquet(f"{tmp_path}/output/rejected_records")) == records[: len(malformed)]
