@@ -29,7 +29,7 @@ _COMPARISON = """old_fingerprint STRING, new_fingerprint STRING, likeness DOUBLE
 def paragraph_digests(text: str) -> list[int]:
     """A 64-bit digest of each paragraph. Every repeat of a paragraph has a digest of its own."""
     counts = Counter(filter(None, map(str.strip, text.split("\n"))))
-    return [xxhash.xxh3_64_intdigest(line.encode(), repeat) for line, times in counts.items() for repeat in range(times)]
+    return [xxhash.xxh3_64_intdigest(line.encode(), seed) for line, times in counts.items() for seed in range(times)]
 
 
 def _digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -81,7 +81,8 @@ class KDTree:
             nearer = np.argmin([self._metric.to_box(queries, child.low, child.high) for child in node.children], axis=0)
             for side, child in enumerate(node.children):
                 going = nearer == side
-                limits[going] = self._first_limits(child, queries[going], None if own_ids is None else own_ids[going], k)
+                their_ids = None if own_ids is None else own_ids[going]
+                limits[going] = self._first_limits(child, queries[going], their_ids, k)
         elif not node.children and node.rows.stop - node.rows.start >= k:
             limits = np.partition(self._distances(node, queries, own_ids), k - 1, axis=1)[:, k - 1]
         return limits

@@ -147,7 +147,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, *, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
     """Join the pieces of ``pack_documents`` into ``sequence_id``, ``n_tokens``, ``piece_offsets`` and ``token_ids``.
 
-    A sequence is padded to the capacity unless its length is a power of two already.
+    A sequence is padded to the capacity unless its length is a power of two already. Store the pieces first:
+    which pieces share a sequence follows the order of the input, and a task that is run again may see another one.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))

@@ -33,7 +33,8 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     if "int" not in vectors.schema["vector"].dataType.simpleString():
         raise TypeError(f"{vector_col} must hold arrays of integers; see quantize")
-    return vectors.where(F.isnotnull("id") & ~F.exists("vector", F.isnull)).withColumn("hash", F.xxhash64("id", "vector"))
+    whole = vectors.where(F.isnotnull("id") & ~F.exists("vector", F.isnull))
+    return whole.withColumn("hash", F.xxhash64("id", "vector"))
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

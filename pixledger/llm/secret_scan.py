@@ -21,7 +21,7 @@ from pixledger.llm.secret_rules import DEFAULT_RULES, Rule
 _FOLDED = bytes(range(256)).lower().translate(bytes.maketrans(string.hexdigits.encode(), b"0" * len(string.hexdigits)))
 
 _SECRETS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, secret_start BIGINT>>"
-_ARROW_SECRETS = pa.list_(pa.struct({"kind": pa.string(), **dict.fromkeys(("start", "end", "secret_start"), pa.int64())}))
+_SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "secret_start": pa.int64()})
 
 
 class Secret(NamedTuple):
@@ -82,7 +82,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, *, text
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(map(Scanner(rules).find, texts.to_pylist()), _ARROW_SECRETS)
+        return pa.array(map(Scanner(rules).find, texts.to_pylist()), pa.list_(_SECRET))
 
     return docs.withColumn("secrets", sliced_udf(scan, _SECRETS)(text_or_empty(text_col)))
 

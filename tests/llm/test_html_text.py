@@ -10,7 +10,7 @@ from pixledger.llm.html_text import extract_text, render
 from tests.support import frame, rows
 
 RENDERINGS = {
-    "<h1>Title</h1><p>one\n  two<p>three<br>four</p><div>a</div><div>b</div>": "Title\n\none two\n\nthree\nfour\n\na\nb",
+    "<h1>Top</h1><p>one\n  two<p>three<br>four</p><div>a</div><div>b</div>": "Top\n\none two\n\nthree\nfour\n\na\nb",
     "a<b>b</b> <i> c </i> d<br><br>e": "ab c d\n\ne",
     "<p><b>open<br><p>next</p>tail</p>end": "open\n\nnext\n\ntail\n\nend",
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",

@@ -21,7 +21,8 @@ TRAINING = [(prose((lang, n), 5 + n % 60, letters), lang) for lang, letters in L
 @pytest.fixture(scope="module")
 def identifier(spark):
     odd = [(None, "one"), ("123", "digits"), ("unlabelled", None)]
-    return fit_language_identifier(frame(spark, [(*row, 1, 2) for row in TRAINING + odd], f"{LABELLED}, key INT, spared INT"))
+    docs = frame(spark, [(*row, 1, 2) for row in TRAINING + odd], f"{LABELLED}, key INT, spared INT")
+    return fit_language_identifier(docs)
 
 
 def entropy_by_the_book(training: list[str], text: str) -> float:
@@ -68,7 +69,8 @@ def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, id
 
 
 def test_odd_and_repeated_rows_and_a_clashing_column(spark, identifier):
-    docs = frame(spark, [(text, "old") for text in [*ODD_TEXTS, "12 + 3", "\u0301"] * 2], "text STRING, language STRING")
+    texts = [*ODD_TEXTS, "12 + 3", "\u0301"] * 2
+    docs = frame(spark, [(text, "old") for text in texts], "text STRING, language STRING")
     predicted = identifier.predict(docs).collect()
     assert len(predicted) == 2 * len(set(predicted)) == docs.count()
     for row in predicted:

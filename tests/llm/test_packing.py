@@ -56,7 +56,8 @@ def test_pieces_give_back_the_tokenizers_ids_and_fill_their_sequences(spark, cap
     for text, own in zip(texts, by_document, strict=True):
         expected = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert ids_of(b"".join(piece.token_ids for piece in own)) == expected
-        assert all(ids_of(p.token_ids) == expected[p.start :][: p.length] and p.doc_tokens == len(expected) for p in own)
+        assert all(ids_of(piece.token_ids) == expected[piece.start :][: piece.length] for piece in own)
+        assert {piece.doc_tokens for piece in own} == {len(expected)}
 
     in_sequence = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
     sequences = [list(own) for _, own in groupby(in_sequence, lambda piece: piece.sequence_id)]

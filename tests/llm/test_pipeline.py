@@ -30,7 +30,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         204: " ".join(clean[79].split()[:60]),
     }
     labels = [(n, 1) for n in range(60)] + [(n, 0) for n in (*range(100, 130), *range(300, 330))]
-    texts = [*clean.items(), (5, clean[5]), *junk.items(), *planted.items(), *((n, [None, ""][n % 2]) for n in range(300, 330))]
+    blank = [(n, [None, ""][n % 2]) for n in range(300, 330)]
+    texts = [*clean.items(), (5, clean[5]), *junk.items(), *planted.items(), *blank]
     data_dir = write_corpus(tmp_path, texts, labels)
 
     results = [spark.read.parquet(f"{data_dir}/documents.parquet")]

@@ -21,10 +21,10 @@ def sample_text(number: int) -> str:
 
 
 def test_statistics_of_a_small_text():
-    found = {name: values[1] for name, values in text_statistics(pa.array(["x", "Go on.\n\nGo on.\né #1", "y"])).items()}
+    found = text_statistics(pa.array(["x", "Go on.\n\nGo on.\né #1", "y"]))
     expected = {"characters": 19, "words": 6, "lines": 3, "upper_share": 2 / 19, "symbol_share": 1 / 19}
     expected |= {"repeated_word_share": 2 / 6, "repeated_line_share": 1 / 3, "finished_line_share": 2 / 3}
-    assert {name: found[name] for name in expected} == pytest.approx(expected)
+    assert {name: found[name][1] for name in expected} == pytest.approx(expected)
 
 
 def test_statistics_are_finite_and_do_not_depend_on_neighbouring_texts():

@@ -69,7 +69,8 @@ def test_decoded_texts_are_the_documents(spark, sample_dir, texts):
 
 
 def test_sequences_hold_little_padding(spark, medium_dir):
-    tokens, sequences = queries.packed_pieces(spark, medium_dir).agg(F.sum("length"), F.countDistinct("sequence_id")).first()
+    pieces = queries.packed_pieces(spark, medium_dir)
+    tokens, sequences = pieces.agg(F.sum("length"), F.countDistinct("sequence_id")).first()
     assert 0.99 < tokens / sequences / 1024 <= 1
 
 
