@@ -4,6 +4,8 @@ Junk goes first, so that the costlier steps see less. Whole copies go before rep
 leave their stumps behind. Secrets are redacted once the text is final, and the rest is packed.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from pixledger.llm.quality import fit_quality_classifier
 from pixledger.llm.queries import QUALITY_THRESHOLD, read_corpus_table
 from pixledger.llm.secret_scan import redact_secrets
 from pixledger.llm.substring_dedup import remove_repeated_passages
-from pixledger.session import checkpoint_as_table
+from pixledger.session import checkpoint_as_table, start_session
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -83,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(start_session(), args.corpus).write.parquet(args.output)
