@@ -103,8 +103,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _build_next(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage the next release: a served one with its splits unchanged, and the raw images that it lacks."""
-    stores = _serving(spark, args), _staging(spark, args), _log(spark, args.log).read()
-    release = next_release.build_next_release(_raw_files(spark, args), *stores, base_path=args.base, version=args.version)
+    stores = _raw_files(spark, args), _serving(spark, args), _staging(spark, args), _log(spark, args.log).read()
+    release = next_release.build_next_release(*stores, base_path=args.base, version=args.version)
     return release.images.groupBy("version", "origin", "split", "ok").count()
 
 

@@ -17,7 +17,8 @@ _EARLY_MICROS = MICROS_PER_SECOND
 
 def arrivals_table(spark: SparkSession, path: str) -> Table:
     """Both sides so far: log rows, which have an ``id``, and announcements, which have none."""
-    return Table(spark, path, "folder_path STRING, at_micros BIGINT, id BIGINT, path STRING", cluster_by=["folder_path"])
+    schema = "folder_path STRING, at_micros BIGINT, id BIGINT, path STRING"
+    return Table(spark, path, schema, cluster_by=["folder_path"])
 
 
 def matches_table(spark: SparkSession, path: str) -> Table:

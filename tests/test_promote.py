@@ -125,7 +125,8 @@ def test_a_repair_leaves_the_annotation_documents_alone(stores, tmp_path):
 
 
 def test_two_files_that_cannot_be_read_are_not_taken_for_equal(spark, tmp_path):
-    sides = (located(frame(spark, [(key, 5, at())], LISTING), str(tmp_path)) for key in ("split_ver_1/a", "version_1/a"))
+    keys = "split_ver_1/a", "version_1/a"
+    sides = (located(frame(spark, [(key, 5, at())], LISTING), str(tmp_path)) for key in keys)
     assert rows(verify_release_copies(*sides), "name", "problem") == [("a", "unreadable")]
 
 

@@ -100,4 +100,5 @@ def test_original_releases_follow_the_saved_listing(spark, odd_dir):
         plan |= split_in_memory([path for path in listed if re.fullmatch(rf"raw_data/{name}/[^/]*\.jpg", path)])
     members = [(path, first, split, path in present) for path, (first, split) in plan.items() if first]
     expected = sorted((release, *member) for member in members for release in range(member[1], 5))
-    assert rows(reproduce_original_split(spark, odd_dir), "release", "file_path", "slice", "split", "present") == expected
+    releases = reproduce_original_split(spark, odd_dir)
+    assert rows(releases, "release", "file_path", "slice", "split", "present") == expected
