@@ -10,12 +10,15 @@ shingles, computed from the texts, reaches the threshold. A *class* is what link
    others, in tiles of a bounded size. The screen loses no similar pair and proposes only enough pairs to connect
    the tile. A large bucket begins with a share of its outsiders, since these usually join the rest.
 4. Step 3 is repeated, with more effort, for the buckets in which a share was left or a proposal proved wrong.
+   Large buckets first lose the nodes that have too much text of their own to link to any other class. Those are
+   the documents that only share boilerplate, which would otherwise all have to be screened against each other.
 
 So no bucket is capped, held by one task or expanded into its pairs, and the classes are those of all links.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,11 +27,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.llm.batches import matrix_column, sliced_udf, spare_name, struct_column, text_or_empty, with_fields
+from pixledger.llm.batches import matrix_column, sliced_udf, struct_column, text_or_empty, with_fields
 from pixledger.llm.dart_minhash import band_hashes, dart_minhash, shingle_sets, unit_sets
 from pixledger.llm.pair_screen import Member, parity_bitmap, propose_pairs
 from pixledger.operators.graphs import connected_components, follow_to_root
-from pixledger.operators.joins import flag_likely_matches, likely_matches
+from pixledger.operators.joins import flag_likely_matches, likely_matches, salted_join
 from pixledger.session import checkpoint_as_table, measured
 
 _EFFORT_GROWTH = 64
@@ -75,6 +78,15 @@ class Similarity:
 
         return sliced_udf(summarise, "weight BIGINT, parity BINARY")(text)
 
+    def units(self, text: Column) -> Column:
+        """An array with a hash for each unit of the text's weight."""
+
+        def hash_units(texts: pa.Array) -> pa.Array:
+            sets = unit_sets(shingle_sets(texts, self.shingle_words))
+            return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+
+        return sliced_udf(hash_units, "ARRAY<BIGINT>")(text)
+
     def between(self, text: Column, other: Column) -> Column:
         """The weighted Jaccard similarity of two texts."""
 
@@ -172,19 +184,32 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return checkpoint_as_table(renamed.select(*classes.columns))
 
 
-def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
-    """Give each node of ``texts`` the ``root`` that names its class."""
-    first_pairs = members.where("node != first").groupBy("node").agg(F.mode("first", True).alias("partner"))
-    parents = _compared(first_pairs, texts, similarity).where("linked").withColumnRenamed("partner", "parent")
+def _able_to_link(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of whose weight the other classes in these buckets hold, together, at least the threshold."""
+    nodes = classes.drop("source").join(members.select("node").distinct(), "node")
+    described = nodes.join(texts.select("node", "text"), "node").withColumn("units", similarity.units(F.col("text")))
+    holdings = checkpoint_as_table(described.drop("text")).select(*nodes.columns, F.explode("units").alias("unit"))
+    shared = holdings.groupBy("unit").agg((F.min("root") < F.max("root")).alias("shared")).where("shared")
+    sharing = salted_join(holdings, shared, ["unit"]).groupBy("node", "weight").count()
+    return members.join(sharing.where(F.col("count") / F.col("weight") >= similarity.threshold), "node", "left_semi")
+
+
+def _first_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The classes after comparing each node with the first node of most of its buckets."""
+    pairs = members.where("node != first").groupBy("node").agg(F.mode("first", True).alias("partner"))
+    parents = _compared(pairs, texts, similarity).where("linked").withColumnRenamed("partner", "parent")
     rooted = texts.join(follow_to_root(parents), "node", "left")
-    classes = checkpoint_as_table(rooted.select("node", "source", "weight", F.coalesce("root", "node").alias("root")))
+    return checkpoint_as_table(rooted.select("node", "source", "weight", F.coalesce("root", "node").alias("root")))
+
 
-    effort, unsettled = 1, True
-    while unsettled:
+def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
+    """Give each node of ``texts`` the ``root`` that names its class."""
+    classes, effort = _first_classes(members, texts, similarity), 1
+    while True:
         tiles = _tiles(members.join(classes, "node"), effort, tile_nodes)
         proposed = _proposals(tiles, texts, similarity.threshold, effort)
-        proposals, (pair_count, unsettled) = _stored(proposed, F.isnotnull("node"), F.isnull("node"))
-        doubtful = proposals.where("trusted")
+        proposals, (pair_count, partial_tiles) = _stored(proposed, F.isnotnull("node"), F.isnull("node"))
+        partial, remaining = proposals.where(F.isnull("node")).select("bucket").distinct(), []
         if pair_count:
             pairs = proposals.dropna().groupBy("node", "partner").agg(F.max("trusted").alias("trusted"))
             verdicts, (link_count, mistakes) = _stored(
@@ -192,12 +217,14 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_nod
             )
             if link_count:
                 classes = _merged(classes, verdicts.where("linked"))
-            doubtful = doubtful.join(verdicts.where("linked"), ["node", "partner"], "left_anti")
-            unsettled += mistakes
-        if unsettled:
-            members = checkpoint_as_table(members.join(doubtful.select("bucket"), "bucket", "left_semi"))
-            effort *= _EFFORT_GROWTH
-    return classes
+            if mistakes:
+                misled = proposals.where("trusted").join(verdicts.where("NOT linked"), ["node", "partner"], "left_semi")
+                remaining.append(salted_join(members, misled.select("bucket").subtract(partial), ["bucket"]))
+        if partial_tiles:
+            remaining.append(_able_to_link(salted_join(members, partial, ["bucket"]), classes, texts, similarity))
+        if not remaining:
+            return classes
+        members, effort = checkpoint_as_table(reduce(DataFrame.unionByName, remaining)), effort * _EFFORT_GROWTH
 
 
 def _source(id_col: str, text_col: str) -> Column:
@@ -260,13 +287,10 @@ def drop_near_duplicates(
     It is the row with the smallest id; of rows that tie in id and text, any one. Rows that have no duplicate
     mostly pass without a shuffle.
     """
-    source, contested = spare_name(), spare_name()
-    led = _leaders(docs, id_col, text_col, similarity, tile_nodes)
-    duplicates = checkpoint_as_table(
-        led.where("copies > 1 OR source != leader")
-        .select(F.col("source").alias(source), (F.col("source") != F.col("leader")).alias("goes"))
-        .distinct()
-    )
-    rows = flag_likely_matches(docs.withColumn(source, _source(id_col, text_col)), duplicates, [source], contested)
-    winners = rows.where(F.col(contested)).dropDuplicates([source]).join(duplicates.where("goes"), source, "left_anti")
-    return rows.where(~F.col(contested)).drop(source, contested).union(winners.drop(source, contested))
+    led = _leaders(docs, id_col, text_col, similarity, tile_nodes).withColumn("goes", F.expr("source != leader"))
+    duplicates = checkpoint_as_table(led.where("goes OR copies > 1").select("source", "goes").distinct())
+    own_columns = [f"column_{number}" for number in range(len(docs.columns))]
+    rows = docs.select("*", _source(id_col, text_col)).toDF(*own_columns, "source")
+    rows = flag_likely_matches(rows, duplicates, ["source"], "contested")
+    winners = rows.where("contested").dropDuplicates(["source"]).join(duplicates.where("goes"), "source", "left_anti")
+    return rows.where("NOT contested").unionByName(winners).select(own_columns).toDF(*docs.columns)
