@@ -140,17 +140,17 @@ def test_refresh_touches_only_what_changed_and_a_second_one_keeps_all(spark, tmp
 def test_manifest_rows_without_an_object_are_quarantined_or_fail_a_strict_run(spark, odd_dir, tmp_path):
     annotated = annotation.lookup_object_metadata(spark, odd_dir, str(tmp_path))
     missing = rows(annotated.where("NOT found"), "FilePath", "label_value", "Bucket")
-    assert missing and rows(spark.read.parquet(f"{tmp_path}/missing_objects/*")) == missing
+    assert missing and rows(spark.read.parquet(f"{tmp_path}/missing_objects/rows-*")) == missing
     with pytest.raises(ReleaseError, match=f"without an object: {len(missing)}"):
         annotation.lookup_object_metadata(spark, odd_dir, strict=True)
 
 
 def test_bad_records_and_documents_are_quarantined_unchanged(spark, odd_dir, tmp_path):
     changes.parse_change_events(spark, odd_dir, str(tmp_path))
-    malformed = rows(spark.read.parquet(f"{tmp_path}/malformed_records/*"), "record_value")
+    malformed = rows(spark.read.parquet(f"{tmp_path}/malformed_records/rows-*"), "record_value")
     assert malformed == sorted((value,) for value in NON_EVENTS if value is not None)
     annotation.read_annotations(spark, odd_dir, str(tmp_path))
-    unparsable = rows(spark.read.parquet(f"{tmp_path}/unparsable_documents/*"), "object_key")
+    unparsable = rows(spark.read.parquet(f"{tmp_path}/unparsable_documents/rows-*"), "object_key")
     assert unparsable == [(f"broken{number}.json",) for number in (0, 2, 4, 5, 6)]
 
 
@@ -161,4 +161,4 @@ def test_routed_rows_manifests_and_violations_are_stored(spark, odd_dir, tmp_pat
     annotation.release_manifest(spark, odd_dir, str(tmp_path))
     assert {path.name for path in tmp_path.glob("release_manifest/*/type=*")} == {"type=train", "type=test"}
     violations = audits.layout_violations(spark, odd_dir, str(tmp_path))
-    assert rows(spark.read.parquet(f"{tmp_path}/layout_violations/*")) == rows(violations)
+    assert rows(spark.read.parquet(f"{tmp_path}/layout_violations/rows-*")) == rows(violations)
