@@ -8,6 +8,7 @@ model is written straight from the ranks; nothing is trained. Encoding and decod
 import base64
 import codecs
 import struct
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -17,7 +18,15 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.llm.batches import binary_column, per_worker, sliced_udf, text_or_empty, value_bytes
+from pixledger.llm.batches import (
+    binary_column,
+    per_worker,
+    sliced_udf,
+    struct_column,
+    text_or_empty,
+    value_bytes,
+    with_fields,
+)
 from pixledger.llm.token_cache import TOKEN, CachingEncoder, read_vocabulary
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -80,29 +89,36 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     )
 
 
+def _chunk_encoder(
+    processor: sentencepiece.SentencePieceProcessor, rank_of_piece: dict[str, int]
+) -> Callable[[list[str]], Iterator[list[int]]]:
+    split, ranks = regex.compile(SPLIT_PATTERN).findall, list(rank_of_piece.values())
+
+    def encode_chunks(chunks: list[str]) -> Iterator[list[int]]:
+        pre_tokens = list(map(split, chunks))
+        pieces = [_spelled(pre_token.encode()) for pre_token in chain.from_iterable(pre_tokens)]
+        # A pre-token that is in the vocabulary is one token, even if no order of merges leads to it.
+        whole = list(map(rank_of_piece.get, pieces))
+        merged = iter(processor.encode([piece for piece, rank in zip(pieces, whole) if rank is None], num_threads=1))
+        encoded = ([ranks[number] for number in next(merged)] if rank is None else [rank] for rank in whole)
+        return (list(chain.from_iterable(islice(encoded, len(own)))) for own in pre_tokens)
+
+    return encode_chunks
+
+
 class Codec:
     """Encodes and decodes Arrow columns with a ``sentencepiece_model``. A token's id is its rank."""
 
     def __init__(self, model: bytes):
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        numbers = list(range(len(self._processor) - 1))
-        self._ranks = [-int(score) for score in self._processor.get_score(numbers)]
-        self._rank_of_piece = dict(zip(self._processor.id_to_piece(numbers), self._ranks))
-        tokens = [None] * (self._ranks[-1] + 2)
-        for piece, rank in self._rank_of_piece.items():
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        numbers = list(range(len(processor) - 1))
+        ranks = [-int(score) for score in processor.get_score(numbers)]
+        rank_of_piece = dict(zip(processor.id_to_piece(numbers), ranks))
+        tokens = [None] * (ranks[-1] + 2)
+        for piece, rank in rank_of_piece.items():
             tokens[rank] = piece.translate(_BYTE_OF_CHARACTER).encode("latin-1")
         self._tokens = pa.array(tokens, pa.large_binary())
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._encoder = CachingEncoder(self._encode_chunks)
-
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        pre_tokens = list(map(self._split, chunks))
-        pieces = [_spelled(pre_token.encode()) for pre_token in chain.from_iterable(pre_tokens)]
-        # A pre-token that is in the vocabulary is one token, even if no order of merges leads to it.
-        whole = list(map(self._rank_of_piece.get, pieces))
-        merged = iter(self._processor.encode([p for p, rank in zip(pieces, whole) if rank is None], num_threads=1))
-        encoded = ([self._ranks[number] for number in next(merged)] if rank is None else [rank] for rank in whole)
-        return [list(chain.from_iterable(islice(encoded, len(own)))) for own in pre_tokens]
+        self._encoder = CachingEncoder(_chunk_encoder(processor, rank_of_piece))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
@@ -120,6 +136,10 @@ class Codec:
         return binary_column(decoded, token_offsets[offsets // TOKEN.itemsize])
 
 
+def _counted(encoded: DataFrame, ids_col: str) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length(ids_col) / TOKEN.itemsize).cast("long"))
+
+
 class BytePairTokenizer:
     """The tokenizer of a tiktoken rank file, by default the multilingual one in ``TOKENIZER_DIR``.
 
@@ -140,8 +160,7 @@ class BytePairTokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             return codec().encode(texts)
 
-        encoded = docs.withColumn(ids_col, sliced_udf(encode, "BINARY", max_bytes=2**22)(text_or_empty(text_col)))
-        return encoded.withColumn("n_tokens", (F.octet_length(ids_col) / TOKEN.itemsize).cast("long"))
+        return _counted(docs.withColumn(ids_col, sliced_udf(encode, "BINARY")(text_or_empty(text_col))), ids_col)
 
     def decode(self, rows: DataFrame, *, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
         """Add the bytes that the packed ids stand for; a cut sequence of ids need not give valid UTF-8.
@@ -154,3 +173,14 @@ class BytePairTokenizer:
             return codec().decode(packed_ids)
 
         return rows.withColumn(bytes_col, sliced_udf(decode, "BINARY")(ids_col))
+
+    def round_trip(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
+        """``encode`` and then ``decode``, in one Python worker per task where the two calls would take two."""
+        codec = per_worker(docs.sparkSession, Codec, self.model)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            packed_ids = codec().encode(texts)
+            return struct_column(token_ids=packed_ids, decoded=codec().decode(packed_ids))
+
+        both = sliced_udf(there_and_back, "token_ids BINARY, decoded BINARY")(text_or_empty(text_col))
+        return _counted(with_fields(docs, both), "token_ids")

@@ -117,10 +117,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and one of the decoded bytes."""
-    tokenizer = BytePairTokenizer()
-    encoded = tokenizer.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    tokenized = BytePairTokenizer().round_trip(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return tokenizer.decode(encoded.drop("text")).select("doc_id", "n_tokens", *digests)
+    return tokenized.select("doc_id", "n_tokens", *digests)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

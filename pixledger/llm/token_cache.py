@@ -47,7 +47,7 @@ class CachingEncoder:
 
     _ENTRY_BYTES = 160
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[list[int]]], max_bytes: int = 2**27):
+    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[list[int]]], max_bytes: int = 2**26):
         self._encode_chunks, self._max_bytes = encode_chunks, max_bytes
         self._known: dict[str, bytes] = {}
         self._bytes = 0

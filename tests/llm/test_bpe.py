@@ -74,6 +74,7 @@ def test_round_trip_of_odd_long_and_repeated_rows(spark, multilingual, capsys):
     for row in result.collect():
         ids = multilingual[1].encode_ordinary(row.text or "")
         assert row[2:] == (packed(ids), "kept", len(ids), (row.text or "").encode())
+    assert rows(tokenizer.round_trip(docs), *result.columns) == rows(result)
     assert rows(tokenizer.decode(tokenizer.encode(documents(spark, [])))) == []
 
 
