@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from pixledger.llm.batches import expand
 from pixledger.llm.kd_tree import METRICS, KDTree
@@ -31,7 +32,7 @@ def quantize(vector: Column | str, scale: int = 1024) -> Column:
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    if "int" not in vectors.schema["vector"].dataType.simpleString():
+    if not isinstance(vectors.schema["vector"].dataType.elementType, IntegralType):
         raise TypeError(f"{vector_col} must hold arrays of integers; see quantize")
     whole = vectors.where(F.isnotnull("id") & ~F.exists("vector", F.isnull))
     return whole.withColumn("hash", F.xxhash64("id", "vector"))

@@ -230,7 +230,8 @@ def remove_repeated_passages(
     count = max(size // block_bytes + 1, shuffle_partitions(docs.sparkSession))
     passes = _Passes(window, sketch_depth, shards=count, shard_width=sketch_depth * (size // count // 4 + 1))
 
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count)))
+    # The partition is part of the hash so that even a row which is repeated as a whole, very often, is spread.
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text", F.spark_partition_id()), F.lit(count)))
     blocks = rows.groupBy("block")
     sketches = blocks.applyInArrow(lambda key, block: passes.sketch(key, block), _PARCEL).groupBy("receiver")
     repeated = sketches.applyInArrow(lambda key, shard: passes.merge(key, shard), _PARCEL).groupBy("receiver")
