@@ -108,7 +108,7 @@ def train_baseline(train: DataFrame) -> PipelineModel:
 
 
 def _saved_models(path: str) -> list[int]:
-    return sorted(int(name) for name, _, _ in FileTree(path).children("") if name.isdecimal())
+    return sorted(int(entry.path) for entry in FileTree(path).children("") if entry.path.isdecimal())
 
 
 def save_model(model: PipelineModel, path: str) -> None:

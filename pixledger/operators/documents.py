@@ -27,14 +27,19 @@ def _with_document(texts: DataFrame) -> DataFrame:
     return texts.withColumn("document", parse_whole_object(F.col("json_text"), ANNOTATION_DOCUMENT))
 
 
-def unparsable_documents(texts: DataFrame) -> DataFrame:
-    """The rows whose text is not wholly one JSON object of the right shape, unchanged."""
-    return _with_document(texts).where(F.col("document").isNull()).drop("document")
+def parse_documents(texts: DataFrame) -> DataFrame:
+    """Turn each ``json_text`` into a ``document``. A text stays only if it is not wholly such a JSON object."""
+    return _with_document(texts).withColumn("json_text", F.when(F.isnull("document"), F.col("json_text")))
 
 
-def read_annotations(texts: DataFrame) -> DataFrame:
-    """One typed row per entry, with its ``position`` and its dimensions and time parsed back into values."""
-    entries = _with_document(texts).select(
+def unparsable_documents(parsed: DataFrame) -> DataFrame:
+    """The rows that ``parse_documents`` found no document in, as they were."""
+    return parsed.where(F.isnull("document")).drop("document")
+
+
+def read_annotations(parsed: DataFrame) -> DataFrame:
+    """One typed row per entry of parsed documents, with its ``position``, and its dimensions and time as values."""
+    entries = parsed.select(
         "object_key",
         "document.ver_Info",
         "document.type",

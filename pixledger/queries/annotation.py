@@ -21,6 +21,7 @@ from pixledger.queries.common_sql import (
     with_prefixes,
 )
 from pixledger.queries.workspace import Workspace, both_buckets
+from pixledger.session import checkpoint
 from pixledger.sources.buckets import Bucket
 from pixledger.sources.contents import with_header
 from pixledger.sources.dataset import read_table
@@ -157,7 +158,7 @@ BACKFILL_ANNOTATIONS_SQL = f"""
 
 def read_annotations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived annotation documents back into typed rows, and quarantine those that do not parse."""
-    archive = read_table(spark, data_dir, "annotation_archive")
+    archive = checkpoint(documents.parse_documents(read_table(spark, data_dir, "annotation_archive")))
     Workspace(spark, data_dir, output_dir).save("unparsable_documents", documents.unparsable_documents(archive))
     return documents.read_annotations(archive)
 

@@ -7,6 +7,7 @@ from pixledger.plans import announce
 from pixledger.queries.common_sql import EVENT_ORDER, EVENTS, LAST_EVENTS
 from pixledger.queries.workspace import Workspace
 from pixledger.reports import topic
+from pixledger.session import checkpoint
 from pixledger.sources.dataset import read_table
 
 
@@ -17,9 +18,11 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_change_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode every record of the change topic into typed columns, and quarantine the malformed ones."""
     records = read_table(spark, data_dir, "change_records")
-    Workspace(spark, data_dir, output_dir).save("malformed_records", changes.malformed_records(records))
+    parsed = checkpoint(changes.parse_change_events(records))
+    malformed = parsed.where("kind = 'malformed'").select(records.columns)
+    Workspace(spark, data_dir, output_dir).save("malformed_records", malformed)
     fields = ("kind", "op", "id", "lsn", "path", "before_path", "created_at", "committed_at")
-    return changes.parse_change_events(records).select("partition_no", "record_offset", *fields)
+    return parsed.select("partition_no", "record_offset", *fields)
 
 
 PARSE_CHANGE_EVENTS_SQL = f"""
