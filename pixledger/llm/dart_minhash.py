@@ -20,6 +20,7 @@ from pixledger.llm.batches import expand, offsets_of, owners_of
 from pixledger.llm.words import derive, mix, run_hashes, run_starts, split_words
 
 _NO_DART = np.iinfo(np.uint64).max
+_STRIPS_AT_ONCE = 2**15
 
 # Ranks are fixed-point numbers with so many bits after the point, enough for a rank to identify its dart.
 _RANK_BITS = 44
@@ -63,6 +64,19 @@ def unit_sets(sets: WeightedSets) -> list[np.ndarray]:
     return [units[start:end] for start, end in pairwise(offsets_of(sets.weights)[sets.offsets].tolist())]
 
 
+def _hits(strips: np.ndarray, heights: np.ndarray, last_ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The darts of each strip below its height and before its last rank: their strip, rank and 32 free bits."""
+    strip_of_region, steps = expand(np.ceil(last_ranks).astype(np.int64))
+    regions = derive(strips[strip_of_region], steps)
+    region_of_dart, numbers = expand(_DARTS_PER_REGION[(regions >> 48).view(np.int64)])
+    darts, strip = derive(regions[region_of_dart], numbers), strip_of_region[region_of_dart]
+    ranks = (steps[region_of_dart].view(np.uint64) << _RANK_BITS) | (darts >> (64 - _RANK_BITS))
+    in_time = np.flatnonzero(ranks < (last_ranks * 2**_RANK_BITS).astype(np.uint64)[strip])
+    strip, ranks, draws = strip[in_time], ranks[in_time], mix(darts[in_time])
+    below = (draws & 0xFFFFFFFF) < (heights * 2**32).astype(np.uint64)[strip]
+    return strip[below], ranks[below], draws[below] >> 32
+
+
 def dart_minhash(sets: WeightedSets, size: int) -> np.ndarray:
     """One row of ``size`` coordinates per set. Weights may be fractions; sets without weight share one signature."""
     count = len(sets.offsets) - 1
@@ -71,23 +85,17 @@ def dart_minhash(sets: WeightedSets, size: int) -> np.ndarray:
 
     # A strip is one unit of an element's weight; its regions follow each other along the rank.
     sources, levels = expand(np.ceil(sets.weights).astype(np.int64))
-    strips, strip_owners = derive(sets.elements[sources], levels), owners[sources]
-    heights = (np.minimum(sets.weights[sources] - levels, 1) * 2**32).astype(np.uint64)
+    strips, owners = derive(sets.elements[sources], levels), owners[sources]
+    heights = np.minimum(sets.weights[sources] - levels, 1)
 
     earliest = np.full((count, size), _NO_DART, np.uint64)
     pending, expected_hits = totals > 0, size * (math.log(size) + 2)
     while pending.any():
-        last_rank = np.divide(expected_hits, totals, out=np.zeros(count), where=pending)[strip_owners]
-        strip_of_region, steps = expand(np.ceil(last_rank).astype(np.int64))
-        regions = derive(strips[strip_of_region], steps)
-        region_of_dart, numbers = expand(_DARTS_PER_REGION[(regions >> 48).view(np.int64)])
-        darts, strip = derive(regions[region_of_dart], numbers), strip_of_region[region_of_dart]
-        ranks = steps[region_of_dart].view(np.uint64) << _RANK_BITS | darts >> 64 - _RANK_BITS
-        draws = mix(darts)
-        in_time = ranks < (last_rank * 2**_RANK_BITS).astype(np.uint64)[strip]
-        ranks[~in_time | (draws & 0xFFFFFFFF >= heights[strip])] = _NO_DART
-        coordinates = ((draws >> 32) * size >> 32).view(np.int64)
-        np.minimum.at(earliest.ravel(), strip_owners[strip] * size + coordinates, ranks)
+        due = np.flatnonzero(pending[owners])
+        for some in np.array_split(due, len(due) // _STRIPS_AT_ONCE + 1):
+            strip, ranks, draws = _hits(strips[some], heights[some], expected_hits / totals[owners[some]])
+            coordinates = ((draws * size) >> 32).view(np.int64)
+            np.minimum.at(earliest.ravel(), owners[some][strip] * size + coordinates, ranks)
         pending &= (earliest == _NO_DART).any(axis=1)
         expected_hits *= 2
     return earliest
