@@ -16,6 +16,17 @@ SLICE_BYTES = 2**20
 # What a row is taken to cost beyond its text, so that very many empty rows also fill a slice.
 ROW_BYTES = 256
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes at a time, unless it has a setting of its own for that.
+
+    The JVM and the worker each hold several copies of a batch outside the heap, and keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def value_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column, and the offsets that delimit its values. Null counts as empty."""
@@ -89,6 +100,7 @@ def sliced_udf(function: Callable[..., pa.Array], returns: str, **limits: int) -
         return pa.concat_arrays(parts)
 
     apply.__name__ = function.__name__
+    use_small_batches(SparkSession.active())
     # The results are deterministic. Saying otherwise keeps a filter on them from running the function twice.
     return F.arrow_udf(apply, returns).asNondeterministic()
 

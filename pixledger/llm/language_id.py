@@ -7,6 +7,7 @@ The best model of a text in an unknown language is still a poor one. To tell how
 models is made without one eighth of the texts, and measures the usual cross-entropy of each language on those.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixledger.llm.batches import per_worker, sliced_udf, slices, struct_column, text_or_empty, with_fields
+from pixledger.llm.batches import (
+    per_worker,
+    sliced_udf,
+    slices,
+    struct_column,
+    text_or_empty,
+    use_small_batches,
+    with_fields,
+)
 from pixledger.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, SortedTable, cross_entropies, text_grams
 from pixledger.session import checkpoint_as_table
 
@@ -24,6 +33,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _CALIBRATION_FOLDS = 8
+_COUNTS_HELD = 2**21
 
 # Each language has a final model of all its texts, and a trial model that is spared one fold of them.
 _MODEL = ("lang", "trial")
@@ -87,23 +97,30 @@ class LanguageIdentifier:
         return with_fields(docs, self._prediction(docs.sparkSession, text_or_empty(text_col), max_deviations))
 
 
+def _summed(counted: dict[tuple[str, bool], list[tuple]]) -> Iterator[pa.RecordBatch]:
+    while counted:
+        (lang, spared), parts = counted.popitem()
+        keys, counts = map(np.concatenate, zip(*parts))
+        sums = pa.table({"key": keys.view(np.int64), "seen": counts}).group_by("key", use_threads=False)
+        for batch in sums.aggregate([("seen", "sum")]).to_batches():
+            group = pa.repeat(lang, len(batch)), pa.repeat(spared, len(batch))
+            yield pa.record_batch([*group, *batch.columns], ["lang", "spared", "key", "seen"])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each n-gram occurs in a batch, per language and fold."""
+    """How often each n-gram occurs, per language and fold, summed over as much of a partition as memory allows."""
+    counted, held = defaultdict(list), 0
     for batch in batches:
         numbered = pa.table({"lang": batch["lang"], "spared": batch["spared"], "row": np.arange(len(batch))})
         for group in numbered.group_by(["lang", "spared"], use_threads=False).aggregate([("row", "list")]).to_pylist():
             texts = batch["text"].take(group["row_list"])
-            counted = [np.unique(text_grams(texts[rows]).keys, return_counts=True) for rows in slices(texts)]
-            keys, counts = map(np.concatenate, zip(*counted))
-            keys, places = np.unique(keys, return_inverse=True)
-            yield pa.record_batch(
-                {
-                    "lang": pa.repeat(group["lang"], len(keys)),
-                    "spared": pa.repeat(group["spared"], len(keys)),
-                    "key": keys.view(np.int64),
-                    "seen": np.bincount(places, counts).astype(np.int64),
-                }
-            )
+            parts = [np.unique(text_grams(texts[rows]).keys, return_counts=True) for rows in slices(texts)]
+            counted[group["lang"], group["spared"]] += parts
+            held += sum(len(keys) for keys, _ in parts)
+        if held > _COUNTS_HELD:
+            yield from _summed(counted)
+            held = 0
+    yield from _summed(counted)
 
 
 def _kneser_ney_counts(grams: DataFrame) -> DataFrame:
@@ -178,6 +195,7 @@ def fit_language_identifier(
     Rows with a null language, and texts without a letter, teach nothing. Repeated rows count each time. An empty
     table gives an identifier that knows no language.
     """
+    use_small_batches(docs.sparkSession)
     # Copies of a text share a fold, so that no model is calibrated on a text that it has seen.
     spared = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col).alias("text"))

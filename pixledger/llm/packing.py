@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixledger.llm.batches import binary_column, expand, offsets_of, per_worker, slices, text_or_empty
+from pixledger.llm.batches import (
+    binary_column,
+    expand,
+    offsets_of,
+    per_worker,
+    slices,
+    text_or_empty,
+    use_small_batches,
+)
 from pixledger.llm.differencing import Pieces, fill_windows
 from pixledger.llm.token_cache import TOKEN, CachingEncoder, read_vocabulary
 
@@ -119,6 +127,7 @@ def pack_documents(
     definition = read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)
     _check_byte_level(json.loads(definition))
     encoder = per_worker(docs.sparkSession, _load_encoder, definition)
+    use_small_batches(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
