@@ -50,26 +50,29 @@ def fill_windows(lengths: np.ndarray, capacity: int, max_padding: float) -> Piec
     """Pack items of 1 to ``capacity`` into few windows.
 
     The count of windows starts at the least that could do and rises whenever one is overfull. It stops rising
-    where more than ``max_padding`` of all room would be empty; from there on each overfull window has its excess
-    cut off its longest piece instead, which gives the next differencing small pieces to even out with.
+    where more than ``max_padding`` of all room would be empty. From there on the overfull windows, and each time
+    more of the fullest, are cut down to the mean load instead, which gives differencing small pieces to even out with.
     """
     items, starts, lengths = np.arange(len(lengths)), np.zeros(len(lengths), np.int64), lengths.astype(np.int64)
-    total = int(lengths.sum())
+    total, fewest_cuts = int(lengths.sum()), 2
     count = math.ceil(total / capacity)
     most = max(count, math.floor(total / (capacity * (1 - max_padding)))) if max_padding < 1 else len(lengths)
     while True:
         windows = difference(lengths, count)
-        excess = np.maximum(np.bincount(windows, lengths).astype(np.int64) - capacity, 0)
-        if not excess.any():
+        loads = np.bincount(windows, lengths).astype(np.int64)
+        excess = loads[loads > capacity] - capacity
+        if not len(excess):
             return Pieces(items, starts, lengths, windows)
         if count < most:
             count = min(count + math.ceil(excess.sum() / capacity), most)
             continue
+        fullest = np.argsort(-loads, kind="stable")[: max(len(excess), fewest_cuts)]
         by_length = np.lexsort((-lengths, windows))
-        longest = by_length[np.searchsorted(windows[by_length], np.flatnonzero(excess))]
-        cut = np.minimum(excess[windows[longest]], lengths[longest] // 2)
+        longest = by_length[np.searchsorted(windows[by_length], fullest)]
+        cut = np.minimum(loads[fullest] - total // count, lengths[longest] // 2)
         longest, cut = longest[cut > 0], cut[cut > 0]
-        count += not len(cut)
         lengths[longest] -= cut
         items, starts = np.append(items, items[longest]), np.append(starts, starts[longest] + lengths[longest])
-        lengths = np.append(lengths, cut)
+        lengths, fewest_cuts = np.append(lengths, cut), 2 * fewest_cuts
+        if not len(cut):
+            count += 1
