@@ -108,9 +108,10 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     Many nodes may have one partner. That join comes last, when the rows carry text, so that adaptive execution
     sees the partner's true weight and splits its partition.
     """
+    others = texts.select(F.col("node").alias("partner"), F.col("text").alias("other"))
     return (
-        pairs.join(texts.select("node", "text"), "node")
-        .join(texts.select(F.col("node").alias("partner"), F.col("text").alias("other")), "partner")
+        pairs.join(likely_matches(texts.select("node", "text"), pairs, ["node"]), "node")
+        .join(likely_matches(others, pairs, ["partner"]), "partner")
         .withColumn("linked", similarity.between(F.col("text"), F.col("other")) >= similarity.threshold)
         .drop("text", "other")
     )
@@ -227,14 +228,18 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_nod
         members, effort = checkpoint_as_table(reduce(DataFrame.unionByName, remaining)), effort * _EFFORT_GROWTH
 
 
-def _source(id_col: str, text_col: str) -> Column:
-    """What tells rows apart even where ids are null or repeated. It sorts by id, with nulls last."""
-    return F.struct(F.isnull(id_col).alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+def _source(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """What tells rows apart even where ids are null or repeated. It sorts by id, with nulls last.
+
+    Its fields are nullable, as they are once stored. A join would otherwise cast it, and so shuffle again.
+    """
+    fields = f"no_id BOOLEAN, id {docs.schema[id_col].dataType.simpleString()}, hash BIGINT"
+    return F.struct(F.isnull(id_col), id_col, F.xxhash64(text_col)).cast(f"STRUCT<{fields}>")
 
 
 def _leaders(docs: DataFrame, id_col: str, text_col: str, similarity: Similarity, tile_nodes: int) -> DataFrame:
     """For each row its ``source``, the smallest source of its class as ``leader``, and its text's ``copies``."""
-    sources = docs.select(_source(id_col, text_col).alias("source"), text_or_empty(text_col).alias("text"))
+    sources = docs.select(_source(docs, id_col, text_col).alias("source"), text_or_empty(text_col).alias("text"))
     signed = checkpoint_as_table(with_fields(sources, similarity.signature(F.col("text"))).drop("text"))
     nodes = checkpoint_as_table(
         signed.groupBy("digest")
@@ -290,7 +295,7 @@ def drop_near_duplicates(
     led = _leaders(docs, id_col, text_col, similarity, tile_nodes).withColumn("goes", F.expr("source != leader"))
     duplicates = checkpoint_as_table(led.where("goes OR copies > 1").select("source", "goes").distinct())
     own_columns = [f"column_{number}" for number in range(len(docs.columns))]
-    rows = docs.select("*", _source(id_col, text_col)).toDF(*own_columns, "source")
+    rows = docs.select("*", _source(docs, id_col, text_col)).toDF(*own_columns, "source")
     rows = flag_likely_matches(rows, duplicates, ["source"], "contested")
     winners = rows.where("contested").dropDuplicates(["source"]).join(duplicates.where("goes"), "source", "left_anti")
     return rows.where("NOT contested").unionByName(winners).select(own_columns).toDF(*docs.columns)
