@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from pixledger.llm import substring_dedup
 from pixledger.llm.substring_dedup import remove_repeated_passages
@@ -56,6 +57,17 @@ def test_kept_text_keeps_its_spacing_and_other_columns_pass_through(spark):
     ]
 
 
+def test_tasks_that_die_and_are_run_again_change_nothing(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    docs = documents(spark, [f"{prose(n, 20)} {prose(n % 5, 60)}" for n in range(40)]).repartition(3, "doc_id")
+    retried = remove_repeated_passages(docs.mapInArrow(die_once, docs.schema))
+    assert rows(retried, "doc_id", "n_removed") == [(n, 60 * (n >= 5)) for n in range(40)]
+
+
 def test_no_documents(spark):
     assert kept(spark, []) == []
 
