@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixledger.conventions import SERVING, STAGING
 from pixledger.operators import manifests, permutation, raw, splits
 from pixledger.plans import build, next_release, publish
-from pixledger.queries.common_sql import IMAGE_KEY, LABEL, RAW_IMAGES, with_headers
+from pixledger.queries.common_sql import IMAGE_KEY, LABEL, RAW_IMAGES, folder_of, with_headers
 from pixledger.queries.workspace import Workspace
 from pixledger.sources.buckets import located
 from pixledger.sources.contents import content_hashes
@@ -230,6 +230,34 @@ def build_next_release(
     return written.select("class", "name", "origin", "split", "source_key", "version", "object_key", body_md5)
 
 
+BUILD_NEXT_RELEASE_SQL = f"""
+    WITH base AS (
+        SELECT *, object_key[length(folder) + 1:] AS rest, split_part(rest, '/', 1) AS split,
+               split_part(rest, '/', 2) AS class, rest[length(split || class) + 3:] AS name
+        FROM served_objects, (SELECT {folder_of('path')} AS folder FROM folder_log ORDER BY id DESC LIMIT 1)
+        WHERE starts_with(object_key, folder) AND ends_with(object_key, '.jpg')
+              AND regexp_matches(rest, '^(train|test)/(good|defective)/')),
+    added AS (
+        FROM {RAW_IMAGES} WHERE file_name NOT NULL AND body NOT NULL AND file_name NOT IN (SELECT name FROM base)
+        QUALIFY file_path = max(file_path) OVER (PARTITION BY file_name)),
+    members AS (
+        SELECT class, name, 'carried' AS origin, split, object_key AS source_key, body FROM base
+        QUALIFY split = max(split) OVER (PARTITION BY class, name)
+        UNION ALL
+        SELECT class, file_name, 'added',
+               if(row_number() OVER (stratum ORDER BY md5('42:' || file_path)) <= ceil(count(*) OVER stratum / 5),
+                  'test', 'train'),
+               file_path, body
+        FROM added WINDOW stratum AS (PARTITION BY class)),
+    numbers AS (
+        SELECT regexp_extract(object_key, '^split_ver_([0-9]{{1,18}})/', 1) AS digits FROM staged_objects
+        UNION ALL SELECT regexp_extract(path, 'version_([0-9]{{1,18}})/?$', 1) FROM folder_log)
+    SELECT class, name, origin, split, source_key, version,
+           concat_ws('/', 'split_ver_' || version, split, class, name) AS object_key, md5(body) AS body_md5
+    FROM members, (SELECT coalesce(max(try_cast(digits AS BIGINT)), 0) + 1 AS version FROM numbers)
+    WHERE EXISTS (FROM added)"""
+
+
 def publish_all_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole chain from empty stores, release by release, and summarise what is served at the end."""
     workspace = Workspace(spark, data_dir, output_dir)
