@@ -13,8 +13,8 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,10 +89,25 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     )
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """A function from a text to its pre-tokens.
+
+    Regex engines differ in their Unicode version, and so in what is a letter. That of ``tokenizers`` has tiktoken's.
+    """
+    matches = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+
+    def split(text: str) -> list[str]:
+        if text.isascii() and text.removeprefix(" ").isalpha():
+            return [text]
+        return [pre_token for pre_token, _ in matches(text)]
+
+    return split
+
+
 def _chunk_encoder(
     processor: sentencepiece.SentencePieceProcessor, rank_of_piece: dict[str, int]
 ) -> Callable[[list[str]], Iterator[list[int]]]:
-    split, ranks = regex.compile(SPLIT_PATTERN).findall, list(rank_of_piece.values())
+    split, ranks = _splitter(), list(rank_of_piece.values())
 
     def encode_chunks(chunks: list[str]) -> Iterator[list[int]]:
         pre_tokens = list(map(split, chunks))

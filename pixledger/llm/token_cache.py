@@ -1,8 +1,8 @@
 """Tokenize many texts while asking the tokenizer only about the words that it has not seen yet.
 
 A byte-level BPE first splits a text by a pattern, none of whose matches goes on from a non-space into a space, or
-from a letter into punctuation. A text can be cut at those places into *chunks*, and its ids are those of its chunks.
-Most chunks of a corpus are repeats, and looking them up is many times cheaper than merging them again.
+past the end of a run of letters or of digits. A text can be cut at those places into *chunks*, and its ids are those
+of its chunks. Most chunks of a corpus are repeats, and looking them up is many times cheaper than merging them again.
 """
 
 import os
@@ -31,13 +31,13 @@ def read_vocabulary(path: str | None, default_name: str) -> bytes:
 
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut where a text begins, before a blank after what is certainly no space, and where ASCII letters end."""
+    """Cut where a text begins, before a blank after what is surely no space, and after ASCII words and numbers."""
     blank = is_blank(data)
     after_word = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     maybe_space = (data[after_word - 1] >= 0x80) & _ENDS_WIDE_SPACE[data[after_word - 2]]
     cut = np.zeros(len(data) + 1, bool)
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    letter, digit = (data | 0x20) - np.uint8(ord("a")) < 26, data - np.uint8(ord("0")) < 10
+    cut[1:-1] = (letter[:-1] & ~letter[1:] | digit[:-1] & ~digit[1:]) & (data[1:] < 0x80)
     cut[after_word[~maybe_space]] = cut[text_offsets] = True
     return np.flatnonzero(cut)
 

@@ -17,7 +17,7 @@ from tests.llm.support import DOCUMENT, ODD_TEXTS, documents, plan_of, prose
 from tests.support import frame, rows
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-AWKWARD = st.lists(st.sampled_from([*" \n\t\xa0\u2003\x85\x1f'sta1é.漢", "  ", "ll", "\u0301"])).map("".join)
+AWKWARD = st.lists(st.sampled_from([*" \n\t\xa0\u2003\x85\x1f'sta12²٣é.漢", "  ", "ll", "\u0301"])).map("".join)
 
 
 def encoders(ranks: dict[bytes, int]) -> tuple[Codec, tiktoken.Encoding]:
@@ -35,7 +35,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1))
+@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cs"])), min_size=1))
 def test_any_text_is_encoded_like_tiktoken_and_comes_back(multilingual, texts):
     codec, expected = multilingual
     encoded = codec.encode(pa.array(texts))
@@ -43,6 +43,16 @@ def test_any_text_is_encoded_like_tiktoken_and_comes_back(multilingual, texts):
     assert codec.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_letters_and_digits_of_recent_unicode_versions_are_split_like_tiktoken():
+    # These tokens form only where a character shares its pre-token with the letter, digit or sign after it.
+    across = [bytes([last]) + follower for last in range(0x80, 0xC0) for follower in (b"a", b"1", b"!")]
+    codec, expected = encoders(SINGLE_BYTES | {token: 256 + number for number, token in enumerate(across)})
+    characters = [chr(point) for point in range(0x80, 0x40000, 3) if not 0xD800 <= point < 0xE000]
+    texts = [f"{character}a {character}1 {character}!" for character in characters]
+    encoded = codec.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != packed(expected.encode_ordinary(text))] == []
+
+
 def test_gaps_in_the_ranks_ties_and_a_token_that_no_merge_leads_to():
     codec, expected = encoders(SINGLE_BYTES | {b"aa": 300, b"xyz": 400, b"aaa": 777})
     for text in ("aaaaa", "xyz", "xyzz xyz"):
@@ -65,6 +75,13 @@ def test_the_cache_spares_repeats_until_it_is_full(max_bytes, times_asked):
     assert (asked.count("a"), asked.count(" b")) == (times_asked, 1)
 
 
+def test_a_long_line_of_numbers_reaches_the_tokenizer_in_small_chunks():
+    asked = []
+    encoder = CachingEncoder(lambda chunks: asked.extend(chunks) or [[0] for _ in chunks])
+    encoder.encode(pa.array(["[" + "12,3.5," * 100_000 + "]"]))
+    assert asked == ["[12", ",3", ".5", ",12", ",]"]
+
+
 def test_round_trip_of_odd_long_and_repeated_rows(spark, multilingual, capsys):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose("long", 100_000)]
     docs = frame(spark, [(None, text, "old", "kept") for text in texts], f"{DOCUMENT}, token_ids STRING, codec STRING")
