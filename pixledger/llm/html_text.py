@@ -1,7 +1,7 @@
 """Turn web pages into the text that a reader would see, laid out much as a browser would.
 
 Nothing visible is dropped as boilerplate. Blocks keep their spacing, lists their markers and indentation, and the
-cells of a table stay under each other. Style sheets are not read; ``style`` attributes are.
+cells of a table stay under each other. ``style`` attributes and the page's own style sheets can hide text.
 """
 
 import re
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pixledger.llm.batches import sliced_udf, text_or_empty
+from pixledger.llm.html_styles import HIDING_VALUES, StyleSheets
 from pixledger.llm.html_tree import BLOCKS, HEADINGS, LISTS, SECTIONS, Element, build_tree
 
 # How a browser that runs scripts shows elements when no style sheet says otherwise.
@@ -37,23 +38,44 @@ _MAX_PADDED_WIDTH = 80
 _MAX_ALIGNED_COLUMNS = 64
 _COLUMN_GAP = 2
 
+# Roman numerals and their values.
+_ROMAN = dict(zip("m cm d cd c xc l xl x ix v iv i".split(), (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)))
+
+
+def _numeral(number: int, kind: str) -> str:
+    """An item's number as a list of this ``type`` spells it: in letters, in Roman numerals or else in digits."""
+    spelled = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            spelled = chr(ord("a") + letter) + spelled
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for symbol, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            spelled += symbol * times
+    return (spelled.upper() if kind.isupper() else spelled) or str(number)
+
 
 @dataclass
 class _List:
     """A list whose items are being drawn. One without a ``number`` has bullets."""
 
     number: int | None = None
+    step: int = 1
+    kind: str = "1"
 
     def marker(self, item: Element) -> str:
         if self.number is None:
             return "- "
-        self.number = _number(item, "value", self.number) + 1
-        return f"{self.number - 1}. "
+        own = _number(item, "value", self.number)
+        self.number = own + self.step
+        return f"{_numeral(own, self.kind)}. "
 
 
 class _Style(NamedTuple):
     """What an element inherits."""
 
+    rules: StyleSheets
     visible: bool = True
     preformatted: bool = False
     in_list: _List | None = None
@@ -169,13 +191,14 @@ def _styled(element: Element, inherited: _Style) -> tuple[str, _Style]:
     display = "block" if tag in _ON_OWN_LINE else "inline"
     if tag in _PREFORMATTED:
         style = style._replace(preformatted=True)
-    for name, value in _DECLARATION.findall(attributes["style"].lower()) if "style" in attributes else ():
+    own = _DECLARATION.findall(attributes["style"].lower()) if "style" in attributes else []
+    for name, value in style.rules.declarations(element) + own:
         if value in ("inherit", "initial", "unset"):
             continue
         if name == "display":
             display = value if value == "none" else "inline" if value.startswith(("inline", "contents")) else "block"
         elif name == "visibility":
-            style = style._replace(visible=value not in ("hidden", "collapse"))
+            style = style._replace(visible=value not in HIDING_VALUES)
         else:
             style = style._replace(preformatted=value.startswith("pre"))
     return display, style
@@ -188,6 +211,17 @@ def _shown_children(element: Element, style: _Style) -> Iterator[tuple[Element,
             yield child, own_style
 
 
+def _list_of(element: Element, style: _Style) -> _List:
+    """How a list marks its items. A reversed one counts down, by default to 1."""
+    if element.tag != "ol":
+        return _List()
+    first, step = 1, 1
+    if "reversed" in element.attributes:
+        items = (child for child in element.children if isinstance(child, Element) and child.tag == "li")
+        first, step = sum(_styled(item, style)[0] == "block" for item in items), -1
+    return _List(_number(element, "start", first), step, element.attributes.get("type", "1"))
+
+
 def _draw_table(table: Element, style: _Style, sheet: _Sheet) -> Iterator:
     """A table that holds another one only arranges the page, so its cells follow each other as blocks."""
     rows = []
@@ -219,7 +253,7 @@ def _draw(element: Element, inherited: _Style, sheet: _Sheet) -> Iterator:
             sheet.marker = (sheet.marker + marker)[-_MAX_INDENT:]
         indent = 2 if tag in _INDENTED else len(marker)
     if tag in LISTS:
-        style = style._replace(in_list=_List(_number(element, "start", 1) if tag == "ol" else None))
+        style = style._replace(in_list=_list_of(element, style))
 
     sheet.indent += indent
     if tag == "table":
@@ -240,8 +274,8 @@ def _draw(element: Element, inherited: _Style, sheet: _Sheet) -> Iterator:
 
 def render(page: str) -> str:
     """The visible text of one page."""
-    sheet = _Sheet()
-    drawings = [_draw(build_tree(page), _Style(), sheet)]
+    sheet, (body, styles) = _Sheet(), build_tree(page)
+    drawings = [_draw(body, _Style(StyleSheets(styles)), sheet)]
     while drawings:
         if child := next(drawings[-1], None):
             drawings.append(child)

@@ -8,6 +8,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -69,6 +70,13 @@ class Element:
         self.children: list[Element | str] = []
 
 
+class Page(NamedTuple):
+    """The tree of a page, and its ``style`` elements that are in force, in their order."""
+
+    body: Element
+    styles: list[Element]
+
+
 def _attributes(source: str) -> dict[str, str]:
     """Of two attributes with one name, the first counts."""
     return {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(source)[::-1]}
@@ -80,8 +88,8 @@ def _unescaped(text: str) -> str:
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.root = Element("body", {})
-        self._open = [self.root]
+        self.page = Page(Element("body", {}), [])
+        self._open = [self.page.body]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
 
     def _innermost(self, tags: Iterable[str]) -> int:
@@ -128,6 +136,8 @@ class _TreeBuilder:
             self._enter_table_frame(tag)
         element = Element(tag, attributes)
         self.add(element)
+        if tag == "style" and "template" not in self._depths:
+            self.page.styles.append(element)
         if tag == "table":
             element.children.append(Element("div", {}))
             self._open[self._innermost({"table"})].holds_table = True
@@ -160,8 +170,8 @@ class _TreeBuilder:
             self._close({tag}, _SCOPE | BLOCKS)
 
 
-def build_tree(page: str) -> Element:
-    """The page's body. The first child of every table is a block with what strayed between its cells."""
+def build_tree(page: str) -> Page:
+    """Parse a page. The first child of every table is a block with what strayed between its cells."""
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(page, position):
@@ -181,4 +191,4 @@ def build_tree(page: str) -> Element:
             elif tag == "pre" and page.startswith("\n", position):
                 position += 1
     builder.add(_unescaped(page[position:]))
-    return builder.root
+    return builder.page

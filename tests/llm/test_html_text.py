@@ -32,6 +32,22 @@ RENDERINGS = {
     "<table><td>menu<td><table><td>a<td>b<tr><td>ccc<td>d</table></table>": "menu\n\na    b\nccc  d",
     "<td>a</td> b</table></div><a href='cut": "a b",
     "kept<script>never closed": "kept",
+    "<ol type=A start=26><li>x<li>y</ol><ol type=i start=0><li>x<li value=49>y": "Z. x\nAA. y\n\n0. x\nxlix. y",
+    "<ol reversed> <li>x<li hidden>y<li>z</ol>": "2. x\n1. z",
+}
+STYLED_BODY = "<p class='x y' id=n>a <b>b</b><div class=y>c</div>"
+SHOWN_UNDER = {
+    ".x { display: none }": "c",
+    ".X { display: none }": "a b c",
+    "@import 'a.css'; /* } */ B, div.y { color: red; DISPLAY: none": "a",
+    "#n { display: block } .y { display: none }": "a b",
+    "#n { display: block } .y { display: none !important }": "",
+    ".y { display: none } .x { display: flex }": "a b",
+    "p { visibility: hidden } b { visibility: visible }": "b c",
+    ".x { display: none } .x:hover, .x::after { display: block }": "c",
+    "nav .x, .y.z, [id], body { display: none } @media print { div { display: none } }": "a b c",
+    ".y { display: none } @media (min-width: 9em) { .x { display: block } }": "a b",
+    ".y { display: none } body > div:not(:hover) { display: block }": "c",
 }
 TAGS = "p div b a ul ol li table caption tbody tr td th pre h1 h2 dl dd br select option button svg".split()
 
@@ -41,6 +57,24 @@ def test_rendering(page, text):
     assert render(page) == text
 
 
+@pytest.mark.parametrize(("rules", "words"), SHOWN_UNDER.items())
+def test_style_sheets_hide_only_what_they_certainly_hide(rules, words):
+    assert render(f"{STYLED_BODY}<style>{rules}</style>").split() == words.split()
+
+
+def test_inert_style_sheets_hide_nothing_and_the_style_attribute_wins():
+    rule = "p { display: none }"
+    assert render(f"<style media=print>{rule}</style><template><style>{rule}</style></template><p>a") == "a"
+    assert render(f"<style>{rule}</style><p>a<p style='display: block'>b") == "b"
+
+
+@pytest.mark.parametrize("unit", ["{", "a ", "/*", "a,", ";display", "; ", ".x{display:none}", "a{display:none;"])
+def test_hostile_style_sheets_take_time_in_proportion(unit):
+    began = time.process_time()
+    assert render(f"<style>{unit * 30_000}{{display:none}}</style>" + "<p class=y>z" * 30_000).count("z") == 30_000
+    assert time.process_time() - began < 10
+
+
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]), max_size=25))
 def test_no_order_of_tags_loses_or_repeats_visible_text(tags):
