@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StructField, StructType, YearMonthIntervalType
 
 # Work arrays are some tens of times larger than their text. At this size they stay in the processor's cache.
 SLICE_BYTES = 2**20
@@ -115,6 +116,27 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().int}"
 
 
+def column_number(rows: DataFrame, name: str) -> int:
+    """The place of the column of this name or, failing that, of this name in another case."""
+    if name in rows.columns:
+        return rows.columns.index(name)
+    return [own.lower() for own in rows.columns].index(name.lower())
+
+
+def arrow_safe(data_type: DataType) -> DataType:
+    """A type that casts to and from this one without loss, and that Arrow can carry through a task."""
+    match data_type:
+        case StructType(fields=fields):
+            return StructType([StructField(str(n), arrow_safe(field.dataType)) for n, field in enumerate(fields)])
+        case ArrayType(elementType=element):
+            return ArrayType(arrow_safe(element))
+        case MapType(keyType=key, valueType=value):
+            return MapType(arrow_safe(key), arrow_safe(value))
+        case YearMonthIntervalType():
+            return IntegerType()
+    return data_type
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of the same name."""
     name = spare_name()

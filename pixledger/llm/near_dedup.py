@@ -233,7 +233,7 @@ def _source(docs: DataFrame, id_col: str, text_col: str) -> Column:
 
     Its fields are nullable, as they are once stored. A join would otherwise cast it, and so shuffle again.
     """
-    fields = f"no_id BOOLEAN, id {docs.schema[id_col].dataType.simpleString()}, hash BIGINT"
+    fields = f"no_id BOOLEAN, id {docs.select(id_col).dtypes[0][1]}, hash BIGINT"
     return F.struct(F.isnull(id_col), id_col, F.xxhash64(text_col)).cast(f"STRUCT<{fields}>")
 
 

@@ -20,11 +20,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixledger.llm.batches import (
     ROW_BYTES,
+    arrow_safe,
     binary_column,
+    column_number,
     expand,
     group_sums,
     list_column,
@@ -222,10 +225,11 @@ def remove_repeated_passages(
     if window < 1 or sketch_depth < 1:
         raise ValueError("the window and the sketch's depth must be at least 1")
     names = [f"column_{number}" for number in range(len(docs.columns))]
-    names[docs.columns.index(text_col)] = "text"
-    rows = docs.toDF(*names).withColumns(
-        {"id": F.col(names[docs.columns.index(id_col)]).cast("long"), "text": F.col("text").cast("string")}
-    )
+    names[column_number(docs, text_col)] = "text"
+    renamed = docs.toDF(*names).withColumn("text", F.col("text").cast("string"))
+    fields = renamed.schema.toNullable()
+    carried = (F.col(field.name).cast(arrow_safe(field.dataType)) for field in fields)
+    rows = renamed.select(*carried, F.col(names[column_number(docs, id_col)]).cast("long").alias("id"))
     (size,) = rows.agg(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES))).first()
     count = max(size // block_bytes + 1, shuffle_partitions(docs.sparkSession))
     passes = _Passes(window, sketch_depth, shards=count, shard_width=sketch_depth * (size // count // 4 + 1))
@@ -238,6 +242,8 @@ def remove_repeated_passages(
     windows = blocks.cogroup(repeated).applyInArrow(lambda key, a, b: passes.nominate(key, a, b), _PARCEL)
     verdicts = windows.groupBy("receiver").applyInArrow(lambda key, shard: passes.group(key, shard), _PARCEL)
     schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(f"report {_REPORT}")])
-    cut = blocks.cogroup(verdicts.groupBy("receiver")).applyInArrow(lambda key, a, b: passes.cut(key, a, b), schema)
-    restored = cut.select(*(F.col(name).alias(old) for name, old in zip(names, docs.columns)), cut["report"])
-    return with_fields(restored, cut["report"]).drop(cut["report"])
+    # Timestamps reach a task in the session's zone, but have to leave it in UTC.
+    expected, judged = to_arrow_schema(schema), blocks.cogroup(verdicts.groupBy("receiver"))
+    cut = judged.applyInArrow(lambda key, a, b: passes.cut(key, a, b).cast(expected), schema)
+    restored = (F.col(field.name).cast(field.dataType).alias(old) for field, old in zip(fields, docs.columns))
+    return with_fields(cut.select(*restored, cut["report"]), cut["report"]).drop(cut["report"])
