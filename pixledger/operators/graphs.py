@@ -18,25 +18,46 @@ def _store(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
     return stored, count
 
 
+def _first_steps(links: DataFrame) -> DataFrame:
+    has_parent = F.col("parent").isNotNull()
+    first_step = F.coalesce("parent", "node").alias("root"), has_parent.cast("long").alias("depth")
+    return links.select("node", *first_step, has_parent.alias("open"))
+
+
+def _advanced(state: DataFrame, pointers: DataFrame) -> tuple[DataFrame, int]:
+    """Move each open walk a few ``pointers`` on, and count those that are still open."""
+    onward = pointers.select(F.col("node").alias("root"), F.struct("root", "depth", "open").alias("next"))
+    walking = state.where("open")
+    for _ in range(_JUMPS_PER_PASS):
+        walking = walking.join(onward, "root", "left").select(
+            "node",
+            F.coalesce("next.root", "root").alias("root"),
+            (F.col("depth") + F.zeroifnull("next.depth")).alias("depth"),
+            F.coalesce("next.open", F.lit(False)).alias("open"),
+        )
+    return _store(walking.unionByName(state.where(~F.col("open"))), F.col("open"))
+
+
 def follow_to_root(links: DataFrame) -> DataFrame:
     """Turn a forest of ``(node, parent)`` into ``(node, root, depth)`` by pointer jumping.
 
     A root is a node whose parent is null or that has no row of its own.
     """
-    has_parent = F.col("parent").isNotNull()
-    first_step = F.coalesce("parent", "node").alias("root"), has_parent.cast("long").alias("depth")
-    state, still_open = _store(links.select("node", *first_step, has_parent.alias("open")), F.col("open"))
+    state, still_open = _store(_first_steps(links), F.col("open"))
+    while still_open:
+        state, still_open = _advanced(state, state)
+    return state.drop("open")
+
+
+def walk_to_root(links: DataFrame, starts: Column) -> DataFrame:
+    """Like ``follow_to_root``, but only for the rows of ``links`` for which ``starts`` holds.
+
+    No other node is moved or written again. The walk goes link by link, so it suits shallow forests only.
+    """
+    links, still_open = _store(links, starts)
+    state, pointers = _first_steps(links.where(starts)), _first_steps(links)
     while still_open:
-        onward = state.select(F.col("node").alias("root"), F.struct("root", "depth", "open").alias("next"))
-        walking = state.where("open")
-        for _ in range(_JUMPS_PER_PASS):
-            walking = walking.join(onward, "root", "left").select(
-                "node",
-                F.coalesce("next.root", "root").alias("root"),
-                (F.col("depth") + F.zeroifnull("next.depth")).alias("depth"),
-                F.coalesce("next.open", F.lit(False)).alias("open"),
-            )
-        state, still_open = _store(walking.unionByName(state.where(~F.col("open"))), F.col("open"))
+        state, still_open = _advanced(state, pointers)
     return state.drop("open")
 
 

@@ -6,7 +6,7 @@ Fisher-Yates shuffle: for each step i from n-1 down to 1, slot i is swapped with
 Steps below k only reorder the held-out slots, so they do not matter. Among the others, a slot ends up with
 what was brought to it by the last step that drew it, which is the smallest such i. That is the content of
 slot i at the time, to which the same rule applies. Each slot thus starts a short chain that ends at the
-original index of its content. The chains are found by one aggregation and followed by pointer jumping.
+original index of its content. One aggregation finds all links, and the test slots' chains are then walked.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.operators.graphs import follow_to_root
+from pixledger.operators.graphs import walk_to_root
 from pixledger.operators.splits import DEFAULT_SPLIT, SplitSpec, assign_slices, slice_sizes
 from pixledger.session import fan_out_tasks
 
@@ -54,19 +54,17 @@ def _chunk_draws(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"files": files, "step": steps, "slot": slots})
 
 
-def _exchanged_indexes(lists: DataFrame, seed: int, chunk_steps: int) -> DataFrame:
+def _exchanged_indexes(lists: DataFrame, spec: SplitSpec, chunk_steps: int) -> DataFrame:
     """For each ``files, test_files``, every ``index`` that the shuffle moves into or out of the test slots."""
     tasks = fan_out_tasks(lists.sparkSession)
-    chunks = lists.repartition(tasks, "files").mapInPandas(partial(_chunk_states, seed, chunk_steps), _CHUNK)
+    chunks = lists.repartition(tasks, "files").mapInPandas(partial(_chunk_states, spec.seed, chunk_steps), _CHUNK)
     draws = chunks.repartition(tasks, "files", "first_step").mapInPandas(_chunk_draws, _DRAW)
     last_draws = draws.where("slot < step").groupBy("files", "slot").agg(F.min("step").alias("step"))
     links = last_draws.select(
         F.struct("files", "slot").alias("node"), F.struct("files", F.col("step").alias("slot")).alias("parent")
     )
-    chains = follow_to_root(links).select("node.files", "node.slot", F.col("root.slot").alias("origin"))
-    # There is at most one list per class and slice.
-    held_out = chains.join(F.broadcast(lists), "files").where("slot < test_files")
-    return held_out.select("files", F.explode(F.array("slot", "origin")).alias("index"))
+    held_out = walk_to_root(links, F.col("node.slot") < spec.test_files(F.col("node.files")))
+    return held_out.select("node.files", F.explode(F.array("node.slot", "root.slot")).alias("index"))
 
 
 def permutation_split(
@@ -83,7 +81,7 @@ def permutation_split(
     sliced = assign_slices(images.select(*dict.fromkeys(["file_path", "class", order])), spec, order)
     indexed = sliced.withColumn("index", F.col("position") - F.col("files_before") - 1)
     lists = slice_sizes(images, spec).select("files", "test_files").distinct()
-    exchanged = _exchanged_indexes(lists, spec.seed, chunk_steps).withColumn("exchanged", F.lit(True))
+    exchanged = _exchanged_indexes(lists, spec, chunk_steps).withColumn("exchanged", F.lit(True))
 
     is_test = (F.col("index") < spec.test_files(F.col("files"))) != F.col("exchanged").isNotNull()
     split = F.when(is_test, "test").when(~is_test, "train")

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pixledger.operators.graphs import connected_components, follow_to_root
+from pixledger.operators.graphs import connected_components, follow_to_root, walk_to_root
 from pixledger.operators.joins import likely_matches, salted_join
 from pixledger.operators.ordering import as_of_join, nearest, with_position, with_preceding
 from tests.support import frame, rows, settings
@@ -97,6 +97,13 @@ def test_follow_to_root_on_a_long_line_a_star_and_an_unlisted_root(spark):
         assert rows(follow_to_root(frame(spark, links, "node INT, parent INT"))) == expected
 
 
+def test_walk_to_root_answers_only_for_its_starts(spark):
+    links = frame(spark, [(0, None), *((n, n - 1) for n in range(1, 9)), (20, 999)], "node INT, parent INT")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert rows(walk_to_root(links, F.col("node").isin(0, 8, 20))) == [(0, 0, 0), (8, 0, 8), (20, 999, 1)]
+        assert rows(walk_to_root(links, F.col("node") < 0)) == []
+
+
 def test_connected_components_of_shuffled_chains(spark):
     nodes = Random(7).sample(range(120), 120)
     chains = [nodes[:90], nodes[90:118], nodes[118:]]
