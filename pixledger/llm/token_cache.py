@@ -12,9 +12,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from pixledger.llm.batches import binary_column, value_bytes
-from pixledger.llm.words import is_blank
+from pixledger.llm.batches import binary_column, offsets_of, slices, value_bytes
+from pixledger.llm.words import hash_spans, is_blank
 
 # Token ids travel as binary values of little-endian unsigned 32-bit integers, which a trainer can map directly.
 TOKEN = np.dtype("<u4")
@@ -42,33 +43,63 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class CachingEncoder:
-    """Wraps a function from chunks to their ids. The cache starts anew when it holds ``max_bytes``."""
+class _Known:
+    """Chunks with their packed ids, found by a sorted array of hashes. A dictionary would take five times the room."""
 
-    _ENTRY_BYTES = 160
+    def __init__(self) -> None:
+        self.chunks = self.packed = pa.array([], pa.binary())
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[list[int]]], max_bytes: int = 2**26):
-        self._encode_chunks, self._max_bytes = encode_chunks, max_bytes
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+    @property
+    def nbytes(self) -> int:
+        return self.chunks.nbytes + self.packed.nbytes + self._hashes.nbytes + self._places.nbytes
 
-    def _learn(self, chunks: list[str]) -> list[bytes]:
-        learned = [struct.pack(f"<{len(ids)}I", *ids) for ids in self._encode_chunks(chunks)]
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        self._known.update(zip(chunks, learned))
-        self._bytes += sum(map(len, learned)) + sum(map(len, chunks)) + self._ENTRY_BYTES * len(chunks)
-        return learned
+    def find(self, chunks: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each chunk, or -1. The hash only says where to look; the bytes decide."""
+        if not len(self.chunks):
+            return np.full(len(chunks), -1)
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(pc.equal(self.chunks.take(places), chunks), places, -1)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets that delimit each text's."""
+    def add(self, chunks: pa.Array, hashes: np.ndarray, packed: pa.Array) -> np.ndarray:
+        """Store these chunks, and return their places."""
+        places, order = len(self.chunks) + np.arange(len(chunks)), np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._places = np.insert(self._places, slots, places[order])
+        self.chunks, self.packed = pa.concat_arrays([self.chunks, chunks]), pa.concat_arrays([self.packed, packed])
+        return places
+
+
+class CachingEncoder:
+    """Wraps a function from chunks to their ids. The cache starts anew when it holds more than ``max_bytes``."""
+
+    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[list[int]]], max_bytes: int = 2**24):
+        self._encode_chunks, self._max_bytes, self._known = encode_chunks, max_bytes, _Known()
+
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        if self._known.nbytes > self._max_bytes:
+            self._known = _Known()
+        data, offsets = value_bytes(chunks)
+        hashes = hash_spans(data, offsets[:-1], offsets[1:])
+        places = self._known.find(chunks, hashes)
+        if (unknown := places < 0).any():
+            new = chunks.filter(unknown)
+            encoded = self._encode_chunks(new.view(pa.string()).to_numpy(zero_copy_only=False).tolist())
+            packed = pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.binary())
+            places[unknown] = self._known.add(new, hashes[unknown], packed)
+        return self._known.packed.take(places)
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = value_bytes(texts)
         offsets = _chunk_offsets(data, text_offsets)
-        chunks = binary_column(data, offsets).view(pa.string()).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._learn(distinct[unknown].tolist())):
-            packed[place] = ids
-        ids, id_offsets = value_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
-        return ids.view(TOKEN), id_offsets[np.searchsorted(offsets, text_offsets)] // TOKEN.itemsize
+        chunks = binary_column(data, offsets).dictionary_encode()
+        ids, id_offsets = value_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
+        return ids.view(TOKEN), np.diff(id_offsets[np.searchsorted(offsets, text_offsets)]) // TOKEN.itemsize
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets that delimit each text's."""
+        ids, counts = map(np.concatenate, zip(*(self._encode_slice(texts[rows]) for rows in slices(texts))))
+        # Each addition to the cache leaves its old arrays behind, and Arrow would keep their room.
+        pa.default_memory_pool().release_unused()
+        return ids, offsets_of(counts)

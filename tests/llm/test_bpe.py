@@ -11,6 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pixledger.llm import token_cache
 from pixledger.llm.bpe import DEFAULT_RANKS, SPLIT_PATTERN, BytePairTokenizer, Codec, parse_ranks, sentencepiece_model
 from pixledger.llm.token_cache import CachingEncoder
 from tests.llm.support import DOCUMENT, ODD_TEXTS, documents, plan_of, prose
@@ -75,6 +76,13 @@ def test_the_cache_spares_repeats_until_it_is_full(max_bytes, times_asked):
     assert (asked.count("a"), asked.count(" b")) == (times_asked, 1)
 
 
+def test_the_cache_tells_chunks_of_one_hash_apart(monkeypatch):
+    monkeypatch.setattr(token_cache, "hash_spans", lambda data, starts, ends: np.zeros(len(starts), np.uint64))
+    encoder = CachingEncoder(lambda chunks: [[len(chunk)] for chunk in chunks])
+    encoded = [encoder.encode(pa.array([text]))[0].tolist() for text in ("a bb", "cccc bb", "a")]
+    assert encoded == [[1, 3], [4, 3], [1]]
+
+
 def test_a_long_line_of_numbers_reaches_the_tokenizer_in_small_chunks():
     asked = []
     encoder = CachingEncoder(lambda chunks: asked.extend(chunks) or [[0] for _ in chunks])
