@@ -59,7 +59,8 @@ class StyleSheets:
             weight = _TAG_WEIGHT * bool(tag) + _NAME_WEIGHTS[name[:1]] if certain else _DOUBT_WEIGHT
             for property_name, (value, important) in values.items():
                 if certain or value not in HIDING_VALUES:
-                    key, declared = (tag.lower() + name, property_name), _Declared(important, weight, self._count, value)
+                    key = tag.lower() + name, property_name
+                    declared = _Declared(important, weight, self._count, value)
                     self._rules[key] = max(self._rules.get(key, declared), declared)
 
     def declarations(self, element: Element) -> list[tuple[str, str]]:
