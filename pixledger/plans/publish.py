@@ -13,7 +13,7 @@ from pixledger.operators.splits import DEFAULT_SPLIT, SPLIT_CUTS, SplitSpec, spl
 from pixledger.operators.versions import announcements, latest_log_entry
 from pixledger.plans.build import cut_images, stage_releases
 from pixledger.plans.promote import Stores, finish_logged_promotion, promote_objects
-from pixledger.session import fan_out_tasks
+from pixledger.session import fan_out_tasks, passing_work
 from pixledger.sinks.objects import failed_despite_source
 from pixledger.sources.buckets import Bucket, located
 from pixledger.sources.documents import read_document_entries
@@ -43,12 +43,16 @@ def publish_all_releases(
     cuts_path: str,
     spec: SplitSpec = DEFAULT_SPLIT,
     run_time: datetime | None = None,
+    link: bool = True,
 ) -> None:
     """Build, promote, annotate and announce all releases, going on with the first unfinished one.
 
     The cuts between slices and splits are saved at ``cuts_path``, so an image keeps its split even across a restart.
     The releases still to be done are staged together, in one pass over the raw files, and then promoted in turn.
     The job stops before a release of which a readable image failed to upload; running it again uploads that anew.
+
+    Releases are cumulative and lie in two buckets, so an image has many keys. Where the file system allows it they are
+    hard links to one file. Turn ``link`` off if other programs edit released images in place.
     """
     saved = Table(raw_files.sparkSession, cuts_path, SPLIT_CUTS)
     cuts = saved.replace(split_cuts(raw_images(raw_files), spec)) if saved.is_new() else saved.read()
@@ -57,10 +61,11 @@ def publish_all_releases(
     announced = {row.folder: row.ready_events > 0 for row in known.collect()}
 
     if unlogged := [release for release, folder in folders.items() if folder not in announced]:
-        report = stage_releases(cut_images(raw_files, cuts, spec), stores.staging, unlogged, spec)
+        report = stage_releases(cut_images(raw_files, cuts, spec), stores.staging, unlogged, spec, link=link)
     for release, folder in folders.items():
         if release in unlogged:
-            promote_objects(stores, _uploaded(report, release, stores.staging), folder, run_time)
+            with passing_work(raw_files.sparkSession):
+                promote_objects(stores, _uploaded(report, release, stores.staging), folder, run_time, link=link)
         elif not announced[folder]:
             log_rows = stores.log.read().where(storage_folder(F.col("path")) == folder)
             finish_logged_promotion(stores, latest_log_entry(log_rows), run_time)

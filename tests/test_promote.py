@@ -1,6 +1,8 @@
 """Promotion: when it acts, in what order, and how it goes on after a stop."""
 
 import json
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -14,8 +16,9 @@ from pixledger.plans.announce import emit_inserts
 from pixledger.plans.publish import publish_all_releases, published_releases
 from pixledger.queries import changes, promotion
 from pixledger.schemas import CHANGE_RECORDS, LISTING, OBJECTS, VERSION_LOG
+from pixledger.session import shared_folder
 from pixledger.sources import buckets
-from pixledger.sources.buckets import located
+from pixledger.sources.buckets import located, read_raw_files
 from pixledger.sources.tables import Table
 from tests.support import (
     at,
@@ -236,3 +239,22 @@ def test_publishing_goes_on_after_a_stop_and_files_keep_their_split(spark, tmp_p
     assert rows(change_events(stores.topic.read()), "lsn", "path") == [(1, "version_1/"), (2, "version_2/")]
     published = rows(published_releases(stores), "ver_Info", "entries", "log_rows", "ready_events")
     assert published == [(f"version_{release}/", release * count, 1, 1) for release in (1, 2) for count in (5, 10)]
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+def test_publishing_stores_each_image_once_and_leaves_no_document_parts(spark, tmp_path, from_files):
+    root, shared = tmp_path / "stores", Path(urlsplit(shared_folder(spark)).path)
+    stores, bodies = promote.Stores.create_under(spark, str(root)), numbered_images(good=20, defective=10)
+    write_files(tmp_path, bodies)
+    raw = read_raw_files(spark, str(tmp_path)) if from_files else raw_files(spark, bodies)
+    earlier_parts = set(shared.glob("document-parts-*"))
+    publish_all_releases(raw, stores, str(tmp_path / "cuts"), SplitSpec(ratios=(0.5, 0.5)))
+
+    images = list(root.rglob("*.jpg"))
+    assert len(images) == 2 * (15 + 30)
+    for image in images:
+        name, number = image.stem.split("_")
+        assert image.read_bytes() == bodies[f"raw_data/{name}/{name} ({int(number)}).jpg"]
+    assert len({image.stat().st_ino for image in images}) == 30
+    assert {(tmp_path / path).stat().st_nlink for path in bodies} == {1}
+    assert set(shared.glob("document-parts-*")) == earlier_parts and not list(shared.glob("passing-*"))

@@ -1,7 +1,9 @@
 """Files, buckets, tables, the version log and the topic."""
 
+import errno
 import hashlib
 import json
+import os
 import sys
 from functools import partial
 
@@ -80,6 +82,38 @@ def test_a_task_that_dies_halfway_and_is_retried_reports_each_object_once(spark,
     assert Bucket(spark, "b", str(tmp_path)).objects().count() == 40
 
 
+def test_repeats_are_linked_to_the_first_write_that_succeeds(spark, tmp_path):
+    (tmp_path / "blocked").mkdir()
+    bodies = {"blocked": b"1", "a": b"1", "b": b"1", "c": b"2", "none": None, "neither": None}
+    report, _ = write_objects(objects(spark, bodies).coalesce(1), str(tmp_path), link="repeats")
+    assert rows(report.where("NOT ok"), "object_key") == [("blocked",), ("neither",), ("none",)]
+    assert files_under(tmp_path) == {"a": b"1", "b": b"1", "c": b"2"}
+    assert (tmp_path / "a").samefile(tmp_path / "b")
+    with pytest.raises(ValueError, match="one modification time"):
+        write_objects(objects(spark, bodies), str(tmp_path), keep_times=True, link="repeats")
+
+
+def test_linking_can_be_repeated_and_a_later_write_changes_only_its_own_key(tmp_path):
+    write_files(tmp_path, {"a": b"new", "v/taken": b"old"})
+    tree = FileTree(str(tmp_path))
+    assert all(tree.link(key, tree, "a") for key in ("v/taken", "w/free") * 2)
+    assert (tmp_path / "a").stat().st_nlink == 3
+    tree.write("a", [b"later"])
+    assert files_under(tmp_path) == {"a": b"later", "v/taken": b"new", "w/free": b"new"}
+
+
+def test_a_link_that_the_store_does_not_allow_changes_nothing(tmp_path, monkeypatch):
+    def across_devices(*_):
+        raise OSError(errno.EXDEV, os.strerror(errno.EXDEV))
+
+    write_files(tmp_path, {"a": b"1"})
+    tree = FileTree(str(tmp_path))
+    assert not FileTree("mock:///").link("b", tree, "a") and not tree.link("b", tree, "absent")
+    monkeypatch.setattr(os, "link", across_devices)
+    assert not tree.link("b", tree, "a")
+    assert files_under(tmp_path) == {"a": b"1"}
+
+
 def test_a_store_that_is_not_a_local_disk(tmp_path):
     write_files(tmp_path, {"source": b"abc"})
     remote = FileTree("mock:///")
