@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pixledger.operators.changes import change_events
 from pixledger.plans import capture
 from pixledger.plans.inventory import read_inventory, take_inventory
-from pixledger.schemas import CHANGE_RECORDS, LISTING
+from pixledger.schemas import CHANGE_RECORDS, LISTING, OBJECTS
 from pixledger.sinks.objects import write_objects
 from pixledger.sources.buckets import Bucket, located, read_raw_files
 from pixledger.sources.contents import content_hashes, has_content, read_objects, with_header
@@ -114,6 +114,61 @@ def test_a_link_that_the_store_does_not_allow_changes_nothing(tmp_path, monkeypa
     assert files_under(tmp_path) == {"a": b"1"}
 
 
+@pytest.mark.parametrize("pool", ["pool", "bucket/pool"])
+def test_pooled_objects_store_each_body_once_and_keep_their_own_keys_and_times(spark, tmp_path, pool):
+    root, bodies = tmp_path / "bucket", [b"1", b"22", b""]
+    stored = [(f"v/{name}", len(bodies[n % 3]), at(n + 0.25), bodies[n % 3]) for n, name in enumerate(NAMES)]
+    for _ in range(2):
+        write_objects(frame(spark, stored, OBJECTS).coalesce(1), str(root), keep_times=True, pool=f"{tmp_path}/{pool}")
+        assert rows(read_objects(Bucket(spark, "b", str(root)).objects())) == sorted(stored)
+        assert len({(root / path_of_key(key)).stat().st_ino for key, size, _, _ in stored if size}) == 2
+
+
+def test_changing_a_pooled_key_changes_no_other(tmp_path):
+    tree, pool = FileTree(f"{tmp_path}/bucket"), FileTree(f"{tmp_path}/pool")
+    assert all(tree.write_pooled(key, b"same", pool, micros) for micros, key in enumerate(["a", "v/b", "v/c", "v/w/d"]))
+    tree.set_modified("v/b", 7)
+    assert [tree.stat(key) for key in ("a", "v/b", "v/c")] == [(4, 0), (4, 7), (4, 2)]
+    tree.write("a", [b"first"])
+    tree.write("v/c", [b"later"])
+    assert not tree.link("e", tree, "v/w/d")
+    tree.copy("e", tree, "v/w/d")
+    expected = {"a": b"first", "v/b": b"same", "v/c": b"later", "v/w/d": b"same", "e": b"same"}
+    assert files_under(tmp_path / "bucket") == expected
+
+
+@pytest.mark.parametrize("refused", ["link", "symlink"])
+def test_a_pool_that_the_store_does_not_allow_leaves_ordinary_files(tmp_path, monkeypatch, refused):
+    def not_permitted(*_):
+        raise OSError(errno.EPERM, os.strerror(errno.EPERM))
+
+    tree, pool = FileTree(f"{tmp_path}/bucket"), FileTree(f"{tmp_path}/pool")
+    assert not FileTree("mock:///").write_pooled("a", b"1", pool)
+    monkeypatch.setattr(os, refused, not_permitted)
+    assert tree.write_pooled("a", b"1", pool, 5) and tree.write_pooled("b", b"1", pool, 6)
+    assert [(tree.read(key), tree.stat(key)) for key in "ab"] == [(b"1", (1, 5)), (b"1", (1, 6))]
+    assert not (tmp_path / "bucket/a").samefile(tmp_path / "bucket/b")
+
+
+def test_other_symbolic_links_have_the_time_of_their_file(tmp_path):
+    write_files(tmp_path, {"a": b"1"})
+    (tmp_path / "b").symlink_to("a")
+    (tmp_path / "c").symlink_to("absent")
+    tree = FileTree(str(tmp_path))
+    tree.set_modified("b", 5)
+    assert {entry.path: tree.stat(entry.path) for entry in tree.children("")} == {"a": (1, 5), "b": (1, 5)}
+
+
+def test_a_store_without_its_pool_fails_the_inventory_and_leaves_the_previous_one(spark, tmp_path):
+    roots, path = {"one": f"{tmp_path}/bucket"}, f"{tmp_path}/inventory"
+    write_objects(objects(spark, {"v/a": b"1", "v/b": b"1"}).coalesce(1), roots["one"], pool=f"{tmp_path}/pool")
+    take_inventory(spark, roots, path)
+    (tmp_path / "pool").rename(tmp_path / "elsewhere")
+    with pytest.raises((PySparkException, Py4JJavaError), match="the pool has lost"):
+        take_inventory(spark, roots, path)
+    assert rows(read_inventory(spark, path, "one"), "object_key") == [("v/a",), ("v/b",)]
+
+
 def test_a_store_that_is_not_a_local_disk(tmp_path):
     write_files(tmp_path, {"source": b"abc"})
     remote = FileTree("mock:///")
